@@ -12,9 +12,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from feedloom.model import SPECS
+from feedloom.operators.relational import row_counts
+from feedloom.plans import checks as C
 from feedloom.plans import entities as E
-from feedloom.session import use_utc
+from feedloom.plans import load as L
+from feedloom.session import scratch_path, use_utc
 from feedloom.sources.feed import read_feed
+from feedloom.sources.targets import Target
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -76,3 +81,55 @@ def issue_label_names_job(spark: SparkSession, data_dir: str) -> DataFrame:
     f = E.keyed(feed_of(spark, data_dir))
     lab = E.labels(f)
     return E.issue_label_names(f).join(lab.select("name", "label_id"), "name").select("issue_id", "label_id", "name")
+
+
+# --- checks and loads -----------------------------------------------------------
+
+
+def built_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    return E.build_tables(feed_of(spark, data_dir))
+
+
+def table_row_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of each of the eight built tables, zero for an empty one."""
+    return row_counts(built_tables(spark, data_dir))
+
+
+def value_bounds_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Values of the built tables that the target's column types cannot hold."""
+    return C.check_value_bounds(built_tables(spark, data_dir))
+
+
+def conform_issues_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The built issues table in the target's column order and types."""
+    return C.conform(E.issues(feed_of(spark, data_dir)), SPECS["issues"])
+
+
+def document_schema_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exported documents lacking required fields or holding mistyped values."""
+    return C.check_documents(read_input(spark, data_dir, "collection_docs"))
+
+
+def _scratch_target(spark: SparkSession, name: str) -> Target:
+    return Target("parquet", scratch_path(spark, name))
+
+
+def load_event_tables_job(spark: SparkSession, data_dir: str, target: Target | None = None) -> DataFrame:
+    """Whole job: build, validate everything, then append parents first.
+
+    Without ``target`` the tables go to a fresh folder under the checkpoint
+    folder.
+    """
+    return L.load(built_tables(spark, data_dir), target or _scratch_target(spark, "load"))
+
+
+def refresh_event_tables_job(spark: SparkSession, data_dir: str, target: Target | None = None) -> DataFrame:
+    """Whole job: validate, then replace the target's eight tables."""
+    return L.refresh(built_tables(spark, data_dir), target or _scratch_target(spark, "refresh"))
+
+
+def load_with_quarantine_job(
+    spark: SparkSession, data_dir: str, target: Target | None = None, run_id: str = "feed"
+) -> DataFrame:
+    """Load the rows passing every rule; quarantine the rest with reasons."""
+    return L.load_with_quarantine(built_tables(spark, data_dir), target or _scratch_target(spark, "quarantine"), run_id)
