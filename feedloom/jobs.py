@@ -10,16 +10,26 @@ is in :mod:`feedloom.plans`, :mod:`feedloom.sources` and
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from feedloom.functions.parse import parse_instant
 from feedloom.model import SPECS
+from feedloom.operators.keys import assign_keys
 from feedloom.operators.relational import row_counts
 from feedloom.plans import checks as C
 from feedloom.plans import entities as E
+from feedloom.plans import estimates as S
+from feedloom.plans import export as X
+from feedloom.plans import feed_views as V
 from feedloom.plans import load as L
+from feedloom.plans import merge as M
+from feedloom.plans import reports as R
 from feedloom.session import scratch_path, use_utc
 from feedloom.sources.feed import read_feed
-from feedloom.sources.targets import Target
+from feedloom.sources.targets import Target, as_signed_ids, read_table
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -133,3 +143,190 @@ def load_with_quarantine_job(
 ) -> DataFrame:
     """Load the rows passing every rule; quarantine the rest with reasons."""
     return L.load_with_quarantine(built_tables(spark, data_dir), target or _scratch_target(spark, "quarantine"), run_id)
+
+
+# --- flat views -------------------------------------------------------------------
+
+
+def flatten_envelope_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each delivery's nested fields as plain columns, one row per delivery."""
+    return V.flatten_envelope(feed_of(spark, data_dir))
+
+
+def event_id_texts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct id text and the 64-bit integer it reads as."""
+    return V.event_id_texts(feed_of(spark, data_dir))
+
+
+def time_texts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct time string of the feed and the UTC instant it reads as."""
+    return V.time_texts(feed_of(spark, data_dir))
+
+
+def issue_label_elements_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per label element on each issue snapshot."""
+    return V.issue_label_elements(feed_of(spark, data_dir))
+
+
+# --- reports ----------------------------------------------------------------------
+
+
+def repo_daily_activity_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.repo_daily_activity(E.events(feed_of(spark, data_dir)))
+
+
+def top_repositories_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    f = E.keyed(feed_of(spark, data_dir))
+    return R.top_repositories(E.events(f), E.repositories(f))
+
+
+def user_activity_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    f = E.keyed(feed_of(spark, data_dir))
+    return R.user_activity_summary(E.events(f), E.users(f))
+
+
+def late_arrival_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    f = E.keyed(feed_of(spark, data_dir))
+    return R.late_arrival_report(f, E.events(f))
+
+
+def bot_activity_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    f = E.keyed(feed_of(spark, data_dir))
+    return R.bot_activity_share(E.events(f), E.users(f))
+
+
+def redelivery_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.redelivery_report(feed_of(spark, data_dir))
+
+
+def issue_time_to_close_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.issue_time_to_close(E.issues(feed_of(spark, data_dir)))
+
+
+def repo_issue_backlog_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.repo_issue_backlog(E.issues(feed_of(spark, data_dir)))
+
+
+def issue_first_response_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    f = E.keyed(feed_of(spark, data_dir))
+    return R.issue_first_response(E.issues(f), E.comments(f))
+
+
+def comment_count_drift_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    f = E.keyed(feed_of(spark, data_dir))
+    return R.comment_count_drift(E.issues(f), E.comments(f))
+
+
+def repo_contributor_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    f = E.keyed(feed_of(spark, data_dir))
+    return R.repo_contributor_counts(E.events(f), E.issues(f), E.comments(f))
+
+
+def issue_state_transitions_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.issue_state_transitions(feed_of(spark, data_dir))
+
+
+def repo_rename_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.repo_rename_history(feed_of(spark, data_dir))
+
+
+def user_login_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.user_login_history(E.user_mentions(feed_of(spark, data_dir)))
+
+
+def target_drift_users_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.target_drift_users(read_input(spark, data_dir, "known_users"), E.users(feed_of(spark, data_dir)))
+
+
+def current_issue_labels_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.current_issue_labels(feed_of(spark, data_dir))
+
+
+def issue_label_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.issue_label_history(feed_of(spark, data_dir))
+
+
+def label_usage_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    f = E.keyed(feed_of(spark, data_dir))
+    lab = E.labels(f)
+    return R.label_usage(lab, E.issue_labels(f, lab), R.current_issue_labels(f))
+
+
+def label_color_conflicts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.label_color_conflicts(feed_of(spark, data_dir))
+
+
+def label_name_collisions_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.label_name_collisions(E.labels(feed_of(spark, data_dir)))
+
+
+def label_ids_with_registry_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stable label ids: registry names keep theirs, new feed names follow the largest."""
+    registry = read_input(spark, data_dir, "label_registry").select("label_id", "name")
+    names = E.label_rows(feed_of(spark, data_dir)).select("name")
+    return assign_keys(names, "name", "label_id", existing=registry).select("label_id", "name", "is_new")
+
+
+def read_label_registry_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The target's labels table with label_id as a signed 64-bit integer."""
+    use_utc(spark)
+    t = read_table(spark, Target("parquet", data_dir.rstrip("/")), "label_registry.parquet")
+    return as_signed_ids(t.select("label_id", "name", "color", "url"), ["label_id"])
+
+
+# --- estimates ----------------------------------------------------------------------
+
+
+def approx_distinct_actors_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return S.approx_distinct_actors(feed_of(spark, data_dir))
+
+
+def body_length_quantiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return S.body_length_quantiles(E.issues(feed_of(spark, data_dir)))
+
+
+# --- merges and exports ----------------------------------------------------------------
+
+
+def upsert_users_job(spark: SparkSession, data_dir: str, loaded_at=None) -> DataFrame:
+    """The users table after merging the feed's users into the known ones."""
+    stamp = loaded_at or datetime.now(timezone.utc).replace(microsecond=0)
+    return M.upsert_users(read_input(spark, data_dir, "known_users"), E.users(feed_of(spark, data_dir)), stamp)
+
+
+def upsert_issues_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The issues table after merging the feed's latest snapshots into the known ones."""
+    return M.upsert_issues(read_input(spark, data_dir, "known_issues"), E.issues(feed_of(spark, data_dir)))
+
+
+SPLIT_AT = "2026-03-16T00:00:00Z"
+
+
+def incremental_merge_job(spark: SparkSession, data_dir: str, split_at: str = SPLIT_AT, folder: str | None = None) -> DataFrame:
+    """Load the feed in two arrival batches and return the merged issues table.
+
+    The first batch's ranked tables are stored, the second batch's survivors
+    are merged into them by key, and the merged state is stored again; the
+    issues published from it equal one build over the whole feed.
+    """
+    feed = feed_of(spark, data_dir)
+    cut = parse_instant(F.lit(split_at))
+    first = feed.where(F.col("received_at") < cut)
+    second = feed.where(F.col("received_at") >= cut)
+    base = folder or scratch_path(spark, "incremental")
+    stored = M.store_state(M.survivors(first), f"{base}/v1")
+    merged = M.store_state(M.merge_survivors(stored, M.survivors(second)), f"{base}/v2")
+    return E._typed(merged["issues"], "issues")
+
+
+def export_collections_job(spark: SparkSession, data_dir: str, target: Target | None = None) -> DataFrame:
+    """Write the eight tables as document collections; returns the documents."""
+    t = target or Target("json", scratch_path(spark, "collections"))
+    return X.export_collections(built_tables(spark, data_dir), t)
+
+
+def export_events_by_day_job(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Write events split by UTC day; report rows per day folder, read back."""
+    out = folder or scratch_path(spark, "events-by-day")
+    X.write_events_by_day(E.events(feed_of(spark, data_dir)), out)
+    return X.rows_per_day(spark, out)

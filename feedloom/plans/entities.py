@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from feedloom.functions.parse import parse_instant
 from feedloom.functions.paths import has_path, optional_col
@@ -23,6 +24,7 @@ from feedloom.sources.feed import EVENT_ID, EVENT_TIME, with_event_keys
 
 # Rank of each role when one user's mentions tie: comment author first.
 ROLE_RANK = {"comment": 3, "issue": 2, "actor": 1}
+LABELS_TYPE = T.ArrayType(LABEL)
 PROFILE_FIELDS = ("login", "avatar_url", "url", "html_url", "type", "site_admin")
 
 
@@ -73,38 +75,57 @@ def user_mentions(feed: DataFrame) -> DataFrame:
     )
 
 
-def users(feed: DataFrame) -> DataFrame:
-    """One row per user id, keeping the fullest, then latest, profile whole."""
+def user_candidates(feed: DataFrame) -> DataFrame:
+    """Mentions with the columns that rank them: filled profile fields and role."""
     m = user_mentions(feed)
     filled = sum(F.col(c).isNotNull().cast("int") for c in PROFILE_FIELDS)
-    rank = F.when(F.col("role") == "comment", 3).when(F.col("role") == "issue", 2).otherwise(1)
-    m = m.withColumns({"_filled": filled, "_role_rank": rank})
-    order = latest_first("_filled", "event_time", "event_id", "_role_rank", *PROFILE_FIELDS)
-    return _typed(keep_first(m, ["user_id"], order), "users")
+    rank = F.lit(ROLE_RANK["actor"])
+    for name in ("issue", "comment"):
+        rank = F.when(F.col("role") == name, ROLE_RANK[name]).otherwise(rank)
+    return m.withColumns({"_filled": filled, "_role_rank": rank})
 
 
-def repositories(feed: DataFrame) -> DataFrame:
-    """One row per repository id with the name and URL of its latest event."""
+def user_order():
+    """Survivor order among mentions of one user: fullest, latest, then by role."""
+    return latest_first("_filled", "event_time", "event_id", "_role_rank", *PROFILE_FIELDS)
+
+
+def users(feed: DataFrame) -> DataFrame:
+    """One row per user id, keeping the fullest, then latest, profile whole."""
+    return _typed(keep_first(user_candidates(feed), ["user_id"], user_order()), "users")
+
+
+def repository_candidates(feed: DataFrame) -> DataFrame:
+    """Repository id, name and URL of every delivery, with its event id and time."""
     f = keyed(feed)
-    rows = f.select(
+    return f.select(
         optional_col(f, "repo.id", "bigint").alias("repo_id"),
         optional_col(f, "repo.name", "string").alias("name"),
         optional_col(f, "repo.url", "string").alias("url"),
         EVENT_TIME,
         EVENT_ID,
-    )
-    order = latest_first(EVENT_TIME, EVENT_ID, "name", "url")
-    return _typed(keep_first(rows, ["repo_id"], order), "repositories")
+    ).where(F.col("repo_id").isNotNull())
+
+
+def repository_order():
+    return latest_first(EVENT_TIME, EVENT_ID, "name", "url")
 
 
-def issue_snapshots(feed: DataFrame) -> DataFrame:
+def repositories(feed: DataFrame) -> DataFrame:
+    """One row per repository id with the name and URL of its latest event."""
+    return _typed(keep_first(repository_candidates(feed), ["repo_id"], repository_order()), "repositories")
+
+
+def issue_snapshots(feed: DataFrame, with_labels: bool = False) -> DataFrame:
     """One row per delivery that carries an issue, with its columns parsed.
 
     Keeps the event id and time beside the issue columns; they order the
-    snapshots of one issue.
+    snapshots of one issue. ``with_labels`` adds the snapshot's label array
+    as ``labels``.
     """
     f = keyed(feed)
     p = "payload.issue"
+    extra = [optional_col(f, f"{p}.labels", LABELS_TYPE).alias("labels")] if with_labels else []
     return f.select(
         optional_col(f, f"{p}.id", "bigint").alias("issue_id"),
         optional_col(f, "repo.id", "bigint").alias("repo_id"),
@@ -120,6 +141,7 @@ def issue_snapshots(feed: DataFrame) -> DataFrame:
         optional_col(f, f"{p}.body", "string").alias("body"),
         F.col(EVENT_TIME),
         F.col(EVENT_ID),
+        *extra,
     ).where(F.col("issue_id").isNotNull())
 
 
@@ -214,7 +236,7 @@ def label_elements(feed: DataFrame) -> DataFrame:
     Null and empty arrays give nothing; elements with null names are kept here.
     """
     f = keyed(feed)
-    labels = optional_col(f, "payload.issue.labels", "array<struct<name:string,color:string,url:string>>")
+    labels = optional_col(f, "payload.issue.labels", LABELS_TYPE)
     rows = f.select(
         optional_col(f, "payload.issue.id", "bigint").alias("issue_id"),
         F.col(EVENT_ID).alias("event_id"),
@@ -235,10 +257,18 @@ def label_elements(feed: DataFrame) -> DataFrame:
     )
 
 
+def label_candidates(feed: DataFrame) -> DataFrame:
+    """Label elements with a name, with the event time and id that rank them."""
+    return label_elements(feed).where(F.col("name").isNotNull()).select("name", "color", "url", "event_time", "event_id")
+
+
+def label_order():
+    return latest_first("event_time", "event_id", "color", "url")
+
+
 def label_rows(feed: DataFrame) -> DataFrame:
     """One row per distinct label name with the element kept for it."""
-    el = label_elements(feed).where(F.col("name").isNotNull())
-    return keep_first(el, ["name"], latest_first("event_time", "event_id", "color", "url")).select("name", "color", "url")
+    return keep_first(label_candidates(feed), ["name"], label_order()).select("name", "color", "url")
 
 
 def labels(feed: DataFrame, existing: DataFrame | None = None) -> DataFrame:
