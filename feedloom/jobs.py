@@ -28,6 +28,7 @@ from feedloom.plans import load as L
 from feedloom.plans import merge as M
 from feedloom.plans import reports as R
 from feedloom.session import scratch_path, use_utc
+from feedloom.sources import raw as RAW
 from feedloom.sources.feed import read_feed
 from feedloom.sources.targets import Target, as_signed_ids, read_table
 
@@ -330,3 +331,30 @@ def export_events_by_day_job(spark: SparkSession, data_dir: str, folder: str | N
     out = folder or scratch_path(spark, "events-by-day")
     X.write_events_by_day(E.events(feed_of(spark, data_dir)), out)
     return X.rows_per_day(spark, out)
+
+
+# --- received files ---------------------------------------------------------------
+
+
+def raw_events_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every event document of the received files, parsed with the event schema."""
+    return RAW.event_summary(RAW.parsed_events(read_input(spark, data_dir, "raw_feed")))
+
+
+def bad_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Received lines that are not valid event documents, with where they came from."""
+    return RAW.bad_lines(read_input(spark, data_dir, "raw_feed"))
+
+
+def inferred_events_job(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Event documents read with a schema inferred from the data, flattened.
+
+    The documents are written as JSON Lines under ``folder`` (by default a
+    fresh folder under the checkpoint folder) and read back with Spark's JSON
+    schema inference; every path is then read optionally, so batches whose
+    documents lack whole sub-objects still give every column.
+    """
+    out = folder or scratch_path(spark, "inferred")
+    RAW.event_documents(read_input(spark, data_dir, "raw_feed")).select("text").write.mode("overwrite").text(out)
+    inferred = spark.read.option("samplingRatio", 1.0).json(out)
+    return V.flatten_envelope(inferred).drop("received_at")
