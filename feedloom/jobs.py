@@ -30,6 +30,7 @@ from feedloom.plans import reports as R
 from feedloom.session import scratch_path, use_utc
 from feedloom.sources import raw as RAW
 from feedloom.sources.feed import read_feed
+from feedloom.streaming import feed_stream as ST
 from feedloom.sources.targets import Target, as_signed_ids, read_table
 
 
@@ -358,3 +359,43 @@ def inferred_events_job(spark: SparkSession, data_dir: str, folder: str | None =
     RAW.event_documents(read_input(spark, data_dir, "raw_feed")).select("text").write.mode("overwrite").text(out)
     inferred = spark.read.option("samplingRatio", 1.0).json(out)
     return V.flatten_envelope(inferred).drop("received_at")
+
+
+# --- streams -----------------------------------------------------------------------
+
+
+def _stream_dirs(spark: SparkSession, name: str, state_dir: str | None) -> tuple[str, str]:
+    base = state_dir or scratch_path(spark, name)
+    return f"{base}/state", f"{base}/checkpoint"
+
+
+def stream_events_job(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Stream the feed into stored events and payloads; return the stored events."""
+    use_utc(spark)
+    state, ckpt = _stream_dirs(spark, "stream-events", state_dir)
+    ST.ingest_events(ST.read_feed_stream(spark, data_dir, "activity_feed.parquet"), state, ckpt)
+    return ST.stored_events(spark, state)
+
+
+def stream_issues_job(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Stream the feed into a stored latest-snapshot issues table; return it."""
+    use_utc(spark)
+    state, ckpt = _stream_dirs(spark, "stream-issues", state_dir)
+    ST.ingest_issues(ST.read_feed_stream(spark, data_dir, "activity_feed.parquet"), state, ckpt)
+    return ST.stored_issues(spark, state)
+
+
+def stream_hourly_counts_job(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Stream the feed into per-repository hourly counts of on-time events; return them."""
+    use_utc(spark)
+    state, ckpt = _stream_dirs(spark, "stream-hourly", state_dir)
+    ST.count_hourly(ST.read_feed_stream(spark, data_dir, "activity_feed.parquet"), state, ckpt)
+    return ST.stored_hourly_counts(spark, state)
+
+
+def stream_bad_lines_job(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Stream received files into parsed events and quarantined lines; return the quarantine."""
+    use_utc(spark)
+    state, ckpt = _stream_dirs(spark, "stream-files", state_dir)
+    ST.ingest_files(ST.read_lines_stream(spark, data_dir, "raw_feed.parquet"), state, ckpt)
+    return ST.stored_table(spark, state, "quarantine", "file_name string, line_no bigint, line string")
