@@ -20,13 +20,16 @@ from feedloom.model import SPECS
 from feedloom.operators.keys import assign_keys
 from feedloom.operators.relational import row_counts
 from feedloom.plans import checks as C
+from feedloom.plans import classifier as CLF
 from feedloom.plans import entities as E
 from feedloom.plans import estimates as S
 from feedloom.plans import export as X
 from feedloom.plans import feed_views as V
+from feedloom.plans import graph as G
 from feedloom.plans import load as L
 from feedloom.plans import merge as M
 from feedloom.plans import reports as R
+from feedloom.plans import similarity as SIM
 from feedloom.session import scratch_path, use_utc
 from feedloom.sources import raw as RAW
 from feedloom.sources.feed import read_feed
@@ -399,3 +402,42 @@ def stream_bad_lines_job(spark: SparkSession, data_dir: str, state_dir: str | No
     state, ckpt = _stream_dirs(spark, "stream-files", state_dir)
     ST.ingest_files(ST.read_lines_stream(spark, data_dir, "raw_feed.parquet"), state, ckpt)
     return ST.stored_table(spark, state, "quarantine", "file_name string, line_no bigint, line string")
+
+
+# --- graph, similarity, learning ------------------------------------------------------
+
+
+def _graph_inputs(spark: SparkSession, data_dir: str):
+    f = E.keyed(feed_of(spark, data_dir))
+    users = E.users(f)
+    return users, G.reply_edges(users, E.issues(f), E.comments(f))
+
+
+def contributor_components_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's community in the reply graph, named by its smallest user id."""
+    users, edges = _graph_inputs(spark, data_dir)
+    return G.connected_components(users, edges)
+
+
+def contributor_rank_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """PageRank of every user in the reply graph (commenter to issue author)."""
+    users, edges = _graph_inputs(spark, data_dir)
+    return G.pagerank(users, edges)
+
+
+def near_duplicate_issues_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of issues whose body word sets have Jaccard similarity of at least 0.8."""
+    return SIM.near_duplicates(E.issues(feed_of(spark, data_dir)))
+
+
+def issue_fault_classifier_job(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Train on issues with id mod 5 != 0; score the rest from title and body alone.
+
+    The fitted model is saved under ``model_path`` (by default a fresh
+    folder under the checkpoint folder).
+    """
+    f = E.keyed(feed_of(spark, data_dir))
+    rows = CLF.training_frame(E.issues(f), CLF.fault_flags(f))
+    train_rows, test_rows = CLF.split(rows)
+    model = CLF.train(train_rows, model_path or scratch_path(spark, "fault-model"))
+    return CLF.score(model, test_rows.drop("label"))
