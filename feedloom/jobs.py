@@ -342,12 +342,12 @@ def export_events_by_day_job(spark: SparkSession, data_dir: str, folder: str | N
 
 def raw_events_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every event document of the received files, parsed with the event schema."""
-    return RAW.event_summary(RAW.parsed_events(read_input(spark, data_dir, "raw_feed")))
+    return RAW.event_summary(RAW.parsed_events(RAW.spread(read_input(spark, data_dir, "raw_feed"))))
 
 
 def bad_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Received lines that are not valid event documents, with where they came from."""
-    return RAW.bad_lines(read_input(spark, data_dir, "raw_feed"))
+    return RAW.bad_lines(RAW.spread(read_input(spark, data_dir, "raw_feed")))
 
 
 def inferred_events_job(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
@@ -359,7 +359,7 @@ def inferred_events_job(spark: SparkSession, data_dir: str, folder: str | None =
     documents lack whole sub-objects still give every column.
     """
     out = folder or scratch_path(spark, "inferred")
-    RAW.event_documents(read_input(spark, data_dir, "raw_feed")).select("text").write.mode("overwrite").text(out)
+    RAW.event_documents(RAW.spread(read_input(spark, data_dir, "raw_feed"))).select("text").write.mode("overwrite").text(out)
     inferred = spark.read.option("samplingRatio", 1.0).json(out)
     return V.flatten_envelope(inferred).drop("received_at")
 

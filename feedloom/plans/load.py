@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from feedloom.model import SPECS, TABLE_NAMES, TableSpec
 from feedloom.operators.relational import row_counts, union_all
 from feedloom.plans.checks import bound_checks, check_all, row_key, violation_counts
+from feedloom.session import materialize
 from feedloom.sources.targets import Target, read_table, write_table
 
 REPORT_SCHEMA = T.StructType(
@@ -42,13 +43,14 @@ RUN_COLUMN = "load_run"
 QUARANTINE_TABLE = "quarantine"
 
 
-def _persist(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    return {n: t.persist(StorageLevel.MEMORY_AND_DISK) for n, t in tables.items()}
+def materialize_tables(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """Each table computed once and stored in the checkpoint folder.
 
-
-def _release(tables: Mapping[str, DataFrame]) -> None:
-    for t in tables.values():
-        t.unpersist()
+    Checks and writes then read the stored tables, so the feed is scanned
+    once per table however many rules run, and an executor lost during the
+    load never sends Spark back to the feed.
+    """
+    return {n: materialize(t, f"table-{n}") for n, t in tables.items()}
 
 
 def table_counts(tables: Mapping[str, DataFrame]) -> dict[str, int]:
@@ -70,19 +72,16 @@ def load(tables: Mapping[str, DataFrame], target: Target) -> DataFrame:
     ``table_name``, ``n_rows``, ``n_violations``, ``written``.
     """
     spark = next(iter(tables.values())).sparkSession
-    kept = _persist(tables)
-    try:
-        counts = table_counts(kept)
-        bad = violation_counts(check_all(kept))
-        clean = sum(bad.values()) == 0
-        written = {}
-        for name in TABLE_NAMES:
-            if clean and counts[name] > 0:
-                write_table(kept[name], target, name, "append")
-                written[name] = True
-        return _report(spark, counts, bad, written)
-    finally:
-        _release(kept)
+    kept = materialize_tables(tables)
+    counts = table_counts(kept)
+    bad = violation_counts(check_all(kept))
+    clean = sum(bad.values()) == 0
+    written = {}
+    for name in TABLE_NAMES:
+        if clean and counts[name] > 0:
+            write_table(kept[name], target, name, "append")
+            written[name] = True
+    return _report(spark, counts, bad, written)
 
 
 def refresh(tables: Mapping[str, DataFrame], target: Target) -> DataFrame:
@@ -96,20 +95,17 @@ def refresh(tables: Mapping[str, DataFrame], target: Target) -> DataFrame:
     foreign keys.
     """
     spark = next(iter(tables.values())).sparkSession
-    kept = _persist(tables)
-    try:
-        counts = table_counts(kept)
-        bad = violation_counts(check_all(kept))
-        clean = sum(bad.values()) == 0
-        written = {}
-        if clean:
-            for name in TABLE_NAMES:
-                t = target if target.is_files else Target(target.format, target.location, {**target.options, "truncate": "true"})
-                write_table(kept[name], t, name, "overwrite")
-                written[name] = True
-        return _report(spark, counts, bad, written)
-    finally:
-        _release(kept)
+    kept = materialize_tables(tables)
+    counts = table_counts(kept)
+    bad = violation_counts(check_all(kept))
+    clean = sum(bad.values()) == 0
+    written = {}
+    if clean:
+        for name in TABLE_NAMES:
+            t = target if target.is_files else Target(target.format, target.location, {**target.options, "truncate": "true"})
+            write_table(kept[name], t, name, "overwrite")
+            written[name] = True
+    return _report(spark, counts, bad, written)
 
 
 # --- quarantine -----------------------------------------------------------------
@@ -129,7 +125,7 @@ def flag_rows(tables: Mapping[str, DataFrame], specs: Mapping[str, TableSpec] =
         if name not in tables:
             continue
         spec = specs[name]
-        df = tables[name]
+        df = tables[name].persist(StorageLevel.MEMORY_AND_DISK)
         rules = [F.when(F.col(c.name).isNull(), F.lit(f"not_null:{c.name}")) for c in spec.columns if c.required]
         rules += [F.when(cond, F.lit(f"{rule}:{col}")) for cond, rule, col in bound_checks(spec)]
         for i, key in enumerate(spec.unique_keys):
@@ -156,7 +152,8 @@ def flag_rows(tables: Mapping[str, DataFrame], specs: Mapping[str, TableSpec] =
             row_key(spec.primary_key).alias("_row_key"),
             F.filter(F.array(*rules), lambda x: x.isNotNull()).alias("_rules"),
         )
-        flagged[name] = out.persist(StorageLevel.MEMORY_AND_DISK)
+        flagged[name] = materialize(out, f"flagged-{name}")
+        tables[name].unpersist()
     return flagged
 
 
@@ -241,19 +238,16 @@ def load_with_quarantine(
     """
     spark = next(iter(tables.values())).sparkSession
     flagged = flag_rows(tables, specs)
-    try:
-        clean, bad = split_quarantine(flagged)
-        report = spark.createDataFrame(quarantine_counts(flagged).collect(), "table_name string, n_loaded bigint, n_quarantined bigint")
-        done = finished_tables(spark, target, run_id)
-        for name in list(TABLE_NAMES) + [QUARANTINE_TABLE]:
-            if name in done:
-                continue
-            rows = bad if name == QUARANTINE_TABLE else clean[name]
-            write_run_table(rows, target, name, run_id)
-            _mark_finished(spark, target, run_id, name)
-        return report
-    finally:
-        _release(flagged)
+    clean, bad = split_quarantine(flagged)
+    report = spark.createDataFrame(quarantine_counts(flagged).collect(), "table_name string, n_loaded bigint, n_quarantined bigint")
+    done = finished_tables(spark, target, run_id)
+    for name in list(TABLE_NAMES) + [QUARANTINE_TABLE]:
+        if name in done:
+            continue
+        rows = bad if name == QUARANTINE_TABLE else clean[name]
+        write_run_table(rows, target, name, run_id)
+        _mark_finished(spark, target, run_id, name)
+    return report
 
 
 def target_row_counts(spark: SparkSession, target: Target, run_id: str | None = None) -> DataFrame:
