@@ -366,3 +366,177 @@ FROM ({ISSUES_TABLE})
 APPROX_BODY_LENGTH_COUNTS = f"""
 SELECT repo_id, COUNT(*) AS n_bodies FROM ({ISSUES_TABLE}) WHERE repo_id IS NOT NULL AND body IS NOT NULL GROUP BY 1
 """
+
+
+# --- checks ------------------------------------------------------------------------------
+
+TABLE_ROW_COUNTS = f"""
+SELECT 'users' AS table_name, COUNT(*) AS n_rows FROM ({USERS_TABLE})
+UNION ALL SELECT 'repositories', COUNT(*) FROM ({REPOSITORIES_TABLE})
+UNION ALL SELECT 'labels', COUNT(*) FROM ({LABELS_TABLE})
+UNION ALL SELECT 'issues', COUNT(*) FROM ({ISSUES_TABLE})
+UNION ALL SELECT 'issue_labels', COUNT(*) FROM ({ISSUE_LABELS_TABLE})
+UNION ALL SELECT 'comments', COUNT(*) FROM ({COMMENTS_TABLE})
+UNION ALL SELECT 'events', COUNT(*) FROM ({EVENTS_TABLE})
+UNION ALL SELECT 'payloads', COUNT(*) FROM ({PAYLOADS_TABLE})
+"""
+
+_TS_OUT = "({c} < TIMESTAMP '1970-01-01 00:00:01' OR {c} > TIMESTAMP '2038-01-19 03:14:07')"
+
+
+def _bounds(table: str, sql: str, key: str, checks: list[tuple[str, str, str]]) -> str:
+    parts = [
+        f"SELECT '{table}' AS table_name, '{rule}' AS rule, '{col}' AS column_name, CAST({key} AS VARCHAR) AS row_key "
+        f"FROM t_{table} WHERE {cond}"
+        for rule, col, cond in checks
+    ]
+    return "\nUNION ALL\n".join(parts)
+
+
+CHECK_VALUE_BOUNDS = (
+    "WITH "
+    + ", ".join(
+        f"t_{n} AS ({q})"
+        for n, q in [
+            ("users", USERS_TABLE),
+            ("repositories", REPOSITORIES_TABLE),
+            ("labels", LABELS_TABLE),
+            ("issues", ISSUES_TABLE),
+            ("issue_labels", ISSUE_LABELS_TABLE),
+            ("comments", COMMENTS_TABLE),
+            ("events", EVENTS_TABLE),
+            ("payloads", PAYLOADS_TABLE),
+        ]
+    )
+    + "\n"
+    + "\nUNION ALL\n".join(
+        [
+            _bounds(
+                "users",
+                USERS_TABLE,
+                "user_id",
+                [
+                    ("varchar", "login", "length(login) > 100"),
+                    ("text", "avatar_url", "strlen(avatar_url) > 65535"),
+                    ("text", "url", "strlen(url) > 65535"),
+                    ("text", "html_url", "strlen(html_url) > 65535"),
+                    ("varchar", "type", 'length("type") > 50'),
+                ],
+            ),
+            _bounds(
+                "repositories",
+                REPOSITORIES_TABLE,
+                "repo_id",
+                [("varchar", "name", "length(name) > 255"), ("text", "url", "strlen(url) > 65535")],
+            ),
+            _bounds(
+                "labels",
+                LABELS_TABLE,
+                "label_id",
+                [
+                    ("varchar", "name", "length(name) > 100"),
+                    ("varchar", "color", "length(color) > 20"),
+                    ("text", "url", "strlen(url) > 65535"),
+                ],
+            ),
+            _bounds(
+                "issues",
+                ISSUES_TABLE,
+                "issue_id",
+                [
+                    ("int", "number", "number NOT BETWEEN -2147483648 AND 2147483647"),
+                    ("text", "title", "strlen(title) > 65535"),
+                    ("varchar", "state", "length(state) > 20"),
+                    ("int", "comments_count", "comments_count NOT BETWEEN -2147483648 AND 2147483647"),
+                    ("timestamp", "created_at", _TS_OUT.format(c="created_at")),
+                    ("timestamp", "updated_at", _TS_OUT.format(c="updated_at")),
+                    ("timestamp", "closed_at", _TS_OUT.format(c="closed_at")),
+                    ("text", "body", "strlen(body) > 65535"),
+                ],
+            ),
+            _bounds("issue_labels", ISSUE_LABELS_TABLE, "issue_id || ':' || label_id", [("unsigned", "label_id", "label_id < 0")]),
+            _bounds(
+                "comments",
+                COMMENTS_TABLE,
+                "comment_id",
+                [
+                    ("text", "url", "strlen(url) > 65535"),
+                    ("text", "html_url", "strlen(html_url) > 65535"),
+                    ("timestamp", "created_at", _TS_OUT.format(c="created_at")),
+                    ("timestamp", "updated_at", _TS_OUT.format(c="updated_at")),
+                    ("text", "body", "strlen(body) > 65535"),
+                ],
+            ),
+            _bounds(
+                "events",
+                EVENTS_TABLE,
+                "event_id",
+                [("varchar", "event_type", "length(event_type) > 50"), ("timestamp", "created_at", _TS_OUT.format(c="created_at"))],
+            ),
+            _bounds("payloads", PAYLOADS_TABLE, "event_id", [("varchar", "action", 'length("action") > 50')]),
+        ]
+    )
+)
+
+# Per collection: (field, required, kind) as the document validators declare them.
+_DOC_FIELDS = {
+    "users": [("user_id", 1, "long"), ("login", 1, "string"), ("avatar_url", 0, "string"), ("url", 0, "string"),
+              ("html_url", 0, "string"), ("type", 0, "string"), ("site_admin", 0, "bool")],
+    "repositories": [("repo_id", 1, "long"), ("name", 1, "string"), ("url", 0, "string")],
+    "events": [("event_id", 1, "string"), ("actor_id", 1, "long"), ("repo_id", 1, "long"), ("event_type", 0, "string"),
+               ("public", 0, "bool"), ("created_at", 0, "date")],
+    "issues": [("issue_id", 1, "long"), ("repo_id", 1, "long"), ("user_id", 1, "long"), ("number", 0, "int"),
+               ("title", 0, "string"), ("state", 0, "string"), ("locked", 0, "bool"), ("comments_count", 0, "int"),
+               ("created_at", 0, "date"), ("updated_at", 0, "date"), ("closed_at", 0, "date"), ("body", 0, "string")],
+    "labels": [("name", 1, "string"), ("label_id", 0, "long"), ("color", 0, "string"), ("url", 0, "string")],
+    "issue_labels": [("issue_id", 1, "long"), ("label_id", 1, "long")],
+    "comments": [("comment_id", 1, "long"), ("issue_id", 1, "long"), ("user_id", 1, "long"), ("url", 0, "string"),
+                 ("html_url", 0, "string"), ("created_at", 0, "date"), ("updated_at", 0, "date"), ("body", 0, "string")],
+    "payloads": [("event_id", 1, "string"), ("action", 0, "string")],
+}
+
+_ISO_RE = "'^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\\\\.[0-9]{1,6})?(Z|[+-][0-9]{2}:[0-9]{2})$'"
+
+
+def _doc_ok(field: str, kind: str) -> str:
+    t = f"json_type(doc, '$.\"{field}\"')"
+    if kind == "long":
+        ok = f"{t} = 'BIGINT' OR ({t} = 'UBIGINT' AND TRY_CAST(json_extract_string(doc, '$.\"{field}\"') AS BIGINT) IS NOT NULL)"
+    elif kind == "int":
+        ok = f"{t} IN ('BIGINT', 'UBIGINT') AND TRY_CAST(json_extract_string(doc, '$.\"{field}\"') AS INTEGER) IS NOT NULL"
+    elif kind == "bool":
+        ok = f"{t} = 'BOOLEAN'"
+    elif kind == "date":
+        v = f"json_extract_string(doc, '$.\"{field}\"')"
+        ok = f"{t} = 'VARCHAR' AND regexp_matches({v}, {_ISO_RE}) AND TRY_CAST({v} AS TIMESTAMPTZ) IS NOT NULL"
+    else:
+        ok = f"{t} = 'VARCHAR'"
+    if field == "closed_at":
+        ok = f"({ok}) OR {t} = 'NULL'"
+    return ok
+
+
+def _doc_checks() -> str:
+    parts = []
+    for coll, fields in _DOC_FIELDS.items():
+        for field, required, kind in fields:
+            t = f"json_type(doc, '$.\"{field}\"')"
+            missing = f"SELECT '{coll}', 'missing', '{field}', doc_id FROM good WHERE collection = '{coll}' AND {t} IS NULL"
+            wrong = f"SELECT '{coll}', 'type', '{field}', doc_id FROM good WHERE collection = '{coll}' AND {t} IS NOT NULL AND NOT ({_doc_ok(field, kind)})"
+            if required:
+                parts.append(missing)
+            parts.append(wrong)
+    return "\nUNION ALL\n".join(parts)
+
+
+CHECK_DOCUMENT_SCHEMA = f"""
+WITH checked AS (
+  SELECT doc_id, collection, CASE WHEN json_valid(doc) THEN doc END AS doc FROM collection_docs
+), good AS (
+  SELECT * FROM checked WHERE json_type(doc) = 'OBJECT'
+)
+SELECT collection AS table_name, 'unparsable' AS rule, CAST(NULL AS VARCHAR) AS column_name, doc_id AS row_key
+FROM checked WHERE doc IS NULL OR json_type(doc) <> 'OBJECT'
+UNION ALL
+{_doc_checks()}
+"""

@@ -44,3 +44,18 @@ def test_report_matches_reference_sql(spark, folder, name):
     job, sql = CASES[name]
     d = data_dir(folder)
     assert_same(job(spark, d), duck(d), sql)
+
+
+CHECKS = {
+    "table_row_counts": (jobs.table_row_counts_job, R.TABLE_ROW_COUNTS),
+    "check_value_bounds": (jobs.value_bounds_job, R.CHECK_VALUE_BOUNDS),
+    "check_document_schema": (jobs.document_schema_job, R.CHECK_DOCUMENT_SCHEMA),
+}
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd", "sf0.01"])
+@pytest.mark.parametrize("name", sorted(CHECKS))
+def test_check_matches_reference_sql(spark, folder, name):
+    job, sql = CHECKS[name]
+    d = data_dir(folder)
+    assert_same(job(spark, d), duck(d), sql)
