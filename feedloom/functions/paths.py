@@ -34,34 +34,54 @@ def has_path(df: DataFrame, path: str) -> bool:
     return field_type(df.schema, path) is not None
 
 
-def _compatible(found: T.DataType, dtype: T.DataType) -> bool:
-    if isinstance(dtype, (T.StructType, T.ArrayType)):
-        return type(found) is type(dtype)
-    return True
+def conform_value(c: Column, found: T.DataType, dtype: T.DataType) -> Column:
+    """``c`` (of type ``found``) reshaped to ``dtype``, matching struct fields by name.
+
+    Spark casts structs by field position; data read with an inferred schema
+    orders fields alphabetically, so nested values are rebuilt field by field.
+    Missing fields become typed nulls, extra fields are dropped, and leaves
+    that cannot be cast become null.
+    """
+    if isinstance(dtype, T.StructType):
+        if not isinstance(found, T.StructType):
+            return F.lit(None).cast(dtype)
+        have = {f.name: f.dataType for f in found.fields}
+        parts = [
+            (conform_value(c.getField(f.name), have[f.name], f.dataType) if f.name in have else F.lit(None).cast(f.dataType)).alias(
+                f.name
+            )
+            for f in dtype.fields
+        ]
+        return F.when(c.isNotNull(), F.struct(*parts))
+    if isinstance(dtype, T.ArrayType):
+        if not isinstance(found, T.ArrayType):
+            return F.lit(None).cast(dtype)
+        inner_found, inner = found.elementType, dtype.elementType
+        if inner_found == inner:
+            return c
+        if isinstance(inner, T.StructType) and not isinstance(inner_found, T.StructType):
+            # An array inferred from empty arrays only: it holds no objects.
+            return F.when(c.isNotNull(), F.array().cast(dtype))
+        return F.transform(c, lambda x: conform_value(x, inner_found, inner))
+    if found == dtype:
+        return c
+    if isinstance(found, (T.StructType, T.ArrayType, T.MapType)):
+        return F.lit(None).cast(dtype)
+    return c.try_cast(dtype)
 
 
 def optional_col(df: DataFrame, path: str, dtype: T.DataType | str) -> Column:
-    """The field at ``path`` cast to ``dtype``, or a typed null when absent.
+    """The field at ``path`` as ``dtype``, or a typed null when absent.
 
-    A value that cannot be cast becomes null rather than failing the job.
-    Nested types are passed through when the shape matches.
+    A value that cannot be cast becomes null rather than failing the job;
+    nested values are matched by field name.
     """
     if isinstance(dtype, str):
         dtype = T._parse_datatype_string(dtype)
     found = field_type(df.schema, path)
-    if found is None or not _compatible(found, dtype):
+    if found is None:
         return F.lit(None).cast(dtype)
-    if found == dtype:
-        return F.col(path)
-    if isinstance(dtype, (T.StructType, T.ArrayType)):
-        return F.col(path).try_cast(dtype) if _castable(found, dtype) else F.lit(None).cast(dtype)
-    return F.col(path).try_cast(dtype)
-
-
-def _castable(found: T.DataType, dtype: T.DataType) -> bool:
-    if isinstance(dtype, T.ArrayType):
-        return isinstance(found, T.ArrayType) and isinstance(found.elementType, T.StructType)
-    return isinstance(found, T.StructType)
+    return conform_value(F.col(path), found, dtype)
 
 
 def project(df: DataFrame, fields: Mapping[str, tuple[str, T.DataType | str]]) -> DataFrame:
