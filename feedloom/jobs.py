@@ -30,7 +30,7 @@ from feedloom.plans import load as L
 from feedloom.plans import merge as M
 from feedloom.plans import reports as R
 from feedloom.plans import similarity as SIM
-from feedloom.session import scratch_path, use_utc
+from feedloom.session import materialize, scratch_path, use_utc
 from feedloom.sources import raw as RAW
 from feedloom.sources.feed import read_feed
 from feedloom.streaming import feed_stream as ST
@@ -437,7 +437,7 @@ def issue_fault_classifier_job(spark: SparkSession, data_dir: str, model_path: s
     folder under the checkpoint folder).
     """
     f = E.keyed(feed_of(spark, data_dir))
-    rows = CLF.training_frame(E.issues(f), CLF.fault_flags(f))
+    rows = materialize(CLF.training_frame(E.issues(f), CLF.fault_flags(f)), "fault-rows")
     train_rows, test_rows = CLF.split(rows)
     model = CLF.train(train_rows, model_path or scratch_path(spark, "fault-model"))
     return CLF.score(model, test_rows.drop("label"))

@@ -2,13 +2,17 @@
 
 An issue counts as a fault when any of its snapshots carries a label named
 (trimmed, lower-cased) ``bug``, ``regression`` or ``🐛 crash``. The model is a
-Spark ML pipeline: word tokens of the title (and, optionally, the body under
-their own prefix), binary hashed term frequencies, IDF weights and a
-class-weighted, regularized logistic regression, trained and scored as
-distributed jobs.
-
-On the feed's issues, body words are mostly free prose shared by both classes
-and lower held-out accuracy, so the default model reads the title only.
+Spark ML pipeline: words and word pairs of the title (and, optionally, body
+words under their own prefix), binary hashed term frequencies and a
+class-weighted logistic regression whose regularization is chosen by
+cross-validation on the training issues. The regression standardizes its
+features, so document-frequency weights would cancel out and are not
+computed. Training and scoring run as distributed jobs.
+
+Fault reports are recognisable by short phrases ("fails when", "returns
+wrong result"), hence the word pairs. On the feed's issues, body words are
+mostly free prose shared by both classes and lower held-out accuracy, so the
+default model reads the title only.
 """
 
 from __future__ import annotations
@@ -16,7 +20,9 @@ from __future__ import annotations
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import IDF, HashingTF, RegexTokenizer, SQLTransformer
+from pyspark import StorageLevel
+from pyspark.ml.feature import HashingTF, NGram, RegexTokenizer, SQLTransformer
+from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,9 +31,12 @@ from feedloom.plans import entities as E
 
 # Label names (trimmed, lower-cased) that mark an issue as reporting a fault.
 FAULT_LABELS = ("bug", "regression", "🐛 crash")
-FEATURES = 1 << 18
+FEATURES = 1 << 16
 TOKEN = r"[^\p{L}\p{N}]+"
 REGULARIZATION = 0.5
+# Regularization strengths tried by cross-validation, and the number of folds.
+REGULARIZATION_GRID = (0.1, 0.5, 2.0)
+FOLDS = 3
 
 
 def fault_flags(feed: DataFrame) -> DataFrame:
@@ -47,21 +56,27 @@ def training_frame(issues: DataFrame, flags: DataFrame) -> DataFrame:
     ).join(flags, "issue_id").select("issue_id", "title", "body", F.col("is_fault").cast("double").alias("label"))
 
 
-def pipeline(use_body: bool = False, reg: float = REGULARIZATION) -> Pipeline:
-    """Tokens of title (prefixed ``t:``) and optionally body (``b:``), TF-IDF, logistic regression."""
-    tokens = "transform(title_tokens, x -> concat('t:', x))"
+def features(use_body: bool = False) -> list:
+    """Stateless stages: title words and word pairs (``t:``), optional body words (``b:``), hashed."""
+    tokens = "transform(concat(title_tokens, title_pairs), x -> concat('t:', x))"
     if use_body:
         tokens = f"concat({tokens}, transform(body_tokens, x -> concat('b:', x)))"
-    return Pipeline(
-        stages=[
-            RegexTokenizer(inputCol="title", outputCol="title_tokens", pattern=TOKEN, toLowercase=True),
-            RegexTokenizer(inputCol="body", outputCol="body_tokens", pattern=TOKEN, toLowercase=True),
-            SQLTransformer(statement=f"SELECT *, {tokens} AS tokens FROM __THIS__"),
-            HashingTF(inputCol="tokens", outputCol="tf", numFeatures=FEATURES, binary=True),
-            IDF(inputCol="tf", outputCol="features"),
-            LogisticRegression(featuresCol="features", labelCol="label", weightCol="weight", maxIter=100, regParam=reg),
-        ]
-    )
+    return [
+        RegexTokenizer(inputCol="title", outputCol="title_tokens", pattern=TOKEN, toLowercase=True),
+        NGram(n=2, inputCol="title_tokens", outputCol="title_pairs"),
+        RegexTokenizer(inputCol="body", outputCol="body_tokens", pattern=TOKEN, toLowercase=True),
+        SQLTransformer(statement=f"SELECT *, {tokens} AS tokens FROM __THIS__"),
+        HashingTF(inputCol="tokens", outputCol="features", numFeatures=FEATURES, binary=True),
+    ]
+
+
+def classifier(reg: float = REGULARIZATION) -> LogisticRegression:
+    return LogisticRegression(featuresCol="features", labelCol="label", weightCol="weight", maxIter=100, regParam=reg)
+
+
+def pipeline(use_body: bool = False, reg: float = REGULARIZATION) -> Pipeline:
+    """Features and classifier as one pipeline with a fixed regularization."""
+    return Pipeline(stages=features(use_body) + [classifier(reg)])
 
 
 def with_class_weights(train: DataFrame) -> DataFrame:
@@ -75,8 +90,29 @@ def with_class_weights(train: DataFrame) -> DataFrame:
 
 
 def train(train_rows: DataFrame, model_path: str | None = None, use_body: bool = False) -> PipelineModel:
-    """Fit the pipeline; saves the fitted model to ``model_path`` when given."""
-    model = pipeline(use_body).fit(with_class_weights(train_rows))
+    """Fit the model, choosing the regularization by cross-validated ROC area.
+
+    The feature stages hold no state, so the training rows are featurized
+    once and only the regression is refitted per fold and setting. Only the
+    training rows take part in the choice. Saves the fitted pipeline to
+    ``model_path`` when given.
+    """
+    stages = features(use_body)
+    featurized = PipelineModel(stages=stages).transform(with_class_weights(train_rows)).select("label", "weight", "features")
+    featurized = featurized.persist(StorageLevel.MEMORY_AND_DISK)
+    lr = classifier()
+    grid = ParamGridBuilder().addGrid(lr.regParam, list(REGULARIZATION_GRID)).build()
+    cv = CrossValidator(
+        estimator=lr,
+        estimatorParamMaps=grid,
+        evaluator=BinaryClassificationEvaluator(labelCol="label"),
+        numFolds=FOLDS,
+        seed=7,
+        parallelism=len(REGULARIZATION_GRID),
+    )
+    best = cv.fit(featurized).bestModel
+    featurized.unpersist()
+    model = PipelineModel(stages=stages + [best])
     if model_path:
         model.write().overwrite().save(model_path)
     return model
