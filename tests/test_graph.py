@@ -53,3 +53,33 @@ def test_pagerank_matches_the_linear_solution(spark):
     assert abs(sum(got.values()) - 1.0) < 1e-9
     for v in nodes:
         assert abs(got[v] - want[v]) / want[v] < 1e-6
+
+
+def test_graph_jobs_on_the_feed_match_direct_solutions(spark):
+    from conftest import data_dir
+    from feedloom import jobs
+
+    d = data_dir("sf0.01")
+    users, edges = jobs._graph_inputs(spark, d)
+    nodes = sorted(r[0] for r in users.select("user_id").collect())
+    pairs = [(r[0], r[1]) for r in edges.collect()]
+    parent = {v: v for v in nodes}
+
+    def find(v):
+        while parent[v] != v:
+            parent[v] = parent[parent[v]]
+            v = parent[v]
+        return v
+
+    for a, b in pairs:
+        ra, rb = find(a), find(b)
+        if ra != rb:
+            parent[max(ra, rb)] = min(ra, rb)
+    smallest = {}
+    for v in nodes:
+        smallest.setdefault(find(v), []).append(v)
+    want = {v: min(members) for members in smallest.values() for v in members}
+    assert dict(jobs.contributor_components_job(spark, d).collect()) == want
+    ranks = dict(jobs.contributor_rank_job(spark, d).collect())
+    exact = _pagerank_dense(nodes, pairs)
+    assert all(abs(ranks[v] - exact[v]) / exact[v] < 1e-6 for v in nodes)

@@ -52,3 +52,18 @@ def test_classifier_beats_the_bar_on_held_out_issues(spark):
     m = CLF.metrics(scored, rows)
     assert m["auc"] >= 0.70
     assert m["balanced_accuracy"] >= 0.65
+
+
+def test_near_duplicates_on_the_feed_match_all_pairs(spark):
+    d = data_dir("sf0.1")
+    issues = E.issues(jobs.feed_of(spark, d))
+    bodies = {r["issue_id"]: r["body"] for r in issues.select("issue_id", "body").collect() if r["body"] is not None}
+    sets = {i: _words(b) for i, b in bodies.items()}
+    sets = {i: w for i, w in sets.items() if len(w) >= 20}
+    want = set()
+    for a, b in itertools.combinations(sorted(sets), 2):
+        if len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b]):
+            want.add((a, b))
+    got = {(r[0], r[1]) for r in jobs.near_duplicate_issues_job(spark, d).collect()}
+    assert got <= want
+    assert len(got) >= 0.9 * len(want)
