@@ -495,7 +495,7 @@ _DOC_FIELDS = {
     "payloads": [("event_id", 1, "string"), ("action", 0, "string")],
 }
 
-_ISO_RE = "'^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\\\\.[0-9]{1,6})?(Z|[+-][0-9]{2}:[0-9]{2})$'"
+_ISO_RE = "'^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\\.[0-9]{1,6})?(Z|[+-][0-9]{2}:[0-9]{2})$'"
 
 
 def _doc_ok(field: str, kind: str) -> str:
@@ -540,3 +540,24 @@ FROM checked WHERE doc IS NULL OR json_type(doc) <> 'OBJECT'
 UNION ALL
 {_doc_checks()}
 """
+
+ISSUE_STATE_TRANSITIONS = f"""
+WITH f AS ({KEYED_FEED}),
+s AS (
+  SELECT payload.issue.id AS issue_id, ev_id AS event_id,
+    CASE WHEN regexp_matches(payload.issue.updated_at, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}(\\.[0-9]{{1,6}})?(Z|[+-][0-9]{{2}}:[0-9]{{2}})$')
+         THEN timezone('UTC', TRY_CAST(payload.issue.updated_at AS TIMESTAMPTZ)) END AS changed_at,
+    lower(regexp_replace(payload.issue.state, '^\\s+|\\s+$', '', 'g')) AS state
+  FROM f
+), one AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY issue_id, event_id ORDER BY changed_at DESC NULLS LAST, state DESC NULLS LAST) AS rn
+    FROM s WHERE issue_id IS NOT NULL AND event_id IS NOT NULL AND changed_at IS NOT NULL
+  ) WHERE rn = 1
+), q AS (
+  SELECT *, lag(state) OVER (PARTITION BY issue_id ORDER BY changed_at, event_id) AS prev,
+         row_number() OVER (PARTITION BY issue_id ORDER BY changed_at, event_id) AS pos
+  FROM one
+)
+SELECT issue_id, event_id, changed_at, state FROM q WHERE pos = 1 OR prev IS DISTINCT FROM state
+"""

@@ -17,6 +17,8 @@ from pyspark.sql import types as T
 
 from feedloom.functions.parse import clean_state, hours_between, parse_instant, utc_date
 from feedloom.functions.paths import optional_col
+from feedloom.operators.dedup import keep_first, latest_first
+from feedloom.operators.sequence import with_previous
 from feedloom.plans import entities as E
 from feedloom.sources.feed import EVENT_ID, EVENT_TIME
 
@@ -216,7 +218,9 @@ def issue_state_transitions(feed: DataFrame) -> DataFrame:
     A snapshot is one (issue_id, event_id) with a parsable ``updated_at``;
     repeated deliveries are one snapshot. Snapshots are ordered by
     ``updated_at`` then event id; the state is trimmed and lower-cased, and a
-    null state differs from any text.
+    null state differs from any text. The order is followed without sending
+    all snapshots of one issue to one task (see
+    :func:`feedloom.operators.sequence.with_previous`).
     """
     f = E.keyed(feed)
     snaps = f.select(
@@ -225,12 +229,10 @@ def issue_state_transitions(feed: DataFrame) -> DataFrame:
         parse_instant(optional_col(f, "payload.issue.updated_at", "string")).alias("changed_at"),
         clean_state(optional_col(f, "payload.issue.state", "string")).alias("state"),
     ).where(F.col("issue_id").isNotNull() & F.col("event_id").isNotNull() & F.col("changed_at").isNotNull())
-    one = E.keep_first(snaps, ["issue_id", "event_id"], E.latest_first("changed_at", "state"))
-    w = Window.partitionBy("issue_id").orderBy("changed_at", "event_id")
-    prev = F.lag("state").over(w)
-    first = F.row_number().over(w) == 1
-    marked = one.withColumn("_first", first).withColumn("_same", prev.eqNullSafe(F.col("state")))
-    return marked.where(F.col("_first") | ~F.col("_same")).select("issue_id", "event_id", "changed_at", "state")
+    one = keep_first(snaps, ["issue_id", "event_id"], latest_first("changed_at", "state"))
+    seq = with_previous(one, "issue_id", ["changed_at", "event_id"], ["state"])
+    changed = F.col("is_first") | ~F.col("prev_state").eqNullSafe(F.col("state"))
+    return seq.where(changed).select("issue_id", "event_id", "changed_at", "state")
 
 
 # --- users and repositories -------------------------------------------------------

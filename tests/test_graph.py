@@ -83,3 +83,25 @@ def test_graph_jobs_on_the_feed_match_direct_solutions(spark):
     ranks = dict(jobs.contributor_rank_job(spark, d).collect())
     exact = _pagerank_dense(nodes, pairs)
     assert all(abs(ranks[v] - exact[v]) / exact[v] < 1e-6 for v in nodes)
+
+
+def test_previous_row_follows_order_across_ranges_for_a_hot_key(spark):
+    import random
+
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from feedloom.operators.sequence import with_previous
+
+    rng = random.Random(5)
+    # One key holds most rows, so it spans several ranges; others are small.
+    rows = [(1, t, rng.choice(["open", "closed", None])) for t in range(3000)]
+    rows += [(k, t, rng.choice(["open", "closed"])) for k in range(2, 40) for t in range(rng.randint(1, 5))]
+    df = spark.createDataFrame(rows, "k bigint, t bigint, s string")
+    got = with_previous(df, "k", ["t"], ["s"], num_ranges=8)
+    w = Window.partitionBy("k").orderBy("t")
+    want = df.select("k", "t", "s", F.lag("s").over(w).alias("prev_s"), (F.row_number().over(w) == 1).alias("is_first"))
+    key = lambda r: (r[0], r[1])
+    assert sorted(map(tuple, got.select("k", "t", "s", "prev_s", "is_first").collect()), key=key) == sorted(
+        map(tuple, want.collect()), key=key
+    )

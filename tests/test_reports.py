@@ -35,6 +35,7 @@ CASES = {
     "label_ids_with_registry": (jobs.label_ids_with_registry_job, R.LABEL_IDS_WITH_REGISTRY),
     "read_label_registry": (jobs.read_label_registry_job, R.READ_LABEL_REGISTRY),
     "conform_issues": (jobs.conform_issues_job, R.CONFORM_ISSUES),
+    "issue_state_transitions": (jobs.issue_state_transitions_job, R.ISSUE_STATE_TRANSITIONS),
 }
 
 
