@@ -99,26 +99,6 @@ EVENT_SCHEMA = T.StructType(
 FEED_SCHEMA = T.StructType(EVENT_SCHEMA.fields + [T.StructField("received_at", T.TimestampType())])
 
 
-def _stringly(dtype: T.DataType) -> T.DataType:
-    """The same shape with every integer leaf read as text.
-
-    JSON producers sometimes quote numbers (``"id": "42"``). A quoted number
-    read as a long becomes null, while a bare number read as a string keeps its
-    digits, so raw files are read with text ids and cast afterwards.
-    """
-    if isinstance(dtype, T.StructType):
-        return T.StructType([T.StructField(f.name, _stringly(f.dataType)) for f in dtype.fields])
-    if isinstance(dtype, T.ArrayType):
-        return T.ArrayType(_stringly(dtype.elementType))
-    if isinstance(dtype, T.LongType):
-        return T.StringType()
-    return dtype
-
-
-# Schema for raw JSON text from outside: integers as text, cast after parsing.
-RAW_EVENT_SCHEMA: T.StructType = _stringly(EVENT_SCHEMA)
-
-
 @dataclass(frozen=True)
 class Col:
     """One column of a target table.

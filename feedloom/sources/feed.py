@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from feedloom.functions.convert import all_text, columns_from_text
 from feedloom.functions.parse import parse_instant, parse_long
 from feedloom.functions.paths import optional_col
 from feedloom.model import EVENT_SCHEMA, FEED_SCHEMA
@@ -36,14 +37,18 @@ def read_events(
     """Event documents from JSON files.
 
     ``multiline=False`` reads JSON Lines; ``True`` reads files holding one
-    document or one top-level array of documents each. ``schema=None`` infers
-    the types from the data, which is slower and shape-dependent; the builders
-    still work on the result because they read every path optionally.
+    document or one top-level array of documents each. With a schema, every
+    leaf is read as text and converted afterwards, so quoted numbers and
+    booleans keep their values and anything unreadable becomes null; records
+    that are not JSON objects are dropped. ``schema=None`` infers the types
+    from the data, which is slower and shape-dependent; the builders still
+    work on the result because they read every path optionally.
     """
-    reader = spark.read.option("multiLine", multiline).option("mode", "PERMISSIVE")
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.json(path)
+    reader = spark.read.option("multiLine", multiline)
+    if schema is None:
+        return reader.option("mode", "PERMISSIVE").json(path)
+    text = reader.option("mode", "DROPMALFORMED").schema(all_text(schema)).json(path)
+    return columns_from_text(text, schema)
 
 
 def with_event_keys(feed: DataFrame) -> DataFrame:
