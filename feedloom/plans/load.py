@@ -9,6 +9,7 @@ frames of per-table numbers.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -48,9 +49,12 @@ def materialize_tables(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
 
     Checks and writes then read the stored tables, so the feed is scanned
     once per table however many rules run, and an executor lost during the
-    load never sends Spark back to the feed.
+    load never sends Spark back to the feed. The eight writes are independent
+    and are submitted together, so small tables share the cluster.
     """
-    return {n: materialize(t, f"table-{n}") for n, t in tables.items()}
+    with ThreadPoolExecutor(max_workers=len(tables) or 1) as pool:
+        futures = {n: pool.submit(materialize, t, f"table-{n}") for n, t in tables.items()}
+        return {n: f.result() for n, f in futures.items()}
 
 
 def table_counts(tables: Mapping[str, DataFrame]) -> dict[str, int]:
@@ -65,6 +69,18 @@ def _report(spark: SparkSession, counts: dict, bad: dict, written: dict) -> Data
     return spark.createDataFrame(rows, REPORT_SCHEMA)
 
 
+def write_parents_first(names, write) -> None:
+    """Call ``write(name)`` for each table, a level of the foreign-key DAG at a time.
+
+    A table starts only after every table it references has finished; the
+    tables of one level are written concurrently.
+    """
+    for group in dependency_levels(set(names)):
+        with ThreadPoolExecutor(max_workers=len(group)) as pool:
+            for f in [pool.submit(write, n) for n in group]:
+                f.result()
+
+
 def load(tables: Mapping[str, DataFrame], target: Target) -> DataFrame:
     """Validate all constraints, then append every non-empty table, parents first.
 
@@ -77,10 +93,10 @@ def load(tables: Mapping[str, DataFrame], target: Target) -> DataFrame:
     bad = violation_counts(check_all(kept))
     clean = sum(bad.values()) == 0
     written = {}
-    for name in TABLE_NAMES:
-        if clean and counts[name] > 0:
-            write_table(kept[name], target, name, "append")
-            written[name] = True
+    if clean:
+        todo = [n for n in TABLE_NAMES if counts[n] > 0]
+        write_parents_first(todo, lambda n: write_table(kept[n], target, n, "append"))
+        written = {n: True for n in todo}
     return _report(spark, counts, bad, written)
 
 
@@ -111,50 +127,67 @@ def refresh(tables: Mapping[str, DataFrame], target: Target) -> DataFrame:
 # --- quarantine -----------------------------------------------------------------
 
 
+def _flag_table(name: str, table: DataFrame, spec: TableSpec, flagged: Mapping[str, DataFrame]) -> DataFrame:
+    """One table with ``_row_key`` and ``_rules``, given its parents' flagged tables."""
+    df = table.persist(StorageLevel.MEMORY_AND_DISK)
+    rules = [F.when(F.col(c.name).isNull(), F.lit(f"not_null:{c.name}")) for c in spec.columns if c.required]
+    rules += [F.when(cond, F.lit(f"{rule}:{col}")) for cond, rule, col in bound_checks(spec)]
+    for i, key in enumerate(spec.unique_keys):
+        flag = f"_dup{i}"
+        cond = F.lit(True)
+        for k in key:
+            cond = cond & F.col(k).isNotNull()
+        dups = df.where(cond).groupBy(*key).count().where(F.col("count") > 1).select(*key, F.lit(True).alias(flag))
+        df = df.join(dups, list(key), "left")
+        rules.append(F.when(F.col(flag), F.lit(f"unique:{','.join(key)}")))
+    for j, fk in enumerate(spec.foreign_keys):
+        if fk.parent not in flagged:
+            continue
+        flag = f"_orphan{j}"
+        parent_keys = flagged[fk.parent].where(F.size("_rules") == 0).select(F.col(fk.parent_column).alias(fk.column))
+        refs = df.select(fk.column).where(F.col(fk.column).isNotNull()).distinct()
+        missing = refs.join(parent_keys, fk.column, "left_anti").select(fk.column, F.lit(True).alias(flag))
+        df = df.join(missing, fk.column, "left")
+        rules.append(F.when(F.col(flag), F.lit(f"foreign_key:{fk.column}")))
+    out = df.select(
+        *spec.column_names,
+        row_key(spec.primary_key).alias("_row_key"),
+        F.filter(F.array(*rules), lambda x: x.isNotNull()).alias("_rules"),
+    )
+    stored = materialize(out, f"flagged-{name}")
+    table.unpersist()
+    return stored
+
+
+def dependency_levels(names, specs: Mapping[str, TableSpec] = SPECS) -> list[list[str]]:
+    """Tables grouped so every table comes after all tables it references."""
+    level: dict[str, int] = {}
+    for name in TABLE_NAMES:
+        if name in names:
+            parents = [fk.parent for fk in specs[name].foreign_keys if fk.parent in names]
+            level[name] = 1 + max((level[p] for p in parents), default=-1)
+    return [[n for n in TABLE_NAMES if level.get(n) == i] for i in range(max(level.values(), default=-1) + 1)]
+
+
 def flag_rows(tables: Mapping[str, DataFrame], specs: Mapping[str, TableSpec] = SPECS) -> dict[str, DataFrame]:
     """Each table with ``_row_key`` and ``_rules``: every rule the row breaks.
 
     Rules are ``not_null:<col>``, ``unique:<cols>``, ``<limit>:<col>`` and
     ``foreign_key:<col>``. A row with a repeated key breaks ``unique`` (every
     row holding it). A foreign key breaks when its non-null value names no
-    clean parent row; tables are processed parents first, so quarantine
-    cascades along the keys in one pass over the DAG of tables.
+    clean parent row. Tables are flagged level by level along the foreign
+    keys, parents before children, so quarantine cascades in one pass over
+    the DAG of tables; tables of one level are flagged concurrently. Each
+    flagged table is written to the checkpoint folder, so children read a
+    stored table rather than their parents' whole plans.
     """
     flagged: dict[str, DataFrame] = {}
-    for name in TABLE_NAMES:
-        if name not in tables:
-            continue
-        spec = specs[name]
-        df = tables[name].persist(StorageLevel.MEMORY_AND_DISK)
-        rules = [F.when(F.col(c.name).isNull(), F.lit(f"not_null:{c.name}")) for c in spec.columns if c.required]
-        rules += [F.when(cond, F.lit(f"{rule}:{col}")) for cond, rule, col in bound_checks(spec)]
-        for i, key in enumerate(spec.unique_keys):
-            flag = f"_dup{i}"
-            cond = F.lit(True)
-            for k in key:
-                cond = cond & F.col(k).isNotNull()
-            dups = (
-                df.where(cond).groupBy(*key).count().where(F.col("count") > 1).select(*key, F.lit(True).alias(flag))
-            )
-            df = df.join(dups, list(key), "left")
-            rules.append(F.when(F.col(flag), F.lit(f"unique:{','.join(key)}")))
-        for j, fk in enumerate(spec.foreign_keys):
-            if fk.parent not in flagged:
-                continue
-            flag = f"_orphan{j}"
-            parent_keys = flagged[fk.parent].where(F.size("_rules") == 0).select(F.col(fk.parent_column).alias(fk.column))
-            refs = df.select(fk.column).where(F.col(fk.column).isNotNull()).distinct()
-            missing = refs.join(parent_keys, fk.column, "left_anti").select(fk.column, F.lit(True).alias(flag))
-            df = df.join(missing, fk.column, "left")
-            rules.append(F.when(F.col(flag), F.lit(f"foreign_key:{fk.column}")))
-        out = df.select(
-            *spec.column_names,
-            row_key(spec.primary_key).alias("_row_key"),
-            F.filter(F.array(*rules), lambda x: x.isNotNull()).alias("_rules"),
-        )
-        flagged[name] = materialize(out, f"flagged-{name}")
-        tables[name].unpersist()
-    return flagged
+    for group in dependency_levels(set(tables), specs):
+        with ThreadPoolExecutor(max_workers=len(group)) as pool:
+            futures = {n: pool.submit(_flag_table, n, tables[n], specs[n], dict(flagged)) for n in group}
+            for n, f in futures.items():
+                flagged[n] = f.result()
+    return {n: flagged[n] for n in TABLE_NAMES if n in flagged}
 
 
 def split_quarantine(flagged: Mapping[str, DataFrame]) -> tuple[dict[str, DataFrame], DataFrame]:
@@ -197,7 +230,9 @@ def finished_tables(spark: SparkSession, target: Target, run_id: str) -> set[str
 
 
 def _mark_finished(spark: SparkSession, target: Target, run_id: str, table: str) -> None:
-    spark.createDataFrame([(table,)], "table_name string").write.mode("append").parquet(_progress_path(target, run_id))
+    """Record that ``table`` is written; each table's record has its own folder."""
+    record = spark.createDataFrame([(table,)], "table_name string")
+    record.write.mode("overwrite").parquet(f"{_progress_path(target, run_id)}/table={table}")
 
 
 def write_run_table(df: DataFrame, target: Target, table: str, run_id: str) -> None:
@@ -241,12 +276,15 @@ def load_with_quarantine(
     clean, bad = split_quarantine(flagged)
     report = spark.createDataFrame(quarantine_counts(flagged).collect(), "table_name string, n_loaded bigint, n_quarantined bigint")
     done = finished_tables(spark, target, run_id)
-    for name in list(TABLE_NAMES) + [QUARANTINE_TABLE]:
-        if name in done:
-            continue
-        rows = bad if name == QUARANTINE_TABLE else clean[name]
-        write_run_table(rows, target, name, run_id)
+
+    def write(name: str) -> None:
+        write_run_table(clean[name], target, name, run_id)
         _mark_finished(spark, target, run_id, name)
+
+    write_parents_first([n for n in TABLE_NAMES if n in clean and n not in done], write)
+    if QUARANTINE_TABLE not in done:
+        write_run_table(bad, target, QUARANTINE_TABLE, run_id)
+        _mark_finished(spark, target, run_id, QUARANTINE_TABLE)
     return report
 
 
