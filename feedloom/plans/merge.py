@@ -12,6 +12,7 @@ Two kinds of merge live here:
 from __future__ import annotations
 
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -97,10 +98,15 @@ def merge_survivors(stored: Mapping[str, DataFrame], batch: Mapping[str, DataFra
 
 
 def store_state(state: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
-    """Write the state tables under ``folder`` and return them read back."""
+    """Write the state tables under ``folder`` (concurrently) and return them read back."""
     spark = next(iter(state.values())).sparkSession
-    for name, df in state.items():
+
+    def write(item) -> None:
+        name, df = item
         df.write.mode("overwrite").parquet(f"{folder.rstrip('/')}/{name}")
+
+    with ThreadPoolExecutor(max_workers=len(state) or 1) as pool:
+        list(pool.map(write, state.items()))
     return load_state(spark, folder, list(state))
 
 
