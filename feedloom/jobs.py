@@ -441,3 +441,13 @@ def issue_fault_classifier_job(spark: SparkSession, data_dir: str, model_path: s
     train_rows, test_rows = CLF.split(rows)
     model = CLF.train(train_rows, model_path or scratch_path(spark, "fault-model"))
     return CLF.score(model, test_rows.drop("label"))
+
+
+def feed_quality_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per arrival day: deliveries, unusable ones and repeats."""
+    return R.feed_quality(feed_of(spark, data_dir))
+
+
+def issue_label_changes_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labels added and removed between consecutive snapshots of each issue."""
+    return R.issue_label_changes(feed_of(spark, data_dir))

@@ -374,3 +374,58 @@ def label_name_collisions(labels: DataFrame) -> DataFrame:
     f = labels.select("name", "label_id", folded_name("name").alias("folded"))
     n = F.count(F.lit(1)).over(Window.partitionBy("folded"))
     return f.withColumn("_n", n).where(F.col("_n") >= 2).select("folded", "name", "label_id")
+
+
+# --- feed health and label edits -----------------------------------------------------
+
+
+def feed_quality(feed: DataFrame) -> DataFrame:
+    """Per UTC arrival day: deliveries, and how many were unusable or repeated.
+
+    ``n_bad_id`` have no numeric event id, ``n_bad_time`` no readable event
+    time, ``n_no_actor`` / ``n_no_repo`` lack the actor or repository id, and
+    ``n_repeats`` are deliveries of an event id that had already arrived
+    (identical copies at the same instant count after the first).
+    """
+    f = E.keyed(feed)
+    keyed_rows = f.where(F.col(EVENT_ID).isNotNull())
+    order = Window.partitionBy(EVENT_ID).orderBy("received_at")
+    repeats = keyed_rows.withColumn("_repeat", F.row_number().over(order) > 1)
+    rows = repeats.unionByName(f.where(F.col(EVENT_ID).isNull()).withColumn("_repeat", F.lit(False)))
+    actor = optional_col(rows, "actor.id", "bigint")
+    repo = optional_col(rows, "repo.id", "bigint")
+    return rows.groupBy(utc_date("received_at").alias("arrival_date")).agg(
+        F.count(F.lit(1)).alias("n_deliveries"),
+        F.count(F.when(F.col(EVENT_ID).isNull(), 1)).alias("n_bad_id"),
+        F.count(F.when(F.col(EVENT_TIME).isNull(), 1)).alias("n_bad_time"),
+        F.count(F.when(actor.isNull(), 1)).alias("n_no_actor"),
+        F.count(F.when(repo.isNull(), 1)).alias("n_no_repo"),
+        F.count(F.when(F.col("_repeat"), 1)).alias("n_repeats"),
+    )
+
+
+def issue_label_changes(feed: DataFrame) -> DataFrame:
+    """Labels added to or removed from each issue between consecutive snapshots.
+
+    Snapshots are distinct (issue_id, event_id) with a readable
+    ``updated_at``, ordered by it and then by event id; the first snapshot
+    of an issue reports its labels as added. Names compare exactly.
+    """
+    snaps = E.issue_snapshots(feed, with_labels=True).where(
+        F.col(EVENT_ID).isNotNull() & F.col("updated_at").isNotNull()
+    )
+    names = F.array_sort(F.array_distinct(F.filter(F.col("labels.name"), lambda x: x.isNotNull())))
+    s = snaps.select(
+        "issue_id",
+        F.col(EVENT_ID).alias("event_id"),
+        F.col("updated_at").alias("changed_at"),
+        F.coalesce(names, F.array().cast("array<string>")).alias("names"),
+    )
+    one = keep_first(s, ["issue_id", "event_id"], latest_first("changed_at", "names"))
+    seq = with_previous(one, "issue_id", ["changed_at", "event_id"], ["names"])
+    prev = F.coalesce(F.col("prev_names"), F.array().cast("array<string>"))
+    added = seq.select("issue_id", "event_id", "changed_at", F.explode(F.array_except("names", prev)).alias("name"), F.lit("added").alias("change"))
+    removed = seq.select(
+        "issue_id", "event_id", "changed_at", F.explode(F.array_except(prev, "names")).alias("name"), F.lit("removed").alias("change")
+    )
+    return added.unionByName(removed)
