@@ -451,3 +451,8 @@ def feed_quality_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def issue_label_changes_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labels added and removed between consecutive snapshots of each issue."""
     return R.issue_label_changes(feed_of(spark, data_dir))
+
+
+def comment_edit_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct versions of each edited or deleted comment, in order."""
+    return R.comment_edit_history(feed_of(spark, data_dir))

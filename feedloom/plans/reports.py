@@ -429,3 +429,28 @@ def issue_label_changes(feed: DataFrame) -> DataFrame:
         "issue_id", "event_id", "changed_at", F.explode(F.array_except(prev, "names")).alias("name"), F.lit("removed").alias("change")
     )
     return added.unionByName(removed)
+
+
+def comment_edit_history(feed: DataFrame) -> DataFrame:
+    """The distinct versions of every comment that was edited or deleted.
+
+    A version is a distinct (updated_at, body) among the deliveries carrying
+    the comment. Output, for comments with two or more versions, one row per
+    version: ``version`` (1-based, by updated_at with unreadable times first,
+    then first sighting, then body), ``updated_at``, ``body``, ``first_seen``
+    (earliest event time showing it) and ``n_deliveries``.
+    """
+    rows = E.comment_versions(feed).select("comment_id", "updated_at", "body", F.col(EVENT_TIME).alias("t"))
+    versions = rows.groupBy("comment_id", "updated_at", "body").agg(
+        F.min("t").alias("first_seen"), F.count(F.lit(1)).alias("n_deliveries")
+    )
+    order = Window.partitionBy("comment_id").orderBy(
+        F.col("updated_at").asc_nulls_first(), F.col("first_seen").asc_nulls_last(), F.col("body").asc_nulls_first()
+    )
+    n = F.count(F.lit(1)).over(Window.partitionBy("comment_id"))
+    return (
+        versions.withColumn("version", F.row_number().over(order).cast("int"))
+        .withColumn("_n", n)
+        .where(F.col("_n") >= 2)
+        .select("comment_id", "version", "updated_at", "body", "first_seen", "n_deliveries")
+    )

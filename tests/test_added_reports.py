@@ -78,3 +78,31 @@ def test_label_changes_match_direct_diff(spark):
             prev = names
     got = {tuple(r) for r in jobs.issue_label_changes_job(spark, folder).collect()}
     assert got == want
+
+
+def test_comment_versions_match_direct_grouping(spark):
+    folder = data_dir("sf0.01")
+    df = _feed(folder)
+    groups = {}
+    for created, p in zip(df["created_at"], df["payload"]):
+        c = p["comment"] if p is not None else None
+        if c is None or c["id"] is None:
+            continue
+        key = (c["id"], _time(c["updated_at"]), c["body"])
+        t = _time(created)
+        first, n = groups.get(key, (None, 0))
+        if t is not None and (first is None or t < first):
+            first = t
+        groups[key] = (first, n + 1)
+    by_comment = {}
+    for (cid, upd, body), (first, n) in groups.items():
+        by_comment.setdefault(cid, []).append((upd, first, body, n))
+    want = set()
+    for cid, vs in by_comment.items():
+        if len(vs) < 2:
+            continue
+        vs.sort(key=lambda v: (v[0] is not None, v[0] or datetime.min, v[1] is None, v[1] or datetime.min, v[2] is not None, v[2] or ""))
+        for i, (upd, first, body, n) in enumerate(vs, start=1):
+            want.add((cid, i, upd, body, first, n))
+    got = {tuple(r) for r in jobs.comment_edit_history_job(spark, folder).collect()}
+    assert got == want
