@@ -105,3 +105,19 @@ def test_previous_row_follows_order_across_ranges_for_a_hot_key(spark):
     assert sorted(map(tuple, got.select("k", "t", "s", "prev_s", "is_first").collect()), key=key) == sorted(
         map(tuple, want.collect()), key=key
     )
+
+
+def test_dense_keys_agree_between_single_task_and_range_paths(spark):
+    from feedloom.operators.keys import assign_keys
+
+    names = spark.createDataFrame([(f"k{i % 997:04d}{'x' * (i % 3)}",) for i in range(5000)] + [(None,)], "name string")
+    small = {r["name"]: r["label_id"] for r in assign_keys(names, "name", "label_id").collect()}
+    ranged = {r["name"]: r["label_id"] for r in assign_keys(names, "name", "label_id", num_ranges=7).collect()}
+    assert small == ranged
+    assert sorted(small.values()) == list(range(1, len(small) + 1))
+    assert [k for k, _ in sorted(small.items(), key=lambda kv: kv[1])] == sorted(small)
+    existing = spark.createDataFrame([("k0001", 40), ("zzz", 41)], "name string, label_id bigint")
+    more = {r["name"]: (r["label_id"], r["is_new"]) for r in assign_keys(names, "name", "label_id", existing=existing).collect()}
+    assert more["k0001"] == (40, False) and more["zzz"] == (41, False)
+    new_ids = sorted(v for v, is_new in more.values() if is_new)
+    assert new_ids == list(range(42, 42 + len(new_ids)))
