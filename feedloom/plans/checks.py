@@ -185,15 +185,19 @@ def check_value_bounds(tables: Mapping[str, DataFrame], specs: Mapping[str, Tabl
 
 
 def check_all(tables: Mapping[str, DataFrame], specs: Mapping[str, TableSpec] = SPECS) -> DataFrame:
-    """Every violation of the four relational rules."""
-    return union_all(
-        [
-            check_not_null(tables, specs),
-            check_unique(tables, specs),
-            check_foreign_keys(tables, specs),
-            check_value_bounds(tables, specs),
-        ]
-    )
+    """Every violation of the four relational rules.
+
+    The row-level rules (required columns and value limits) of a table are
+    evaluated in one pass over it; keys and references need their own
+    aggregations and joins.
+    """
+    row_level = []
+    for name, df in tables.items():
+        spec = specs[name]
+        checks = [(F.col(c.name).isNull(), "not_null", c.name) for c in spec.columns if c.required]
+        checks += bound_checks(spec)
+        row_level.append(_violations(df, name, checks, row_key(spec.primary_key)))
+    return union_all(row_level + [check_unique(tables, specs), check_foreign_keys(tables, specs)])
 
 
 def conform(df: DataFrame, spec: TableSpec) -> DataFrame:
