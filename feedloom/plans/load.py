@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from feedloom.model import SPECS, TABLE_NAMES, TableSpec
 from feedloom.operators.relational import row_counts, union_all
 from feedloom.plans.checks import bound_checks, check_all, row_key, violation_counts
-from feedloom.session import materialize
+from feedloom.session import ScratchTables, materialize
 from feedloom.sources.targets import Target, read_table, write_table
 
 REPORT_SCHEMA = T.StructType(
@@ -44,7 +44,7 @@ RUN_COLUMN = "load_run"
 QUARANTINE_TABLE = "quarantine"
 
 
-def materialize_tables(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+def materialize_tables(tables: Mapping[str, DataFrame], scratch: ScratchTables | None = None) -> dict[str, DataFrame]:
     """Each table computed once and stored in the checkpoint folder.
 
     Checks and writes then read the stored tables, so the feed is scanned
@@ -52,8 +52,9 @@ def materialize_tables(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     load never sends Spark back to the feed. The eight writes are independent
     and are submitted together, so small tables share the cluster.
     """
+    store = scratch.materialize if scratch is not None else materialize
     with ThreadPoolExecutor(max_workers=len(tables) or 1) as pool:
-        futures = {n: pool.submit(materialize, t, f"table-{n}") for n, t in tables.items()}
+        futures = {n: pool.submit(store, t, f"table-{n}") for n, t in tables.items()}
         return {n: f.result() for n, f in futures.items()}
 
 
@@ -88,15 +89,16 @@ def load(tables: Mapping[str, DataFrame], target: Target) -> DataFrame:
     ``table_name``, ``n_rows``, ``n_violations``, ``written``.
     """
     spark = next(iter(tables.values())).sparkSession
-    kept = materialize_tables(tables)
-    counts = table_counts(kept)
-    bad = violation_counts(check_all(kept))
-    clean = sum(bad.values()) == 0
-    written = {}
-    if clean:
-        todo = [n for n in TABLE_NAMES if counts[n] > 0]
-        write_parents_first(todo, lambda n: write_table(kept[n], target, n, "append"))
-        written = {n: True for n in todo}
+    with ScratchTables(spark) as scratch:
+        kept = materialize_tables(tables, scratch)
+        counts = table_counts(kept)
+        bad = violation_counts(check_all(kept))
+        clean = sum(bad.values()) == 0
+        written = {}
+        if clean:
+            todo = [n for n in TABLE_NAMES if counts[n] > 0]
+            write_parents_first(todo, lambda n: write_table(kept[n], target, n, "append"))
+            written = {n: True for n in todo}
     return _report(spark, counts, bad, written)
 
 
@@ -111,23 +113,26 @@ def refresh(tables: Mapping[str, DataFrame], target: Target) -> DataFrame:
     foreign keys.
     """
     spark = next(iter(tables.values())).sparkSession
-    kept = materialize_tables(tables)
-    counts = table_counts(kept)
-    bad = violation_counts(check_all(kept))
-    clean = sum(bad.values()) == 0
-    written = {}
-    if clean:
-        for name in TABLE_NAMES:
-            t = target if target.is_files else Target(target.format, target.location, {**target.options, "truncate": "true"})
-            write_table(kept[name], t, name, "overwrite")
-            written[name] = True
+    with ScratchTables(spark) as scratch:
+        kept = materialize_tables(tables, scratch)
+        counts = table_counts(kept)
+        bad = violation_counts(check_all(kept))
+        clean = sum(bad.values()) == 0
+        written = {}
+        if clean:
+            for name in TABLE_NAMES:
+                t = target if target.is_files else Target(target.format, target.location, {**target.options, "truncate": "true"})
+                write_table(kept[name], t, name, "overwrite")
+                written[name] = True
     return _report(spark, counts, bad, written)
 
 
 # --- quarantine -----------------------------------------------------------------
 
 
-def _flag_table(name: str, table: DataFrame, spec: TableSpec, flagged: Mapping[str, DataFrame]) -> DataFrame:
+def _flag_table(
+    name: str, table: DataFrame, spec: TableSpec, flagged: Mapping[str, DataFrame], store=materialize
+) -> DataFrame:
     """One table with ``_row_key`` and ``_rules``, given its parents' flagged tables."""
     df = table.persist(StorageLevel.MEMORY_AND_DISK)
     rules = [F.when(F.col(c.name).isNull(), F.lit(f"not_null:{c.name}")) for c in spec.columns if c.required]
@@ -154,7 +159,7 @@ def _flag_table(name: str, table: DataFrame, spec: TableSpec, flagged: Mapping[s
         row_key(spec.primary_key).alias("_row_key"),
         F.filter(F.array(*rules), lambda x: x.isNotNull()).alias("_rules"),
     )
-    stored = materialize(out, f"flagged-{name}")
+    stored = store(out, f"flagged-{name}")
     table.unpersist()
     return stored
 
@@ -169,7 +174,9 @@ def dependency_levels(names, specs: Mapping[str, TableSpec] = SPECS) -> list[lis
     return [[n for n in TABLE_NAMES if level.get(n) == i] for i in range(max(level.values(), default=-1) + 1)]
 
 
-def flag_rows(tables: Mapping[str, DataFrame], specs: Mapping[str, TableSpec] = SPECS) -> dict[str, DataFrame]:
+def flag_rows(
+    tables: Mapping[str, DataFrame], specs: Mapping[str, TableSpec] = SPECS, scratch: ScratchTables | None = None
+) -> dict[str, DataFrame]:
     """Each table with ``_row_key`` and ``_rules``: every rule the row breaks.
 
     Rules are ``not_null:<col>``, ``unique:<cols>``, ``<limit>:<col>`` and
@@ -184,7 +191,8 @@ def flag_rows(tables: Mapping[str, DataFrame], specs: Mapping[str, TableSpec] =
     flagged: dict[str, DataFrame] = {}
     for group in dependency_levels(set(tables), specs):
         with ThreadPoolExecutor(max_workers=len(group)) as pool:
-            futures = {n: pool.submit(_flag_table, n, tables[n], specs[n], dict(flagged)) for n in group}
+            store = scratch.materialize if scratch is not None else materialize
+            futures = {n: pool.submit(_flag_table, n, tables[n], specs[n], dict(flagged), store) for n in group}
             for n, f in futures.items():
                 flagged[n] = f.result()
     return {n: flagged[n] for n in TABLE_NAMES if n in flagged}
@@ -272,20 +280,21 @@ def load_with_quarantine(
     Returns ``table_name``, ``n_loaded``, ``n_quarantined``.
     """
     spark = next(iter(tables.values())).sparkSession
-    flagged = flag_rows(tables, specs)
-    clean, bad = split_quarantine(flagged)
-    report = spark.createDataFrame(quarantine_counts(flagged).collect(), "table_name string, n_loaded bigint, n_quarantined bigint")
-    done = finished_tables(spark, target, run_id)
-
-    def write(name: str) -> None:
-        write_run_table(clean[name], target, name, run_id)
-        _mark_finished(spark, target, run_id, name)
-
-    write_parents_first([n for n in TABLE_NAMES if n in clean and n not in done], write)
-    if QUARANTINE_TABLE not in done:
-        write_run_table(bad, target, QUARANTINE_TABLE, run_id)
-        _mark_finished(spark, target, run_id, QUARANTINE_TABLE)
-    return report
+    with ScratchTables(spark) as scratch:
+        flagged = flag_rows(tables, specs, scratch)
+        clean, bad = split_quarantine(flagged)
+        counts = quarantine_counts(flagged).collect()
+        done = finished_tables(spark, target, run_id)
+
+        def write(name: str) -> None:
+            write_run_table(clean[name], target, name, run_id)
+            _mark_finished(spark, target, run_id, name)
+
+        write_parents_first([n for n in TABLE_NAMES if n in clean and n not in done], write)
+        if QUARANTINE_TABLE not in done:
+            write_run_table(bad, target, QUARANTINE_TABLE, run_id)
+            _mark_finished(spark, target, run_id, QUARANTINE_TABLE)
+    return spark.createDataFrame(counts, "table_name string, n_loaded bigint, n_quarantined bigint")
 
 
 def target_row_counts(spark: SparkSession, target: Target, run_id: str | None = None) -> DataFrame:

@@ -50,3 +50,33 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     path = scratch_path(df.sparkSession, name)
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+class ScratchTables:
+    """Intermediate tables written during one job, removed when it ends.
+
+    Use as a context manager; :meth:`materialize` writes a table under the
+    checkpoint folder and records its path, and leaving the block deletes
+    exactly the recorded folders (nothing that was not written here).
+    """
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self.paths: list[str] = []
+
+    def materialize(self, df: DataFrame, name: str) -> DataFrame:
+        path = scratch_path(self.spark, name)
+        self.paths.append(path)
+        df.write.mode("overwrite").parquet(path)
+        return self.spark.read.parquet(path)
+
+    def __enter__(self) -> "ScratchTables":
+        return self
+
+    def __exit__(self, *exc) -> None:
+        jvm = self.spark._jvm
+        conf = self.spark._jsc.hadoopConfiguration()
+        for path in self.paths:
+            p = jvm.org.apache.hadoop.fs.Path(path)
+            p.getFileSystem(conf).delete(p, True)
+        self.paths.clear()
