@@ -233,3 +233,26 @@ def test_inferred_batches_without_issue_paths_or_label_elements(spark, tmp_path)
     (empty / "e.json").write_text("\n".join(json.dumps(d) for d in docs))
     t2 = E.build_tables(read_events(spark, str(empty), schema=None))
     assert t2["labels"].count() == 0 and t2["issue_labels"].count() == 0 and t2["issues"].count() == 1
+
+
+def test_single_event_golden_case(spark):
+    # A made-up comment event: the same user acts, authored the issue and wrote the comment.
+    doc = _event(77, "2026-03-09T08:00:00Z", "2026-03-09T07:59:00Z", ["question", "Bug", "docs", "help wanted", "area/ui"], comment_id=501)
+    doc["actor"] = _user(8, "bo", full=False)
+    doc["payload"]["comment"]["user"] = _user(8, "bo")
+    t = E.build_tables(_feed(spark, [doc]))
+    counts = {n: t[n].count() for n in TABLE_NAMES}
+    assert counts == {
+        "users": 1, "repositories": 1, "labels": 5, "issues": 1, "issue_labels": 5,
+        "comments": 1, "events": 1, "payloads": 1,
+    }
+    assert sum(counts.values()) == 16
+    user = t["users"].first()
+    assert user["html_url"] == "https://example.test/bo" and user["type"] == "User"
+    assert [r["name"] for r in t["labels"].orderBy("label_id").collect()] == ["Bug", "area/ui", "docs", "help wanted", "question"]
+    assert t["issues"].first()["comments_count"] == 2
+    c = t["comments"].first()
+    assert c["url"] is None and c["html_url"] is None
+    assert t["events"].first()["event_id"] == 77
+    p = t["payloads"].first()
+    assert (p["issue_id"], p["comment_id"], p["action"]) == (900, 501, "created")
