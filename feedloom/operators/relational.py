@@ -18,15 +18,24 @@ def explode_children(df: DataFrame, parent_cols: Sequence[str], array_col: str,
     )
 
 
-def lookup_keys(df: DataFrame, dim: DataFrame, on: str, id_col: str) -> DataFrame:
+def lookup_keys(df: DataFrame, dim: DataFrame, on: str, id_col: str, salt: int = 1) -> DataFrame:
     """Swap a natural key for its generated id by an inner equi-join.
 
-    Rows whose key is null or unknown drop out. The join is left to adaptive
-    execution: it becomes a broadcast join when the dimension's measured size
-    is under the broadcast threshold, and a skew-split sort-merge join
-    otherwise, so a hot key is spread over several tasks.
+    Rows whose key is null or unknown drop out. By default the join is left
+    to adaptive execution: it becomes a broadcast join when the dimension's
+    measured size is under the broadcast threshold, and a skew-split
+    sort-merge join otherwise. With ``salt`` > 1 the dimension is repeated
+    ``salt`` times and each fact row joins one copy chosen by a hash of its
+    other columns, so one hot key is spread over ``salt`` tasks whatever the
+    session settings; the dimension grows ``salt``-fold, so keep it small.
     """
-    return df.join(dim.select(on, id_col), on, "inner")
+    keyed_dim = dim.select(on, id_col)
+    if salt <= 1:
+        return df.join(keyed_dim, on, "inner")
+    others = [F.col(c) for c in df.columns if c != on] or [F.col(on)]
+    salted = df.withColumn("_salt", F.pmod(F.xxhash64(*others), F.lit(salt)).cast("int"))
+    copies = keyed_dim.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salt - 1))))
+    return salted.join(copies, [on, "_salt"], "inner").drop("_salt")
 
 
 def union_all(frames: Sequence[DataFrame]) -> DataFrame:

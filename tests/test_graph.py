@@ -121,3 +121,14 @@ def test_dense_keys_agree_between_single_task_and_range_paths(spark):
     assert more["k0001"] == (40, False) and more["zzz"] == (41, False)
     new_ids = sorted(v for v, is_new in more.values() if is_new)
     assert new_ids == list(range(42, 42 + len(new_ids)))
+
+
+def test_salted_lookup_equals_plain_lookup_with_a_hot_key(spark):
+    from feedloom.operators.relational import lookup_keys
+
+    # One name carries most rows.
+    facts = spark.createDataFrame([(i, "bug" if i % 10 else f"n{i % 7}") for i in range(3000)] + [(5000, None), (5001, "unknown")], "issue_id bigint, name string")
+    dim = spark.createDataFrame([("bug", 1), ("n0", 2), ("n3", 3)], "name string, label_id bigint")
+    plain = sorted(map(tuple, lookup_keys(facts, dim, "name", "label_id").collect()))
+    salted = sorted(map(tuple, lookup_keys(facts, dim, "name", "label_id", salt=8).collect()))
+    assert plain == salted and len(plain) == 2700 + len([i for i in range(3000) if i % 10 == 0 and i % 7 in (0, 3)])
