@@ -288,10 +288,19 @@ def issue_label_names(feed: DataFrame) -> DataFrame:
     return label_elements(feed).where(F.col("name").isNotNull()).select("issue_id", "name").distinct()
 
 
+# Copies of the labels table in the bridge's name lookup: a name carried by a
+# large share of issues is joined in this many tasks.
+LABEL_LOOKUP_SALT = 16
+
+
 def issue_labels(feed: DataFrame, keyed_labels: DataFrame | None = None) -> DataFrame:
-    """Every label an issue carried in any snapshot, by label id."""
+    """Every label an issue carried in any snapshot, by label id.
+
+    The name lookup is salted, so a label on a large share of all issues is
+    spread over several tasks.
+    """
     lab = keyed_labels if keyed_labels is not None else labels(feed)
-    pairs = lookup_keys(issue_label_names(feed), lab, "name", "label_id")
+    pairs = lookup_keys(issue_label_names(feed), lab, "name", "label_id", salt=LABEL_LOOKUP_SALT)
     return _typed(pairs, "issue_labels")
 
 
