@@ -112,16 +112,20 @@ def redelivery_report(feed: DataFrame) -> DataFrame:
     """Event ids delivered more than once: deliveries, distinct versions, first and last arrival.
 
     Versions compare every column except ``received_at``; identical rows are
-    separate deliveries of one version.
+    separate deliveries of one version. Each delivery's content is reduced to
+    a SHA-256 digest of its JSON text before the shuffle, so a version costs
+    32 bytes there rather than the whole event.
     """
     f = E.keyed(feed)
     content = F.struct(*[F.col(c) for c in feed.columns if c not in ("received_at", EVENT_ID, EVENT_TIME)])
+    digest = F.sha2(F.to_json(content, {"ignoreNullFields": "false"}), 256)
     return (
         f.where(F.col(EVENT_ID).isNotNull())
-        .groupBy(F.col(EVENT_ID).alias("event_id"))
+        .select(F.col(EVENT_ID).alias("event_id"), digest.alias("_version"), "received_at")
+        .groupBy("event_id")
         .agg(
             F.count(F.lit(1)).alias("n_deliveries"),
-            F.countDistinct(content).alias("n_versions"),
+            F.countDistinct("_version").alias("n_versions"),
             F.min("received_at").alias("first_received"),
             F.max("received_at").alias("last_received"),
         )
