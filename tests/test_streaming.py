@@ -93,3 +93,14 @@ def test_file_stream_quarantine_matches_batch_and_skips_reprocessed_files(spark,
     ST.ingest_files(ST.read_lines_stream(spark, landing), f"{state}/state", str(tmp_path / "ck2"))
     again = ST.stored_table(spark, f"{state}/state", "quarantine", "file_name string, line_no bigint, line string")
     assert rows_of_spark(again) == got
+
+
+def test_range_buckets_give_the_same_table(spark, tmp_path):
+    feed = spark.read.parquet(os.path.join(data_dir("odd"), "activity_feed.parquet"))
+    rows = E.delivery_rows(feed)
+    half = rows.where(F.col("event_id") % 2 == 0)
+    table = str(tmp_path / "ranged")
+    ST.upsert_buckets(half, table, str(tmp_path / "r1"), ["event_id"], E.delivery_order, bucket_width=1000)
+    ST.upsert_buckets(rows, table, str(tmp_path / "r2"), ["event_id"], E.delivery_order, bucket_width=1000)
+    got = spark.read.parquet(table).drop(ST.BUCKET)
+    assert rows_of_spark(got.select(E.events(feed).columns)) == rows_of_spark(E.events(feed))
