@@ -561,3 +561,39 @@ s AS (
 )
 SELECT issue_id, event_id, changed_at, state FROM q WHERE pos = 1 OR prev IS DISTINCT FROM state
 """
+
+FEED_QUALITY_SUMMARY = f"""
+WITH f AS ({KEYED_FEED}),
+r AS (
+  SELECT *, CASE WHEN ev_id IS NOT NULL
+                 THEN row_number() OVER (PARTITION BY ev_id ORDER BY received_at) > 1 ELSE false END AS is_repeat
+  FROM f
+)
+SELECT CAST(timezone('UTC', received_at) AS DATE) AS arrival_date, COUNT(*) AS n_deliveries,
+       COUNT(*) FILTER (WHERE ev_id IS NULL) AS n_bad_id,
+       COUNT(*) FILTER (WHERE ev_time IS NULL) AS n_bad_time,
+       COUNT(*) FILTER (WHERE actor.id IS NULL) AS n_no_actor,
+       COUNT(*) FILTER (WHERE repo.id IS NULL) AS n_no_repo,
+       COUNT(*) FILTER (WHERE is_repeat) AS n_repeats
+FROM r GROUP BY 1
+"""
+
+COMMENT_EDIT_HISTORY = f"""
+WITH f AS ({KEYED_FEED}),
+c AS (
+  SELECT payload."comment".id AS comment_id,
+    CASE WHEN regexp_matches(payload."comment".updated_at, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}(\\.[0-9]{{1,6}})?(Z|[+-][0-9]{{2}}:[0-9]{{2}})$')
+         THEN timezone('UTC', TRY_CAST(payload."comment".updated_at AS TIMESTAMPTZ)) END AS updated_at,
+    payload."comment".body AS body, ev_time
+  FROM f
+), v AS (
+  SELECT comment_id, updated_at, body, MIN(ev_time) AS first_seen, COUNT(*) AS n_deliveries
+  FROM c WHERE comment_id IS NOT NULL GROUP BY ALL
+), n AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY comment_id ORDER BY updated_at ASC NULLS FIRST,
+                                    first_seen ASC NULLS LAST, body ASC NULLS FIRST) AS INTEGER) AS version,
+         COUNT(*) OVER (PARTITION BY comment_id) AS n_versions
+  FROM v
+)
+SELECT comment_id, version, updated_at, body, first_seen, n_deliveries FROM n WHERE n_versions >= 2
+"""

@@ -36,6 +36,8 @@ CASES = {
     "read_label_registry": (jobs.read_label_registry_job, R.READ_LABEL_REGISTRY),
     "conform_issues": (jobs.conform_issues_job, R.CONFORM_ISSUES),
     "issue_state_transitions": (jobs.issue_state_transitions_job, R.ISSUE_STATE_TRANSITIONS),
+    "feed_quality_summary": (jobs.feed_quality_job, R.FEED_QUALITY_SUMMARY),
+    "comment_edit_history": (jobs.comment_edit_history_job, R.COMMENT_EDIT_HISTORY),
 }
 
 
