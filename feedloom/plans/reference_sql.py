@@ -597,3 +597,26 @@ c AS (
 )
 SELECT comment_id, version, updated_at, body, first_seen, n_deliveries FROM n WHERE n_versions >= 2
 """
+
+ISSUE_LABEL_CHANGES = f"""
+WITH f AS ({KEYED_FEED}),
+s AS (
+  SELECT payload.issue.id AS issue_id, ev_id AS event_id,
+    CASE WHEN regexp_matches(payload.issue.updated_at, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}(\\.[0-9]{{1,6}})?(Z|[+-][0-9]{{2}}:[0-9]{{2}})$')
+         THEN timezone('UTC', TRY_CAST(payload.issue.updated_at AS TIMESTAMPTZ)) END AS changed_at,
+    COALESCE(list_sort(list_distinct(list_filter(list_transform(payload.issue.labels, lambda x: x.name), lambda y: y IS NOT NULL))),
+             CAST([] AS VARCHAR[])) AS names
+  FROM f
+), one AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY issue_id, event_id ORDER BY changed_at DESC NULLS LAST, names DESC NULLS LAST) AS rn
+    FROM s WHERE issue_id IS NOT NULL AND event_id IS NOT NULL AND changed_at IS NOT NULL
+  ) WHERE rn = 1
+), q AS (
+  SELECT *, COALESCE(lag(names) OVER (PARTITION BY issue_id ORDER BY changed_at, event_id), CAST([] AS VARCHAR[])) AS prev
+  FROM one
+)
+SELECT issue_id, event_id, changed_at, unnest(list_filter(names, lambda n: NOT list_contains(prev, n))) AS name, 'added' AS change FROM q
+UNION ALL
+SELECT issue_id, event_id, changed_at, unnest(list_filter(prev, lambda n: NOT list_contains(names, n))) AS name, 'removed' AS change FROM q
+"""

@@ -38,6 +38,7 @@ CASES = {
     "issue_state_transitions": (jobs.issue_state_transitions_job, R.ISSUE_STATE_TRANSITIONS),
     "feed_quality_summary": (jobs.feed_quality_job, R.FEED_QUALITY_SUMMARY),
     "comment_edit_history": (jobs.comment_edit_history_job, R.COMMENT_EDIT_HISTORY),
+    "issue_label_changes": (jobs.issue_label_changes_job, R.ISSUE_LABEL_CHANGES),
 }
 
 
