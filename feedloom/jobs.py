@@ -321,7 +321,7 @@ def incremental_merge_job(spark: SparkSession, data_dir: str, split_at: str = SP
     base = folder or scratch_path(spark, "incremental")
     stored = M.store_state(M.survivors(first), f"{base}/v1")
     merged = M.store_state(M.merge_survivors(stored, M.survivors(second)), f"{base}/v2")
-    return E._typed(merged["issues"], "issues")
+    return E.as_table(merged["issues"], "issues")
 
 
 def export_collections_job(spark: SparkSession, data_dir: str, target: Target | None = None) -> DataFrame:

@@ -35,7 +35,8 @@ def keyed(feed: DataFrame) -> DataFrame:
     return with_event_keys(feed)
 
 
-def _typed(df: DataFrame, table: str) -> DataFrame:
+def as_table(df: DataFrame, table: str) -> DataFrame:
+    """The columns of ``table`` from ``df``, in order and with the built types."""
     schema = built_schema(SPECS[table])
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
@@ -92,7 +93,7 @@ def user_order():
 
 def users(feed: DataFrame) -> DataFrame:
     """One row per user id, keeping the fullest, then latest, profile whole."""
-    return _typed(keep_first(user_candidates(feed), ["user_id"], user_order()), "users")
+    return as_table(keep_first(user_candidates(feed), ["user_id"], user_order()), "users")
 
 
 def repository_candidates(feed: DataFrame) -> DataFrame:
@@ -113,7 +114,7 @@ def repository_order():
 
 def repositories(feed: DataFrame) -> DataFrame:
     """One row per repository id with the name and URL of its latest event."""
-    return _typed(keep_first(repository_candidates(feed), ["repo_id"], repository_order()), "repositories")
+    return as_table(keep_first(repository_candidates(feed), ["repo_id"], repository_order()), "repositories")
 
 
 def issue_snapshots(feed: DataFrame, with_labels: bool = False) -> DataFrame:
@@ -155,7 +156,7 @@ def issue_order():
 
 def issues(feed: DataFrame) -> DataFrame:
     """One row per issue id: the most recently updated snapshot, kept whole."""
-    return _typed(keep_first(issue_snapshots(feed), ["issue_id"], issue_order()), "issues")
+    return as_table(keep_first(issue_snapshots(feed), ["issue_id"], issue_order()), "issues")
 
 
 def comment_versions(feed: DataFrame, include_urls: bool = False) -> DataFrame:
@@ -189,7 +190,7 @@ def comment_order():
 def comments(feed: DataFrame, include_urls: bool = False) -> DataFrame:
     """One row per comment id: the latest version, linked to its issue."""
     rows = comment_versions(feed, include_urls)
-    return _typed(keep_first(rows, ["comment_id"], comment_order()), "comments")
+    return as_table(keep_first(rows, ["comment_id"], comment_order()), "comments")
 
 
 DELIVERY_ORDER = ("event_type", "public", "actor_id", "repo_id", "action", "issue_id", "comment_id")
@@ -222,12 +223,12 @@ def deliveries(feed: DataFrame) -> DataFrame:
 
 def events(feed: DataFrame) -> DataFrame:
     """One envelope row per numeric event id; redeliveries add nothing."""
-    return _typed(deliveries(feed), "events")
+    return as_table(deliveries(feed), "events")
 
 
 def payloads(feed: DataFrame) -> DataFrame:
     """One row per numeric event id with its action, issue and comment ids."""
-    return _typed(deliveries(feed), "payloads")
+    return as_table(deliveries(feed), "payloads")
 
 
 def label_elements(feed: DataFrame) -> DataFrame:
@@ -280,7 +281,7 @@ def labels(feed: DataFrame, existing: DataFrame | None = None) -> DataFrame:
     """
     kept = label_rows(feed)
     ids = assign_keys(kept.select("name"), "name", "label_id", existing=existing)
-    return _typed(kept.join(ids.select("name", "label_id"), "name"), "labels")
+    return as_table(kept.join(ids.select("name", "label_id"), "name"), "labels")
 
 
 def issue_label_names(feed: DataFrame) -> DataFrame:
@@ -301,7 +302,7 @@ def issue_labels(feed: DataFrame, keyed_labels: DataFrame | None = None) -> Data
     """
     lab = keyed_labels if keyed_labels is not None else labels(feed)
     pairs = lookup_keys(issue_label_names(feed), lab, "name", "label_id", salt=LABEL_LOOKUP_SALT)
-    return _typed(pairs, "issue_labels")
+    return as_table(pairs, "issue_labels")
 
 
 def build_tables(feed: DataFrame, include_urls: bool = False) -> dict[str, DataFrame]:

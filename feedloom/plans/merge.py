@@ -120,10 +120,7 @@ def publish(state: Mapping[str, DataFrame], existing_labels: DataFrame | None =
     Label ids are assigned in name order for names without one; with
     ``existing_labels`` (label_id, name) stored ids are kept.
     """
-    def typed(df: DataFrame, table: str) -> DataFrame:
-        schema = built_schema(SPECS[table])
-        return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
-
+    typed = E.as_table
     ids = assign_keys(state["labels"].select("name"), "name", "label_id", existing=existing_labels)
     labels = state["labels"].join(ids.select("name", "label_id"), "name")
     pairs = state["issue_label_names"].join(ids.select("name", "label_id"), "name")
