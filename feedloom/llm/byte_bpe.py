@@ -15,9 +15,9 @@ ordinary text.
 from __future__ import annotations
 
 import base64
+import re
 from collections.abc import Iterable
 from dataclasses import dataclass
-from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -28,9 +28,12 @@ from pyspark.sql import functions as F
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 NONE = np.iinfo(np.int64).max
-# Positions held in one array of trees, and pieces that a task remembers.
-POSITIONS = 1 << 20
-REMEMBERED = 400_000
+# A space before visible text always starts a piece, so texts can be cut there first.
+CUT = r" (?=\S)"
+# Positions held in one array of trees, few enough for a processor's cache, and
+# stretches of text that a task remembers.
+POSITIONS = 1 << 15
+REMEMBERED = 500_000
 
 
 @dataclass
@@ -48,105 +51,121 @@ def read_vocabulary(path: str) -> Vocabulary:
     with open(path, "rb") as lines:
         ids = {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in lines if line.strip())}
     tokens = [b""] * (max(ids.values()) + 1)
-    merges = {}
+    merges, factor = {}, len(tokens)
     for token, rank in ids.items():
         tokens[rank] = token
         for cut in range(1, len(token)):
             left, right = ids.get(token[:cut]), ids.get(token[cut:])
             if left is not None and right is not None:
-                merges[left * len(ids) * 2 + right] = rank
-    pairs = np.array(sorted(merges), np.int64)
-    return Vocabulary(tokens, np.array([ids[bytes([b])] for b in range(256)]), pairs, np.array([merges[p] for p in pairs.tolist()], np.int64))
-
-
-def merge_pieces(pieces: list[bytes], vocabulary: Vocabulary) -> list[tuple[int, ...]]:
-    """Ids of each piece, found by merging its bytes."""
-    pairs, ranks, factor = vocabulary.pairs, vocabulary.ranks, 2 * sum(map(bool, vocabulary.tokens))
-
-    def merge(rows: list[bytes], width: int) -> list[tuple[int, ...]]:
-        n = len(rows)
-        lengths = np.fromiter(map(len, rows), np.int64, n)
-        # Columns are byte positions; the last two stand for what lies after the end and before the start.
-        ids = np.full((n, width + 2), -1, np.int64)
+                merges[left * factor + right] = rank
+    pairs = np.array(sorted(merges), np.uint32 if factor < 1 << 16 else np.int64)
+    byte_ids = np.array([ids[bytes([b])] for b in range(256)], np.int64)
+    return Vocabulary(tokens, byte_ids, pairs, np.array([merges[p] for p in pairs.tolist()], np.int64))
+
+
+def merge_pieces(pieces: list[bytes], vocabulary: Vocabulary) -> list[bytes]:
+    """Ids of each piece, found by merging its bytes, as the bytes of 32-bit numbers."""
+    pairs, ranks, factor = vocabulary.pairs, vocabulary.ranks, len(vocabulary.tokens)
+
+    def merge(rows: list[bytes], levels: int) -> list[bytes]:
+        n, width = len(rows), 1 << levels
+        # Each row has a column per byte position, then one for what lies after the end and one for what
+        # lies before the start. A live column holds a token's id, all others -1.
+        columns = width + 2
+        live = np.arange(width) < np.fromiter(map(len, rows), np.int64, n)[:, None]
         raw = np.frombuffer(b"".join(r.ljust(width, b"\0") for r in rows), np.uint8).reshape(n, width)
-        ids[:, :width] = np.where(np.arange(width) < lengths[:, None], vocabulary.byte_ids[raw], -1)
-        after = np.tile(np.append(np.arange(1, width + 1), [width, 0]), (n, 1))
-        before = np.tile(np.append(np.arange(-1, width - 1), [width - 1, width + 1]), (n, 1))
-        before[:, 0] = width + 1
+        table = np.full((n, columns), -1, np.int64)
+        table[:, :width] = np.where(live, vocabulary.byte_ids[raw], -1)
+        ids = table.ravel()
+        after = np.tile(np.append(np.arange(1, width + 1), (width, 0)), n)
+        before = np.tile(np.append(width + 1, np.append(np.arange(width), width + 1)), n)
 
         def keys(left: np.ndarray, right: np.ndarray, at: np.ndarray) -> np.ndarray:
             """Rank of the merged pair and its position in one number, or NONE."""
-            pair = left * factor + right
-            i = np.minimum(np.searchsorted(pairs, pair), len(pairs) - 1)
-            return np.where((pairs[i] == pair) & (left >= 0) & (right >= 0), ranks[i] * width + at, NONE)
+            pair = np.where((left < 0) | (right < 0), 0, left * factor + right)
+            i = pairs.searchsorted(pair.astype(pairs.dtype))
+            i[i == len(pairs)] = 0
+            found = (pairs.take(i) == pair) & (left >= 0) & (right >= 0)
+            return np.where(found, (ranks.take(i) << levels) + at, NONE)
 
         tree = np.full((n, 2 * width), NONE, np.int64)
-        tree[:, width:-1] = keys(ids[:, : width - 1], ids[:, 1:width], np.arange(width - 1))
+        tree[:, width:-1] = keys(table[:, : width - 1], table[:, 1:width], np.arange(width - 1))
         size = width
         while size > 1:
             tree[:, size // 2 : size] = np.minimum(tree[:, size : 2 * size : 2], tree[:, size + 1 : 2 * size : 2])
             size //= 2
         nodes, active = tree.ravel(), np.arange(n)
         while True:
-            lowest = tree[active, 1]
-            active, lowest = active[lowest < NONE], lowest[lowest < NONE]
+            lowest = nodes.take(active * (2 * width) + 1)
+            going = lowest < NONE
+            active, lowest = active[going], lowest[going]
             if not len(active):
                 break
-            at, merged = lowest % width, lowest // width
-            gone = after[active, at]
-            following, previous = after[active, gone], before[active, at]
-            ids[active, at], ids[active, gone] = merged, -1
-            after[active, at], before[active, following] = following, at
-            leaf = np.concatenate((gone, at, previous))
-            key = np.concatenate((
-                np.full(len(active), NONE),
-                keys(merged, ids[active, following], at),
-                keys(ids[active, previous], merged, previous),
-            ))
-            real = leaf < width
-            start, node = np.tile(active, 3)[real] * 2 * width, leaf[real] + width
-            nodes[start + node] = key[real]
-            for _ in range(width.bit_length() - 1):
-                node = node >> 1
-                nodes[start + node] = np.minimum(nodes[start + 2 * node], nodes[start + 2 * node + 1])
-        live = ids[:, :width] >= 0
-        flat = ids[:, :width][live].tolist()
-        ends = np.cumsum(live.sum(axis=1)).tolist()
-        return [tuple(flat[a:b]) for a, b in zip([0, *ends], ends)]
+            row, at, merged = active * columns, lowest & (width - 1), lowest >> levels
+            gone, previous = after.take(row + at), before.take(row + at)
+            following = after.take(row + gone)
+            ids[row + at], ids[row + gone] = merged, -1
+            after[row + at], before[row + following] = following, at
+            left, right = ids.take(row + previous), ids.take(row + following)
+            key = keys(np.concatenate((merged, left)), np.concatenate((right, merged)), np.concatenate((at, previous)))
+            root = active * (2 * width)
+            # The place before the start has no leaf; what would go there is written to the unused node 0.
+            leaves = (gone + width, at + width, np.where(previous < width, previous + width, 0))
+            nodes[root + leaves[0]] = NONE
+            nodes[root + leaves[1]] = key[: len(active)]
+            nodes[root + leaves[2]] = key[len(active) :]
+            start, node = np.concatenate((root, root, root)), np.concatenate(leaves)
+            for _ in range(levels):
+                node >>= 1
+                child = start + 2 * node
+                nodes[start + node] = np.minimum(nodes.take(child), nodes.take(child + 1))
+        kept = table[:, :width] >= 0
+        flat = table[:, :width][kept].astype(np.int32).tobytes()
+        ends = (4 * np.cumsum(kept.sum(axis=1))).tolist()
+        return [flat[a:b] for a, b in zip([0, *ends], ends)]
 
     by_width: dict[int, list[int]] = {}
     for i, piece in enumerate(pieces):
-        by_width.setdefault(1 << max(1, (len(piece) - 1).bit_length()), []).append(i)
-    found: list[tuple[int, ...]] = [()] * len(pieces)
-    for width, members in by_width.items():
-        step = max(1, POSITIONS // width)
+        by_width.setdefault(max(1, (len(piece) - 1).bit_length()), []).append(i)
+    found = [b""] * len(pieces)
+    for levels, members in by_width.items():
+        step = max(1, POSITIONS >> levels)
         for first in range(0, len(members), step):
             part = members[first : first + step]
-            for i, ids in zip(part, merge([pieces[i] for i in part], width)):
+            for i, ids in zip(part, merge([pieces[i] for i in part], levels)):
                 found[i] = ids
     return found
 
 
 class Encoder:
-    """Encodes texts, remembering the pieces met so far."""
+    """Encodes texts, remembering the ids of the stretches between spaces met so far."""
 
     def __init__(self, vocabulary: Vocabulary, pattern: str = PATTERN):
         import regex
 
         self.vocabulary = vocabulary
-        self.split = regex.compile(pattern).findall
-        self.whole = {t: (i,) for i, token in enumerate(vocabulary.tokens) if token and (t := token.decode("utf-8", "ignore")).encode() == token}
-        self.known = dict(self.whole)
-
-    def encode(self, texts: Iterable[str]) -> list[list[int]]:
+        self.pieces = regex.compile(pattern).findall
+        self.cut = re.compile(CUT).split
+        self.whole = {token: np.int32(i).tobytes() for i, token in enumerate(vocabulary.tokens) if token}
+        self.merged = dict(self.whole)
+        self.known: dict[str, bytes] = {}
+
+    def learn(self, stretches: list[str]) -> list[bytes]:
+        """Ids of each stretch, as the bytes of 32-bit numbers."""
+        pieces = [[p.encode() for p in self.pieces(s)] for s in stretches]
+        new = list({p for row in pieces for p in row if p not in self.merged})
+        self.merged.update(zip(new, merge_pieces(new, self.vocabulary)))
+        return [b"".join([self.merged[p] for p in row]) for row in pieces]
+
+    def encode(self, texts: Iterable[str]) -> list[np.ndarray]:
         """Ids of each text."""
-        pieces = [self.split(t) for t in texts]
-        new = list(set(chain.from_iterable(pieces)).difference(self.known))
-        if len(self.known) + len(new) > REMEMBERED:
-            self.known = dict(self.whole)
-            new = list(set(chain.from_iterable(pieces)).difference(self.known))
-        self.known.update(zip(new, merge_pieces([p.encode() for p in new], self.vocabulary)))
-        return [list(chain.from_iterable(map(self.known.__getitem__, p))) for p in pieces]
+        if len(self.known) > REMEMBERED:
+            self.known, self.merged = {}, dict(self.whole)
+        cut = [self.cut(t) for t in texts]
+        first = self.learn([c.pop(0) for c in cut])
+        new = list({s for c in cut for s in c if s not in self.known})
+        self.known.update(zip(new, self.learn([" " + s for s in new])))
+        return [np.frombuffer(f + b"".join([self.known[s] for s in c]), np.int32) for f, c in zip(first, cut)]
 
 
 def encoded(vocabulary: Vocabulary, text: str = "text", pattern: str = PATTERN) -> Column:
@@ -156,20 +175,21 @@ def encoded(vocabulary: Vocabulary, text: str = "text", pattern: str = PATTERN)
     def encode(texts: pd.Series) -> pd.Series:
         if not encoders:
             encoders.append(Encoder(vocabulary, pattern))
-        ids: list[list[int]] = []
+        ids: list[np.ndarray] = []
         held: list[str] = []
         size = 0
         for t in texts:
             held.append(t)
             size += len(t)
             if size > 1_000_000:
-                ids += map(np.array, encoders[0].encode(held))
+                ids += encoders[0].encode(held)
                 held, size = [], 0
-        ids += map(np.array, encoders[0].encode(held))
+        ids += encoders[0].encode(held)
         return pd.Series(ids, dtype=object)
 
     encode.__annotations__ = {"texts": pd.Series, "return": pd.Series}
-    return F.pandas_udf(encode, "array<int>")(F.coalesce(F.col(text), F.lit("")))
+    # Spark would encode anew for each use of a deterministic column.
+    return F.pandas_udf(encode, "array<int>").asNondeterministic()(F.coalesce(F.col(text), F.lit("")))
 
 
 def decoded(vocabulary: Vocabulary, ids: str) -> Column:
