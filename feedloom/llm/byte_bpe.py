@@ -20,7 +20,8 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -172,32 +173,38 @@ def encoded(vocabulary: Vocabulary, text: str = "text", pattern: str = PATTERN)
     """The text's token ids."""
     encoders: list[Encoder] = []
 
-    def encode(texts: pd.Series) -> pd.Series:
+    def encode(texts: pa.Array) -> pa.Array:
         if not encoders:
             encoders.append(Encoder(vocabulary, pattern))
         ids: list[np.ndarray] = []
         held: list[str] = []
         size = 0
         for t in texts:
-            held.append(t)
-            size += len(t)
+            held.append(t.as_py())
+            size += len(held[-1])
             if size > 1_000_000:
                 ids += encoders[0].encode(held)
                 held, size = [], 0
         ids += encoders[0].encode(held)
-        return pd.Series(ids, dtype=object)
+        ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
+        return pa.ListArray.from_arrays(ends, np.concatenate([np.zeros(0, np.int32), *ids]))
 
-    encode.__annotations__ = {"texts": pd.Series, "return": pd.Series}
+    encode.__annotations__ = {"texts": pa.Array, "return": pa.Array}
     # Spark would encode anew for each use of a deterministic column.
-    return F.pandas_udf(encode, "array<int>").asNondeterministic()(F.coalesce(F.col(text), F.lit("")))
+    return F.arrow_udf(encode, "array<int>").asNondeterministic()(F.coalesce(F.col(text), F.lit("")))
 
 
 def decoded(vocabulary: Vocabulary, ids: str) -> Column:
     """The bytes that the ids stand for."""
     tokens = vocabulary.tokens
 
-    def decode(rows: pd.Series) -> pd.Series:
-        return pd.Series([b"".join(map(tokens.__getitem__, row.tolist())) for row in rows], dtype=object)
+    def decode(rows: pa.Array) -> pa.Array:
+        found = pa.array(tokens, pa.binary()).take(rows.flatten())
+        # The tokens' bytes already lie one after another; only the ends of the rows are needed.
+        ends = np.frombuffer(found.buffers()[1], np.int32)[: len(found) + 1]
+        lengths = np.asarray(pc.fill_null(pc.list_value_length(rows), 0))
+        row_ends = ends[np.cumsum(np.append(0, lengths))]
+        return pa.Array.from_buffers(pa.binary(), len(rows), [None, pa.py_buffer(row_ends), found.buffers()[2]])
 
-    decode.__annotations__ = {"rows": pd.Series, "return": pd.Series}
-    return F.pandas_udf(decode, "binary")(F.col(ids))
+    decode.__annotations__ = {"rows": pa.Array, "return": pa.Array}
+    return F.arrow_udf(decode, "binary")(F.col(ids))

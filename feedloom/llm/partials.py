@@ -31,3 +31,18 @@ def sum_tables(df: DataFrame, build: Callable[[Iterator[pd.DataFrame]], np.ndarr
     for row in sums.collect():
         total[row[0]] = row[1:]
     return total
+
+
+def whole_groups(frames: Iterator[pd.DataFrame], key: str, rows: int = 20_000) -> Iterator[pd.DataFrame]:
+    """Frames sorted by ``key`` put together so that no group is divided, of about ``rows`` rows each."""
+    held: list[pd.DataFrame] = []
+    for frame in frames:
+        held.append(frame)
+        if sum(map(len, held)) >= rows:
+            joined = pd.concat(held, ignore_index=True)
+            last = int((joined[key] == joined[key].iloc[-1]).argmax())
+            if last:
+                yield joined.iloc[:last]
+            held = [joined.iloc[last:]]
+    if held and sum(map(len, held)):
+        yield pd.concat(held, ignore_index=True)

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedloom.llm import byte_bpe, license_scan, line_dedup, quality_classifier, quality_rules, source_mixing, url_filter, warc_archive
+from feedloom.llm import byte_bpe, license_scan, line_dedup, neighbour_graph, ngram_join, quality_classifier, quality_rules, source_mixing, url_filter, warc_archive
 from feedloom.session import scratch_path
 
 
@@ -96,3 +96,13 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     captures = warc_archive.capture_index(spark, path)
     first = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
     return captures.select(*first, "url_key", "captured", "position")
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of near duplicates, by three-word n-grams at 90 % similarity."""
+    return ngram_join.near_duplicates(_table(spark, data_dir, "documents"), words=3, percent=90)
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest vectors found for every hundredth id."""
+    return neighbour_graph.nearest(_table(spark, data_dir, "embeddings"), F.col("vec_id") % 100 == 0)
