@@ -27,13 +27,13 @@ from pyspark.sql import functions as F
 from feedloom.llm.partials import whole_groups
 from feedloom.session import materialize
 
-DEGREE = 10
+DEGREE = 20
 # The graph is done when a round shortens its links by less than this share.
-LEAST_GAIN = 0.002
+LEAST_GAIN = 0.005
 # Sorted orders that the first graph is made from, planes for each, and nodes compared with each other.
 ORDERS, PLANES, BLOCK = 4, 10, 100
 # Fixed nodes at which queries may start, and best nodes that a query keeps.
-STARTS, BEAM = 1000, 60
+STARTS, BEAM = 1000, 100
 
 LINKS = "node bigint, near array<bigint>, far array<double>"
 
@@ -60,7 +60,7 @@ def closest(ids: np.ndarray, vectors: np.ndarray, degree: int) -> pd.DataFrame:
     d = distances(vectors, vectors)
     np.fill_diagonal(d, np.inf)
     best = np.argsort(d, axis=1)[:, : min(degree, len(ids) - 1)]
-    return pd.DataFrame({"node": ids, "near": list(ids[best]), "far": list(np.take_along_axis(d, best, 1))})
+    return pd.DataFrame({"node": ids, "near": list(ids[best]), "far": list(np.take_along_axis(d, best, 1).astype(float))})
 
 
 def merged(links: DataFrame, degree: int) -> DataFrame:
@@ -135,6 +135,8 @@ def build_graph(vectors: DataFrame, degree: int = DEGREE, least_gain: float = LE
     def length(graph: DataFrame) -> float:
         return graph.select(F.explode("far").alias("far")).agg(F.sum("far")).first()[0] or 0.0
 
+    # Links are chosen in single precision, which halves what the rounds move.
+    vectors = materialize(vectors.select("node", F.col("vector").cast("array<float>").alias("vector")), "graph-vectors")
     graph = first_graph(vectors, degree)
     before, now = float("inf"), length(graph)
     while before - now > least_gain * now:
