@@ -53,7 +53,8 @@ def without_lines(docs: DataFrame, drops: DataFrame, min_chars: int = 40) -> Dat
     """(doc, n_lines, n_dropped): ``docs``' columns as a struct, its text without the
     lines in ``drops``, and how many lines it had and lost. The others keep their order."""
     held = docs.select(F.struct(*docs.columns).alias("doc"))
-    joined = held.join(drops, F.col("doc.doc_id").eqNullSafe(F.col("id")), "left")
+    # A merge join moves each text once, however many documents lose lines.
+    joined = held.join(drops.hint("merge"), F.col("doc.doc_id").eqNullSafe(F.col("id")), "left")
 
     def stays(line: Column) -> Column:
         return (F.length(_key(line)) < min_chars) | ~F.array_contains("drop", F.xxhash64(_key(line)))
