@@ -231,7 +231,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
             same = [bool(len(g)) and set_id(g) == s for g, s in zip(grams, frame["set_id"])]
             yield pd.DataFrame({"set_id": frame["set_id"], "grams": [g.tobytes() for g in grams]})[same]
 
-    texts = docs.join(needed, docs["doc_id"].eqNullSafe(needed["id"])).select("text", "set_id")
+    texts = docs.join(needed.hint("merge"), docs["doc_id"].eqNullSafe(needed["id"])).select("text", "set_id")
     grams = texts.mapInPandas(sets, "set_id bigint, grams binary")
     everywhere = F.sequence(F.lit(0), F.col("parts") - 1)
     own_part = F.array(F.pmod(F.xxhash64("set_id"), F.col("parts")).cast("int"))
