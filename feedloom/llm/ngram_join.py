@@ -213,12 +213,19 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     seen = distinct.select("set_id", "size", F.posexplode("rarest").alias("place", "gram"))
     ranked = F.shiftleft(F.least("place", F.lit(65535)).cast("bigint"), 47).bitwiseOR(F.col("set_id").bitwiseAND(F.lit(LABEL)))
     lists = seen.groupBy("gram").agg(F.min(ranked).alias("hub"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    # Sets that can link lie in one band of sizes or in neighbouring ones.
-    band = F.floor(F.log(F.col("size") + 0.0) / float(np.log(100 / percent)) + 1e-9)
-    met = seen.join(lists.select("gram", "hub"), "gram").select("set_id", "place", F.col("hub").bitwiseAND(F.lit(LABEL)).alias("block"), F.explode(F.array(band, band + 1)).alias("band"))
-    members = materialize(met.groupBy("block", "band", "set_id").agg(F.min("place").alias("place")), "ngram-blocks")
-    blocks = members.groupBy("block", "band").agg(F.count(F.lit(1)).alias("n"), F.min(ranked).bitwiseAND(F.lit(LABEL)).alias("hub")).where("n > 1")
-    parts = F.ceil(F.col("n") / PART).cast("int")
+    # Sets that can link lie in one band of sizes or in neighbouring ones: each looks for partners
+    # from its own band down in one block, and for those of the band above in another.
+    step = 100 / percent
+    band = F.floor(F.log(F.col("size") + 0.0) / float(np.log(step)) + 1e-9)
+    above = F.greatest(F.col("size"), F.floor(F.pow(F.lit(step), band + 1) - 1e-6))
+    own = F.struct(band.alias("band"), F.lit(True).alias("own"), F.ceil(F.col("size") * percent / 100 - 1e-9).alias("least"))
+    higher = F.struct((band + 1).alias("band"), F.lit(False).alias("own"), above.alias("least"))
+    met = seen.join(lists.select("gram", "hub"), "gram").select("set_id", "size", "place", "hub", F.explode(F.array(own, higher)).alias("to"))
+    # At the first n-gram that two sets share, enough must be left of each to reach the overlap.
+    met = met.where((F.col("size") - F.col("place")) * (100 + percent) >= percent * (F.col("size") + F.col("to.least")))
+    met = met.select("set_id", "place", F.col("hub").bitwiseAND(F.lit(LABEL)).alias("block"), F.col("to.band").alias("band"), F.col("to.own").alias("own"))
+    members = materialize(met.groupBy("block", "band", "set_id", "own").agg(F.min("place").alias("place")), "ngram-blocks")
+    blocks = members.groupBy("block", "band").agg(F.count(F.lit(1)).alias("n"), F.min(ranked).bitwiseAND(F.lit(LABEL)).alias("hub"), F.max("own").alias("any_own")).where("n > 1 AND any_own")
     rows = members.join(blocks, ["block", "band"]).select("block", "band", "set_id", parts.alias("parts"), (F.col("set_id").bitwiseAND(F.lit(LABEL)) == F.col("hub")).alias("is_hub"))
     rows = materialize(rows, "ngram-members")
 
