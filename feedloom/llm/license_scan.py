@@ -25,8 +25,8 @@ PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserv
 
 # Label, keyword that any statement of the license holds, and its names as patterns over words.
 LICENSES = [
-    ("apache-1.1", "apache", r"apache (?:software )?license (?:version |v )?1 1|apache 1 1"),
-    ("apache-2.0", "apache", r"apache (?:software )?license (?:version |v )?2(?: 0)?|apache 2(?: 0)?|asl 2 0"),
+    ("apache-1.1", "apache", r"apache (?:software )?license (?:version |v ?)?1 1|apache 1 1"),
+    ("apache-2.0", "apache", r"apache (?:software )?license (?:version |v ?)?2(?: 0)?|apache 2(?: 0)?|asl 2 0"),
     ("apache", "apache", r"apache (?:software |public )?license"),
     ("mit", "mit", r"mit(?: x11)? licen[sc]e|mit expat"),
     ("x11", "x11", r"x11 licen[sc]e|x consortium licen[sc]e"),
@@ -35,38 +35,38 @@ LICENSES = [
     ("bsd-3-clause", "bsd", r"(?:3 clause|three clause|new|modified|revised) bsd licen[sc]e|bsd 3 clause(?: licen[sc]e)?"),
     ("bsd-4-clause", "bsd", r"(?:4 clause|four clause|original) bsd licen[sc]e|bsd 4 clause(?: licen[sc]e)?"),
     ("bsd", "bsd", r"bsd(?: style)? licen[sc]e"),
-    ("gpl-1.0", "general public", r"(?:gnu )?general public license (?:version |v )1"),
-    ("gpl-2.0", "general public", r"(?:gnu )?general public license (?:version |v )2(?: 0)?"),
-    ("gpl-3.0", "general public", r"(?:gnu )?general public license (?:version |v )3(?: 0)?"),
+    ("gpl-1.0", "general public", r"(?:gnu )?general public license (?:version |v ?)1"),
+    ("gpl-2.0", "general public", r"(?:gnu )?general public license (?:version |v ?)2(?: 0)?"),
+    ("gpl-3.0", "general public", r"(?:gnu )?general public license (?:version |v ?)3(?: 0)?"),
     ("gpl-2.0", "gpl", r"(?:gnu )?gpl ?v?2(?: 0)?(?: only| or later)?"),
     ("gpl-3.0", "gpl", r"(?:gnu )?gpl ?v?3(?: 0)?(?: only| or later)?"),
     ("gpl", "gpl", r"gnu gpl|gpl licen[sc]e"),
-    ("lgpl-2.1", "lesser general", r"(?:gnu )?lesser general public license (?:version |v )2(?: 1)?"),
-    ("lgpl-3.0", "lesser general", r"(?:gnu )?lesser general public license (?:version |v )3(?: 0)?"),
+    ("lgpl-2.1", "lesser general", r"(?:gnu )?lesser general public license (?:version |v ?)2(?: 1)?"),
+    ("lgpl-3.0", "lesser general", r"(?:gnu )?lesser general public license (?:version |v ?)3(?: 0)?"),
     ("lgpl", "lesser general", r"(?:gnu )?lesser general public license"),
     ("lgpl-2.0", "library general", r"(?:gnu )?library general public license"),
     ("lgpl", "lgpl", r"(?:gnu )?lgpl(?: ?v?[23](?: [01])?)?"),
-    ("agpl-3.0", "affero", r"(?:gnu )?affero general public license(?: (?:version |v )?3(?: 0)?)?"),
+    ("agpl-3.0", "affero", r"(?:gnu )?affero general public license(?: (?:version |v ?)?3(?: 0)?)?"),
     ("agpl-3.0", "agpl", r"(?:gnu )?agpl(?: ?v?3(?: 0)?)?"),
     ("gfdl", "documentation license", r"(?:gnu )?free documentation license(?: version 1 [123])?"),
-    ("mpl-1.1", "mozilla", r"mozilla public license (?:version |v )?1 [01]"),
-    ("mpl-2.0", "mozilla", r"mozilla public license (?:version |v )?2(?: 0)?"),
+    ("mpl-1.1", "mozilla", r"mozilla public license (?:version |v ?)?1 [01]"),
+    ("mpl-2.0", "mozilla", r"mozilla public license (?:version |v ?)?2(?: 0)?"),
     ("mpl", "mozilla", r"mozilla public license"),
-    ("epl-1.0", "eclipse", r"eclipse public license (?:version |v )?1(?: 0)?"),
-    ("epl-2.0", "eclipse", r"eclipse public license (?:version |v )?2(?: 0)?"),
+    ("epl-1.0", "eclipse", r"eclipse public license (?:version |v ?)?1(?: 0)?"),
+    ("epl-2.0", "eclipse", r"eclipse public license (?:version |v ?)?2(?: 0)?"),
     ("epl", "eclipse", r"eclipse public license"),
     ("cddl", "common development", r"common development and distribution license"),
-    ("cpl-1.0", "common public", r"common public license(?: (?:version |v )?1(?: 0)?)?"),
+    ("cpl-1.0", "common public", r"common public license(?: (?:version |v ?)?1(?: 0)?)?"),
     ("eupl", "european union", r"european union public licen[sc]e(?: v? ?1 [012])?"),
-    ("artistic-1.0", "artistic", r"artistic license (?:version |v )?1(?: 0)?"),
-    ("artistic-2.0", "artistic", r"artistic license(?: (?:version |v )?2(?: 0)?)?"),
-    ("bsl-1.0", "boost", r"boost software license(?: (?:version |v )?1(?: 0)?)?"),
+    ("artistic-1.0", "artistic", r"artistic license (?:version |v ?)?1(?: 0)?"),
+    ("artistic-2.0", "artistic", r"artistic license(?: (?:version |v ?)?2(?: 0)?)?"),
+    ("bsl-1.0", "boost", r"boost software license(?: (?:version |v ?)?1(?: 0)?)?"),
     ("zlib", "zlib", r"zlib(?: libpng)? licen[sc]e"),
     ("unlicense", "unlicense", r"(?:the )?unlicense"),
     ("wtfpl", "wtfpl", r"wtfpl"),
     ("python-2.0", "python", r"python software foundation license|psf license"),
     ("openssl", "openssl", r"openssl licen[sc]e"),
-    ("ofl-1.1", "open font", r"(?:sil )?open font licen[sc]e(?: (?:version |v )?1 1)?"),
+    ("ofl-1.1", "open font", r"(?:sil )?open font licen[sc]e(?: (?:version |v ?)?1 1)?"),
     ("ms-pl", "microsoft", r"microsoft public license"),
     ("odbl-1.0", "open database", r"open database licen[sc]e"),
     ("cc0-1.0", "cc0", r"cc0(?: 1 0)?(?: universal)?"),
