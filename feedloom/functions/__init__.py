@@ -1,4 +1,4 @@
-"""Column-level helpers: parsing feed text and reading optional nested paths."""
+"""Column-level helpers: parsing feed text and conforming nested values."""
 
 from feedloom.functions.parse import (
     clean_state,
@@ -11,27 +11,16 @@ from feedloom.functions.parse import (
     utc_hour_start,
     utf8_bytes,
 )
-from feedloom.functions.paths import (
-    cast_columns,
-    field_type,
-    has_path,
-    optional_col,
-    project,
-    require_keys,
-)
+from feedloom.functions.paths import conform_value, require_keys
 
 __all__ = [
-    "cast_columns",
     "clean_state",
     "code_points",
-    "field_type",
-    "has_path",
+    "conform_value",
     "hours_between",
     "iso_utc_text",
-    "optional_col",
     "parse_instant",
     "parse_long",
-    "project",
     "require_keys",
     "utc_date",
     "utc_hour_start",

@@ -1,39 +1,12 @@
-"""Schema-aware access to nested fields.
-
-Event batches differ in shape when the schema is inferred: a batch of push
-events has no ``payload.issue`` at all. These helpers return a typed null for
-an absent path, so one code path builds every table from any batch.
-"""
+"""Bringing nested rows of any shape to one declared schema."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def field_type(schema: T.DataType, path: str) -> T.DataType | None:
-    """The type at a dotted path, descending through structs only; None if absent.
-
-    Names match exactly (case-sensitive).
-    """
-    current: T.DataType = schema
-    for part in path.split("."):
-        if not isinstance(current, T.StructType):
-            return None
-        match = next((f for f in current.fields if f.name == part), None)
-        if match is None:
-            return None
-        current = match.dataType
-    return current
-
-
-def has_path(df: DataFrame, path: str) -> bool:
-    return field_type(df.schema, path) is not None
-
-
 def conform_value(c: Column, found: T.DataType, dtype: T.DataType) -> Column:
     """``c`` (of type ``found``) reshaped to ``dtype``, matching struct fields by name.
 
@@ -70,30 +43,6 @@ def conform_value(c: Column, found: T.DataType, dtype: T.DataType) -> Column:
     return c.try_cast(dtype)
 
 
-def optional_col(df: DataFrame, path: str, dtype: T.DataType | str) -> Column:
-    """The field at ``path`` as ``dtype``, or a typed null when absent.
-
-    A value that cannot be cast becomes null rather than failing the job;
-    nested values are matched by field name.
-    """
-    if isinstance(dtype, str):
-        dtype = T._parse_datatype_string(dtype)
-    found = field_type(df.schema, path)
-    if found is None:
-        return F.lit(None).cast(dtype)
-    return conform_value(F.col(path), found, dtype)
-
-
-def project(df: DataFrame, fields: Mapping[str, tuple[str, T.DataType | str]]) -> DataFrame:
-    """Flatten dotted paths into named, typed columns: ``{name: (path, type)}``."""
-    return df.select(*[optional_col(df, path, t).alias(name) for name, (path, t) in fields.items()])
-
-
-def cast_columns(df: DataFrame, types: Mapping[str, T.DataType | str]) -> DataFrame:
-    """Add or replace columns with their values cast; bad values become null."""
-    return df.withColumns({name: F.col(name).try_cast(t) for name, t in types.items()})
-
-
 def require_keys(df: DataFrame, keys: list[str] | tuple[str, ...]) -> DataFrame:
     """Drop rows in which any key column is null."""
     cond = F.lit(True)

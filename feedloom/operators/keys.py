@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,9 +10,6 @@ from feedloom.session import checkpoint_dir
 # Row index within a partition: monotonically_increasing_id() puts the
 # partition index in the upper 31 bits and the row position in the lower 33.
 _POSITION_BITS = 33
-# Up to this many new keys are numbered in one ordered task; more go through
-# range partitions. The count is taken before choosing.
-SINGLE_TASK_KEYS = 200_000
 
 
 def assign_keys(
@@ -35,8 +31,6 @@ def assign_keys(
     sampled, so the layout must be fixed before counting), counted per
     partition, and numbered by adding each partition's offset to the row's
     position inside it. Only one count per partition reaches the driver side.
-    A key set counted at no more than ``SINGLE_TASK_KEYS`` is numbered by
-    one ordered window instead, which needs no checkpoint.
     """
     checkpoint_dir(df.sparkSession)
     keys = df.select(natural_key).where(F.col(natural_key).isNotNull()).distinct()
@@ -45,14 +39,6 @@ def assign_keys(
         keys = keys.join(existing.select(natural_key), natural_key, "left_anti")
         top = existing.agg(F.max(id_col)).first()[0]
         start = int(top) if top is not None else 0
-    keys = keys.persist(StorageLevel.MEMORY_AND_DISK)
-    if num_ranges is None and keys.count() <= SINGLE_TASK_KEYS:
-        numbered = keys.select(
-            natural_key,
-            (F.lit(start) + F.row_number().over(Window.orderBy(natural_key))).cast("bigint").alias(id_col),
-            F.lit(True).alias("is_new"),
-        )
-        return _with_existing(numbered, existing, natural_key, id_col)
     n = num_ranges or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranged = keys.repartitionByRange(n, natural_key).sortWithinPartitions(natural_key).checkpoint(eager=True)
     placed = ranged.select(

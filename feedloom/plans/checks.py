@@ -35,6 +35,7 @@ from feedloom.model import (
     target_schema,
 )
 from feedloom.operators.relational import union_all
+from feedloom.sources.raw import is_json_value
 
 VIOLATION_SCHEMA = T.StructType(
     [
@@ -250,7 +251,7 @@ def check_documents(docs: DataFrame, json_col: str = "doc", collection_col: str
     instant. Extra fields pass. JSON is parsed once per document into a
     variant, in the task that reads it.
     """
-    v = F.try_parse_json(F.col(json_col))
+    v = F.when(is_json_value(F.col(json_col)), F.try_parse_json(F.col(json_col)))
     parsed = docs.select(
         F.col(collection_col).alias("table_name"), F.col(key_col).cast("string").alias("row_key"), v.alias("_v")
     )

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedloom.functions.parse import parse_instant
-from feedloom.functions.paths import has_path, optional_col
 from feedloom.model import LABEL, SPECS, TABLE_NAMES, USER, built_schema
 from feedloom.operators.dedup import keep_first, latest_first
 from feedloom.operators.keys import assign_keys
@@ -53,7 +52,7 @@ def user_mentions(feed: DataFrame) -> DataFrame:
     def role(name: str, path: str):
         return F.struct(
             F.lit(name).alias("role"),
-            *[optional_col(f, f"{path}.{fld.name}", fld.dataType).alias(fld.name) for fld in USER.fields],
+            *[F.col(f"{path}.{fld.name}").alias(fld.name) for fld in USER.fields],
         )
 
     mentions = f.select(
@@ -100,9 +99,9 @@ def repository_candidates(feed: DataFrame) -> DataFrame:
     """Repository id, name and URL of every delivery, with its event id and time."""
     f = keyed(feed)
     return f.select(
-        optional_col(f, "repo.id", "bigint").alias("repo_id"),
-        optional_col(f, "repo.name", "string").alias("name"),
-        optional_col(f, "repo.url", "string").alias("url"),
+        F.col("repo.id").alias("repo_id"),
+        F.col("repo.name").alias("name"),
+        F.col("repo.url").alias("url"),
         EVENT_TIME,
         EVENT_ID,
     ).where(F.col("repo_id").isNotNull())
@@ -126,20 +125,20 @@ def issue_snapshots(feed: DataFrame, with_labels: bool = False) -> DataFrame:
     """
     f = keyed(feed)
     p = "payload.issue"
-    extra = [optional_col(f, f"{p}.labels", LABELS_TYPE).alias("labels")] if with_labels else []
+    extra = [F.col(f"{p}.labels").alias("labels")] if with_labels else []
     return f.select(
-        optional_col(f, f"{p}.id", "bigint").alias("issue_id"),
-        optional_col(f, "repo.id", "bigint").alias("repo_id"),
-        optional_col(f, f"{p}.user.id", "bigint").alias("user_id"),
-        optional_col(f, f"{p}.number", "bigint").alias("number"),
-        optional_col(f, f"{p}.title", "string").alias("title"),
-        optional_col(f, f"{p}.state", "string").alias("state"),
-        optional_col(f, f"{p}.locked", "boolean").alias("locked"),
-        optional_col(f, f"{p}.comments", "bigint").alias("comments_count"),
-        parse_instant(optional_col(f, f"{p}.created_at", "string")).alias("created_at"),
-        parse_instant(optional_col(f, f"{p}.updated_at", "string")).alias("updated_at"),
-        parse_instant(optional_col(f, f"{p}.closed_at", "string")).alias("closed_at"),
-        optional_col(f, f"{p}.body", "string").alias("body"),
+        F.col(f"{p}.id").alias("issue_id"),
+        F.col("repo.id").alias("repo_id"),
+        F.col(f"{p}.user.id").alias("user_id"),
+        F.col(f"{p}.number").alias("number"),
+        F.col(f"{p}.title").alias("title"),
+        F.col(f"{p}.state").alias("state"),
+        F.col(f"{p}.locked").alias("locked"),
+        F.col(f"{p}.comments").alias("comments_count"),
+        parse_instant(F.col(f"{p}.created_at")).alias("created_at"),
+        parse_instant(F.col(f"{p}.updated_at")).alias("updated_at"),
+        parse_instant(F.col(f"{p}.closed_at")).alias("closed_at"),
+        F.col(f"{p}.body").alias("body"),
         F.col(EVENT_TIME),
         F.col(EVENT_ID),
         *extra,
@@ -167,17 +166,17 @@ def comment_versions(feed: DataFrame, include_urls: bool = False) -> DataFrame:
     """
     f = keyed(feed)
     p = "payload.comment"
-    url = optional_col(f, f"{p}.url", "string") if include_urls else F.lit(None).cast("string")
-    html = optional_col(f, f"{p}.html_url", "string") if include_urls else F.lit(None).cast("string")
+    url = F.col(f"{p}.url") if include_urls else F.lit(None).cast("string")
+    html = F.col(f"{p}.html_url") if include_urls else F.lit(None).cast("string")
     return f.select(
-        optional_col(f, f"{p}.id", "bigint").alias("comment_id"),
-        optional_col(f, "payload.issue.id", "bigint").alias("issue_id"),
-        optional_col(f, f"{p}.user.id", "bigint").alias("user_id"),
+        F.col(f"{p}.id").alias("comment_id"),
+        F.col("payload.issue.id").alias("issue_id"),
+        F.col(f"{p}.user.id").alias("user_id"),
         url.alias("url"),
         html.alias("html_url"),
-        parse_instant(optional_col(f, f"{p}.created_at", "string")).alias("created_at"),
-        parse_instant(optional_col(f, f"{p}.updated_at", "string")).alias("updated_at"),
-        optional_col(f, f"{p}.body", "string").alias("body"),
+        parse_instant(F.col(f"{p}.created_at")).alias("created_at"),
+        parse_instant(F.col(f"{p}.updated_at")).alias("updated_at"),
+        F.col(f"{p}.body").alias("body"),
         F.col(EVENT_TIME),
         F.col(EVENT_ID),
     ).where(F.col("comment_id").isNotNull())
@@ -201,14 +200,14 @@ def delivery_rows(feed: DataFrame) -> DataFrame:
     f = keyed(feed)
     return f.select(
         F.col(EVENT_ID).alias("event_id"),
-        optional_col(f, "type", "string").alias("event_type"),
-        optional_col(f, "public", "boolean").alias("public"),
+        F.col("type").alias("event_type"),
+        F.col("public").alias("public"),
         F.col(EVENT_TIME).alias("created_at"),
-        optional_col(f, "actor.id", "bigint").alias("actor_id"),
-        optional_col(f, "repo.id", "bigint").alias("repo_id"),
-        optional_col(f, "payload.action", "string").alias("action"),
-        optional_col(f, "payload.issue.id", "bigint").alias("issue_id"),
-        optional_col(f, "payload.comment.id", "bigint").alias("comment_id"),
+        F.col("actor.id").alias("actor_id"),
+        F.col("repo.id").alias("repo_id"),
+        F.col("payload.action").alias("action"),
+        F.col("payload.issue.id").alias("issue_id"),
+        F.col("payload.comment.id").alias("comment_id"),
     ).where(F.col("event_id").isNotNull())
 
 
@@ -237,12 +236,12 @@ def label_elements(feed: DataFrame) -> DataFrame:
     Null and empty arrays give nothing; elements with null names are kept here.
     """
     f = keyed(feed)
-    labels = optional_col(f, "payload.issue.labels", LABELS_TYPE)
+    labels = F.col("payload.issue.labels")
     rows = f.select(
-        optional_col(f, "payload.issue.id", "bigint").alias("issue_id"),
+        F.col("payload.issue.id").alias("issue_id"),
         F.col(EVENT_ID).alias("event_id"),
         F.col(EVENT_TIME).alias("event_time"),
-        optional_col(f, "repo.id", "bigint").alias("repo_id"),
+        F.col("repo.id").alias("repo_id"),
         labels.alias("labels"),
     ).where(F.col("issue_id").isNotNull())
     out = rows.select(
@@ -321,8 +320,3 @@ def build_tables(feed: DataFrame, include_urls: bool = False) -> dict[str, DataF
     }
     assert tuple(tables) == TABLE_NAMES
     return tables
-
-
-def has_issue_paths(feed: DataFrame) -> bool:
-    """Whether the batch's schema carries issue snapshots at all."""
-    return has_path(feed, "payload.issue.id")

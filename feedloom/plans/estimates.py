@@ -1,6 +1,6 @@
 """Approximate aggregates: distinct actors and body-length quantiles per repository.
 
-Both are single-pass sketches merged across tasks (HyperLogLog++ and the
+Both are single-pass sketches merged across tasks (HyperLogLog and the
 Greenwald-Khanna quantile summary), so a hot repository costs one small
 sketch per task rather than a shuffle of its rows.
 """
@@ -11,21 +11,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedloom.functions.parse import code_points
-from feedloom.functions.paths import optional_col
+from feedloom.sources.feed import conform_feed
 
-# Relative standard deviation of the distinct-count sketch: 5% error is five
-# standard deviations.
-DISTINCT_RSD = 0.01
+# Size of the distinct-count sketch as a power of two; small counts are near exact.
+SKETCH_SIZE = 14
 # Quantile summary accuracy: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
 
 
-def approx_distinct_actors(feed: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_distinct_actors(feed: DataFrame, sketch_size: int = SKETCH_SIZE) -> DataFrame:
     """Per repository, an estimate of its distinct actor ids."""
-    rows = feed.select(
-        optional_col(feed, "repo.id", "bigint").alias("repo_id"), optional_col(feed, "actor.id", "bigint").alias("actor_id")
-    ).where(F.col("repo_id").isNotNull() & F.col("actor_id").isNotNull())
-    return rows.groupBy("repo_id").agg(F.approx_count_distinct("actor_id", rsd).cast("double").alias("approx_actors"))
+    rows = conform_feed(feed).select(F.col("repo.id").alias("repo_id"), F.col("actor.id").alias("actor_id")).where(F.col("repo_id").isNotNull() & F.col("actor_id").isNotNull())
+    return rows.groupBy("repo_id").agg(F.hll_sketch_estimate(F.hll_sketch_agg("actor_id", sketch_size)).cast("double").alias("approx_actors"))
 
 
 def body_length_quantiles(issues: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:

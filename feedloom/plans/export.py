@@ -89,19 +89,14 @@ def write_events_by_day(events: DataFrame, folder: str) -> None:
     Only the days present in this batch are replaced (dynamic partition
     overwrite); a null time goes to its own folder.
     """
-    spark = events.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        (
-            events.withColumn("event_date", utc_date("created_at"))
-            .repartition(F.col("event_date"), F.pmod(F.xxhash64("event_id"), F.lit(DAY_SPREAD)))
-            .write.mode("overwrite")
-            .partitionBy("event_date")
-            .parquet(folder)
-        )
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    (
+        events.withColumn("event_date", utc_date("created_at"))
+        .repartition(F.col("event_date"), F.pmod(F.xxhash64("event_id"), F.lit(DAY_SPREAD)))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("event_date")
+        .parquet(folder)
+    )
 
 
 def rows_per_day(spark: SparkSession, folder: str) -> DataFrame:

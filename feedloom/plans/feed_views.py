@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedloom.functions.parse import parse_instant, parse_long
-from feedloom.functions.paths import optional_col
 from feedloom.plans import entities as E
-from feedloom.sources.feed import EVENT_ID, EVENT_TIME
+from feedloom.sources.feed import EVENT_ID, EVENT_TIME, conform_feed
 
 TIME_PATHS = (
     "created_at",
@@ -28,24 +27,24 @@ def flatten_envelope(feed: DataFrame) -> DataFrame:
     f = E.keyed(feed)
     return f.select(
         F.col(EVENT_ID).alias("event_id"),
-        optional_col(f, "type", "string").alias("event_type"),
-        optional_col(f, "public", "boolean").alias("public"),
+        F.col("type").alias("event_type"),
+        "public",
         F.col(EVENT_TIME).alias("event_time"),
-        optional_col(f, "actor.id", "bigint").alias("actor_id"),
-        optional_col(f, "actor.login", "string").alias("actor_login"),
-        optional_col(f, "repo.id", "bigint").alias("repo_id"),
-        optional_col(f, "repo.name", "string").alias("repo_name"),
-        optional_col(f, "payload.action", "string").alias("action"),
-        optional_col(f, "payload.issue.id", "bigint").alias("issue_id"),
-        optional_col(f, "payload.comment.id", "bigint").alias("comment_id"),
-        optional_col(f, "received_at", "timestamp").alias("received_at"),
+        F.col("actor.id").alias("actor_id"),
+        F.col("actor.login").alias("actor_login"),
+        F.col("repo.id").alias("repo_id"),
+        F.col("repo.name").alias("repo_name"),
+        F.col("payload.action").alias("action"),
+        F.col("payload.issue.id").alias("issue_id"),
+        F.col("payload.comment.id").alias("comment_id"),
+        "received_at",
     )
 
 
 def event_id_texts(feed: DataFrame) -> DataFrame:
     """Each distinct non-null id text and the 64-bit integer it reads as (else null)."""
     return (
-        feed.select(F.col("id").alias("id_text"))
+        conform_feed(feed).select(F.col("id").alias("id_text"))
         .where(F.col("id_text").isNotNull())
         .distinct()
         .select("id_text", parse_long("id_text").alias("event_id"))
@@ -54,9 +53,9 @@ def event_id_texts(feed: DataFrame) -> DataFrame:
 
 def time_texts(feed: DataFrame) -> DataFrame:
     """Each distinct non-null time string of the feed and the UTC instant it reads as."""
-    texts = F.array(*[optional_col(feed, p, "string") for p in TIME_PATHS])
+    texts = F.array(*[F.col(p) for p in TIME_PATHS])
     return (
-        feed.select(F.explode(texts).alias("time_text"))
+        conform_feed(feed).select(F.explode(texts).alias("time_text"))
         .where(F.col("time_text").isNotNull())
         .distinct()
         .select("time_text", parse_instant("time_text").alias("parsed"))

@@ -69,6 +69,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_iterations: int
         labels = jumped
         if changed == 0:
             break
+    else:
+        raise RuntimeError(f"components still change after {max_iterations} rounds")
     und.unpersist()
     return labels.select(F.col("node").alias("user_id"), F.col("comp").alias("component_id"))
 
@@ -127,5 +129,7 @@ def pagerank(
         dangling = stats["dangling"]
         if stats["change"] is not None and stats["change"] < tolerance:
             break
+    else:
+        raise RuntimeError(f"ranks still change after {max_iterations} rounds")
     weighted.unpersist()
     return ranks.select(F.col("node").cast("bigint").alias("user_id"), F.col("rank").cast("double").alias("rank"))

@@ -252,20 +252,15 @@ def write_run_table(df: DataFrame, target: Target, table: str, run_id: str) -> N
     """
     if not target.is_files:
         raise ValueError("resumable loads need a file target")
-    spark = df.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        (
-            df.withColumn(RUN_COLUMN, F.lit(run_id))
-            .write.mode("overwrite")
-            .partitionBy(RUN_COLUMN)
-            .format(target.format)
-            .options(**target.options)
-            .save(target.table_path(table))
-        )
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    (
+        df.withColumn(RUN_COLUMN, F.lit(run_id))
+        .write.mode("overwrite")
+        .partitionBy(RUN_COLUMN)
+        .format(target.format)
+        .options(**target.options)
+        .option("partitionOverwriteMode", "dynamic")
+        .save(target.table_path(table))
+    )
 
 
 def load_with_quarantine(

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedloom.functions.parse import clean_state, hours_between, parse_instant, utc_date
-from feedloom.functions.paths import optional_col
 from feedloom.operators.dedup import keep_first, latest_first
 from feedloom.operators.sequence import with_previous
 from feedloom.plans import entities as E
@@ -226,10 +225,10 @@ def issue_state_transitions(feed: DataFrame) -> DataFrame:
     """
     f = E.keyed(feed)
     snaps = f.select(
-        optional_col(f, "payload.issue.id", "bigint").alias("issue_id"),
+        F.col("payload.issue.id").alias("issue_id"),
         F.col(EVENT_ID).alias("event_id"),
-        parse_instant(optional_col(f, "payload.issue.updated_at", "string")).alias("changed_at"),
-        clean_state(optional_col(f, "payload.issue.state", "string")).alias("state"),
+        parse_instant(F.col("payload.issue.updated_at")).alias("changed_at"),
+        clean_state(F.col("payload.issue.state")).alias("state"),
     ).where(F.col("issue_id").isNotNull() & F.col("event_id").isNotNull() & F.col("changed_at").isNotNull())
     one = keep_first(snaps, ["issue_id", "event_id"], latest_first("changed_at", "state"))
     seq = with_previous(one, "issue_id", ["changed_at", "event_id"], ["state"])
@@ -244,8 +243,8 @@ def repo_rename_history(feed: DataFrame) -> DataFrame:
     """Names of each repository that has gone by more than one, with when each was seen."""
     f = E.keyed(feed)
     named = f.select(
-        optional_col(f, "repo.id", "bigint").alias("repo_id"),
-        optional_col(f, "repo.name", "string").alias("name"),
+        F.col("repo.id").alias("repo_id"),
+        F.col("repo.name").alias("name"),
         F.col(EVENT_TIME).alias("t"),
     ).where(F.col("repo_id").isNotNull() & F.col("name").isNotNull())
     per_name = named.groupBy("repo_id", "name").agg(
@@ -404,8 +403,8 @@ def feed_quality(feed: DataFrame) -> DataFrame:
     order = Window.partitionBy(EVENT_ID).orderBy("received_at")
     repeats = keyed_rows.withColumn("_repeat", F.row_number().over(order) > 1)
     rows = repeats.unionByName(f.where(F.col(EVENT_ID).isNull()).withColumn("_repeat", F.lit(False)))
-    actor = optional_col(rows, "actor.id", "bigint")
-    repo = optional_col(rows, "repo.id", "bigint")
+    actor = F.col("actor.id")
+    repo = F.col("repo.id")
     return rows.groupBy(utc_date("received_at").alias("arrival_date")).agg(
         F.count(F.lit(1)).alias("n_deliveries"),
         F.count(F.when(F.col(EVENT_ID).isNull(), 1)).alias("n_bad_id"),

@@ -16,11 +16,12 @@ from pyspark.sql import types as T
 
 from feedloom.functions.convert import all_text, columns_from_text
 from feedloom.functions.parse import parse_instant, parse_long
-from feedloom.functions.paths import optional_col
+from feedloom.functions.paths import conform_value
 from feedloom.model import EVENT_SCHEMA, FEED_SCHEMA
 
 EVENT_ID = "_event_id"
 EVENT_TIME = "_event_time"
+BAD_RECORD = "_corrupt_record"
 
 
 def read_feed(spark: SparkSession, path: str) -> DataFrame:
@@ -39,43 +40,39 @@ def read_events(
     ``multiline=False`` reads JSON Lines; ``True`` reads files holding one
     document or one top-level array of documents each. With a schema, every
     leaf is read as text and converted afterwards, so quoted numbers and
-    booleans keep their values and anything unreadable becomes null; records
-    that are not JSON objects are dropped. ``schema=None`` infers the types
+    booleans keep their values and anything unreadable becomes null. Records
+    that can't be parsed are kept: their text is in ``_corrupt_record``, which
+    is null for all others. ``schema=None`` infers the types
     from the data, which is slower and shape-dependent; the builders still
-    work on the result because they read every path optionally.
+    work on the result because they conform it first.
     """
     reader = spark.read.option("multiLine", multiline)
     if schema is None:
         return reader.option("mode", "PERMISSIVE").json(path)
-    text = reader.option("mode", "DROPMALFORMED").schema(all_text(schema)).json(path)
+    with_bad = T.StructType([*all_text(schema).fields, T.StructField(BAD_RECORD, T.StringType())])
+    text = reader.option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", BAD_RECORD).schema(with_bad).json(path)
     return columns_from_text(text, schema)
 
 
-def with_event_keys(feed: DataFrame) -> DataFrame:
-    """Add the parsed event id and event time used by every builder.
+def conform_feed(feed: DataFrame) -> DataFrame:
+    """The feed's columns in the full feed schema, struct fields matched by name.
 
-    ``_event_id`` is the id read as a base-10 64-bit integer (else null) and
-    ``_event_time`` the ``created_at`` text read as a UTC instant (else null).
+    Columns and fields that a batch lacks become typed nulls, so builders read
+    plain columns whatever shape a batch had.
     """
-    return feed.withColumns(
-        {
-            EVENT_ID: parse_long(optional_col(feed, "id", "string")),
-            EVENT_TIME: parse_instant(optional_col(feed, "created_at", "string")),
-        }
+    found = {f.name: f.dataType for f in feed.schema.fields}
+    return feed.select(
+        *[
+            (conform_value(F.col(f.name), found[f.name], f.dataType) if f.name in found else F.lit(None).cast(f.dataType)).alias(f.name)
+            for f in FEED_SCHEMA.fields
+        ]
     )
 
 
-def conform_feed(feed: DataFrame) -> DataFrame:
-    """Give any event frame the full feed schema, typed nulls for absent paths."""
-    cols = [optional_col(feed, f.name, f.dataType).alias(f.name) for f in FEED_SCHEMA.fields]
-    return feed.select(*cols)
-
-
-def arrivals_between(feed: DataFrame, start=None, end=None) -> DataFrame:
-    """Deliveries received in [start, end); either bound may be open."""
-    cond = F.lit(True)
-    if start is not None:
-        cond = cond & (F.col("received_at") >= F.lit(start).cast("timestamp"))
-    if end is not None:
-        cond = cond & (F.col("received_at") < F.lit(end).cast("timestamp"))
-    return feed.where(cond)
+def with_event_keys(feed: DataFrame) -> DataFrame:
+    """The conformed feed with the parsed event id and event time used by every builder.
+
+    ``_event_id`` is the id read as a base-10 64-bit integer (else null) and
+    ``_event_time`` the ``created_at`` text read as a UTC instant (else null).
+    """
+    return conform_feed(feed).withColumns({EVENT_ID: parse_long(F.col("id")), EVENT_TIME: parse_instant(F.col("created_at"))})

@@ -1,24 +1,13 @@
-"""Shared fixtures: one local Spark session and DuckDB views over the input tables."""
+"""Shared fixtures: one local Spark session."""
 
 from __future__ import annotations
 
 import os
 import tempfile
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("activity_feed", "raw_feed", "known_users", "known_issues", "label_registry", "collection_docs", "events")
-
-
-def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
-
-
-def data_dir(name: str) -> str:
-    return os.path.join(data_root(), name)
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -42,39 +31,3 @@ def spark():
 @pytest.fixture(scope="session")
 def scratch_dir():
     return tempfile.mkdtemp(prefix="run-")
-
-
-def duck(folder: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for t in TABLES:
-        path = os.path.join(folder, f"{t}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return con
-
-
-def _norm(v):
-    if isinstance(v, float):
-        return round(v, 9)
-    if hasattr(v, "tzinfo") and getattr(v, "tzinfo", None) is not None:
-        return v.replace(tzinfo=None)
-    if isinstance(v, list):
-        return tuple(_norm(x) for x in v)
-    return v
-
-
-def rows_of_spark(df):
-    return sorted((tuple(_norm(v) for v in r) for r in df.collect()), key=repr)
-
-
-def rows_of_duck(con, sql):
-    return sorted((tuple(_norm(v) for v in r) for r in con.execute(sql).fetchall()), key=repr)
-
-
-def assert_same(df, con, sql):
-    got = rows_of_spark(df)
-    want = rows_of_duck(con, sql)
-    assert len(got) == len(want), (len(got), len(want))
-    for g, w in zip(got, want):
-        assert g == w, (g, w)

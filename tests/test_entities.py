@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same, data_dir, duck
+from tables import assert_same, data_dir, duck
 from feedloom import jobs
 from feedloom.plans import reference_sql as R
 

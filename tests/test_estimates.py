@@ -7,7 +7,7 @@ import unicodedata
 
 import pandas as pd
 
-from conftest import data_dir
+from tables import data_dir
 from feedloom import jobs
 from feedloom.plans import entities as E
 from feedloom.plans.reports import fold_text

@@ -56,7 +56,7 @@ def test_pagerank_matches_the_linear_solution(spark):
 
 
 def test_graph_jobs_on_the_feed_match_direct_solutions(spark):
-    from conftest import data_dir
+    from tables import data_dir
     from feedloom import jobs
 
     d = data_dir("sf0.01")
@@ -107,7 +107,7 @@ def test_previous_row_follows_order_across_ranges_for_a_hot_key(spark):
     )
 
 
-def test_dense_keys_agree_between_single_task_and_range_paths(spark):
+def test_dense_keys_do_not_depend_on_the_number_of_ranges(spark):
     from feedloom.operators.keys import assign_keys
 
     names = spark.createDataFrame([(f"k{i % 997:04d}{'x' * (i % 3)}",) for i in range(5000)] + [(None,)], "name string")

@@ -6,7 +6,7 @@ import itertools
 import random
 import re
 
-from conftest import data_dir
+from tables import data_dir
 from feedloom import jobs
 from feedloom.plans import classifier as CLF
 from feedloom.plans import entities as E

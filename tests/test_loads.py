@@ -8,7 +8,7 @@ from datetime import datetime
 
 from pyspark.sql import functions as F
 
-from conftest import data_dir, rows_of_spark
+from tables import data_dir, rows_of_spark
 from feedloom import jobs
 from feedloom.model import FEED_SCHEMA, TABLE_NAMES
 from feedloom.plans import entities as E

@@ -9,7 +9,7 @@ from datetime import datetime, timezone
 import pandas as pd
 import pytest
 
-from conftest import data_dir
+from tables import data_dir
 from feedloom import jobs
 
 ISO = re.compile(r"\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})")
@@ -141,3 +141,14 @@ def test_array_files_and_junk_lines(spark, tmp_path):
     assert got[3][7] == 99
     bad = sorted(tuple(r[:2]) for r in raw.bad_lines(lines).collect())
     assert bad == [("a.json", 3), ("a.json", 4), ("c.json", 1)]
+
+
+def test_only_one_whole_value_counts_as_an_object(spark):
+    from pyspark.sql import functions as F
+
+    from feedloom.sources.raw import is_json_object
+
+    # Made-up documents, most of them damaged on purpose.
+    texts = ['{"id":"1"} trailing', '{"id":"2"}{"id":"3"}', '{"id":"7"}}', '{"id":"4"},{"id":"5"}', '{"id":"6"', "{'id':1}", '{"a":1,"a":2}', '{"id":"8"}', "{}"]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string")
+    assert {r["t"] for r in rows.where(is_json_object(F.col("t"))).collect()} == set(texts[-3:])

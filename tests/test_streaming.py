@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from conftest import data_dir, rows_of_spark
+from tables import data_dir, rows_of_spark
 from feedloom import jobs
 from feedloom.plans import entities as E
 from feedloom.streaming import feed_stream as ST
