@@ -10,11 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedloom.llm import byte_bpe, line_dedup, ngram_join, quality_rules
 from feedloom.llm.queries import mixed_documents, tokenizer_file
+from feedloom.llm.text import use_small_batches
 from feedloom.session import scratch_path
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents that the quality rules reject."""
+    use_small_batches(spark)
     return quality_rules.keep_good(docs)
 
 
@@ -25,6 +27,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates: five-word n-grams, 80 % similar."""
+    use_small_batches(spark)
     return ngram_join.one_of_each(docs)
 
 
@@ -35,6 +38,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """(doc_id, ids): the token ids of each document."""
+    use_small_batches(spark)
     vocabulary = byte_bpe.read_vocabulary(tokenizer_file())
     return docs.select("doc_id", byte_bpe.encoded(vocabulary).alias("ids"))
 

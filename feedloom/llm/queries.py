@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedloom.llm import byte_bpe, license_scan, line_dedup, neighbour_graph, ngram_join, quality_classifier, quality_rules, source_mixing, url_filter, warc_archive
+from feedloom.llm.text import use_small_batches
 from feedloom.session import scratch_path
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    use_small_batches(spark)
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 

@@ -10,7 +10,7 @@ import re
 from zlib import crc32
 
 import numpy as np
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # A token is a run of letters and digits, or a run of other visible characters.
@@ -23,6 +23,16 @@ def utf8(column: str | Column) -> Column:
     return F.coalesce(text.cast("string"), F.lit("")).cast("binary")
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Send texts to Python about a megabyte at a time.
+
+    Spark copies what is left of a batch each time the worker takes some of it,
+    so the cost of a batch grows with the square of its size.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(1 << 20))
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+
+
 def token_hashes(text: bytes) -> np.ndarray:
     """One 32-bit hash per token of the text, in order."""
     tokens = TOKEN.findall(text)
