@@ -104,3 +104,40 @@ def test_range_buckets_give_the_same_table(spark, tmp_path):
     ST.upsert_buckets(rows, table, str(tmp_path / "r2"), ["event_id"], E.delivery_order, bucket_width=1000)
     got = spark.read.parquet(table).drop(ST.BUCKET)
     assert rows_of_spark(got.select(E.events(feed).columns)) == rows_of_spark(E.events(feed))
+
+
+def test_batches_without_rows_leave_an_empty_table(spark, tmp_path):
+    feed = spark.read.parquet(os.path.join(data_dir("sf0.001"), "activity_feed.parquet"))
+    landing, state, ckpt = str(tmp_path / "in"), str(tmp_path / "state"), str(tmp_path / "ck")
+    feed.where("payload.issue IS NULL").coalesce(1).write.parquet(landing)
+    ST.ingest_issues(ST.read_feed_stream(spark, landing), state, ckpt)
+    assert ST.stored_issues(spark, state).count() == 0
+    feed.coalesce(1).write.mode("append").parquet(landing)
+    ST.ingest_issues(ST.read_feed_stream(spark, landing), state, ckpt)
+    assert rows_of_spark(ST.stored_issues(spark, state)) == rows_of_spark(E.issues(feed))
+
+
+def test_interrupted_replacement_is_finished_from_the_staged_buckets(spark, tmp_path):
+    feed = spark.read.parquet(os.path.join(data_dir("sf0.001"), "activity_feed.parquet"))
+    rows, table, staging = E.delivery_rows(feed), str(tmp_path / "t"), str(tmp_path / "s")
+    old, new = rows.where("event_id % 2 = 0"), rows.where("event_id % 2 = 1")
+    ST.upsert_buckets(old, table, staging, ["event_id"], E.delivery_order, n_buckets=2)
+    # A stop after the buckets were staged and one of them was removed from the table.
+    bucket = ST.bucket_of(["event_id"], 2)
+    rows.withColumn(ST.BUCKET, bucket).write.partitionBy(ST.BUCKET).parquet(f"{staging}/stopped")
+    os.rename(f"{table}/{ST.BUCKET}=0", str(tmp_path / "removed"))
+    for _ in range(2):
+        ST.upsert_buckets(new, table, staging, ["event_id"], E.delivery_order, n_buckets=2)
+        got = spark.read.parquet(table).select(E.events(feed).columns)
+        assert rows_of_spark(got) == rows_of_spark(E.events(feed))
+
+
+def test_hourly_counts_take_files_in_any_order_and_new_checkpoints(spark, tmp_path):
+    folder = data_dir("sf0.001")
+    paths = _split_feed(spark, folder, str(tmp_path / "slices"), 3)
+    state = str(tmp_path / "state")
+    for i, path in enumerate(reversed(paths)):
+        ST.count_hourly(ST.read_feed_stream(spark, path), state, str(tmp_path / f"ck{i}"))
+    feed = spark.read.parquet(os.path.join(folder, "activity_feed.parquet"))
+    want = ST.on_time_events(feed).distinct().groupBy("repo_id", "window_start").count()
+    assert rows_of_spark(ST.stored_hourly_counts(spark, state)) == rows_of_spark(want)
