@@ -9,7 +9,10 @@ Sets are compared by T-occurrence search: a partner must occur in T of the
 inverted lists of a document's n-grams. Across the cluster, each document looks
 only into its shortest lists, as many as T leaves over, because a partner must
 occur in one of them. What meets there forms blocks of documents of similar
-size. Inside a block the search is DivideSkip: the short lists are merged, the
+size. Before any set is sent to its blocks, outlines are compared: how many of a
+set's n-grams fall into each of some hashed cells. Two sets can't share more
+than the smaller counts add up to, so sets without a possible partner stay
+behind, and a group that meets in many blocks is brought together in one. Inside a block the search is DivideSkip: the short lists are merged, the
 long ones probed by binary search for the candidates found, and those that
 reach the required overlap are kept.
 
@@ -33,7 +36,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedloom.llm.partials import sum_tables
+from feedloom.llm.partials import sum_tables, whole_groups
 from feedloom.llm.text import utf8
 from feedloom.plans.graph import connected_components
 from feedloom.session import materialize
@@ -77,6 +80,12 @@ def least_overlap(size: int, percent: int) -> int:
     return -(-size * percent // 100)
 
 
+def outline(grams: np.ndarray) -> np.ndarray:
+    """How many of the n-grams fall into each hashed cell, four to eight on average, so that a byte holds each count."""
+    bits = max(4, len(grams).bit_length() - 3)
+    return np.bincount((grams >> np.uint64(64 - bits)).astype(np.int64), minlength=1 << bits).astype(np.uint8)
+
+
 def count_cells(docs: DataFrame, words: int) -> np.ndarray:
     """Documents per hashed cell of n-grams, over all documents."""
 
@@ -91,21 +100,22 @@ def count_cells(docs: DataFrame, words: int) -> np.ndarray:
 
 
 def profiles(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """(doc_id, size, set_id, rarest) for each row; ``rarest`` are the n-grams whose lists it looks into."""
+    """(doc_id, size, set_id, outline, rarest) for each row; ``rarest`` are the n-grams whose lists it looks into."""
     cells = count_cells(docs.select("text"), words)
 
     def profile(texts: pd.Series) -> pd.DataFrame:
-        sizes, ids, rarest = [], [], []
+        sizes, ids, outlines, rarest = [], [], [], []
         for text in texts:
             grams = ngram_set(text, words)
             order = np.lexsort((grams, cells[(grams >> np.uint64(64 - CELL_BITS)).astype(np.int64)]))
             sizes.append(len(grams))
             ids.append(set_id(grams) if len(grams) else None)
+            outlines.append(outline(grams).tobytes())
             rarest.append(grams[order[: len(grams) - least_overlap(len(grams), percent) + 1]].view(np.int64))
-        return pd.DataFrame({"size": sizes, "set_id": pd.array(ids, "Int64"), "rarest": rarest})
+        return pd.DataFrame({"size": sizes, "set_id": pd.array(ids, "Int64"), "outline": outlines, "rarest": rarest})
 
     profile.__annotations__ = {"texts": pd.Series, "return": pd.DataFrame}
-    profiled = F.pandas_udf(profile, "size bigint, set_id bigint, rarest array<bigint>")("text")
+    profiled = F.pandas_udf(profile, "size bigint, set_id bigint, outline binary, rarest array<bigint>")("text")
     return docs.select("doc_id", profiled.alias("p")).select("doc_id", "p.*")
 
 
@@ -168,6 +178,39 @@ def search(sets: list[np.ndarray], percent: int) -> tuple[list[tuple[int, int]],
     return links, groups
 
 
+def possible_groups(sizes: np.ndarray, own: np.ndarray, outlines: list[bytes], percent: int) -> np.ndarray:
+    """The group of each set by what their outlines allow, or -1 where no partner is possible."""
+    n, width = len(sizes), min(map(len, outlines))
+    cells = np.stack([np.frombuffer(o, np.uint8).reshape(width, -1).sum(axis=1, dtype=np.int32) for o in outlines])
+    groups = Groups(n)
+    for q in range(n):
+        others = np.flatnonzero((groups.flatten() != groups.root(q)) & (own | own[q]))
+        shared = np.minimum(cells[others], cells[q]).sum(axis=1, dtype=np.int64)
+        for c in others[shared * (100 + percent) >= percent * (sizes[others] + sizes[q])].tolist():
+            groups.parent[groups.root(c)] = groups.root(q)
+    roots = groups.flatten()
+    return np.where(np.bincount(roots, minlength=n)[roots] > 1, roots, -1)
+
+
+def _with_possible_partners(members: DataFrame, percent: int) -> DataFrame:
+    """Members of blocks that fit into one search, each group of possible partners as a block named by its smallest set."""
+    columns = ["block", "band", "set_id", "own", "place"]
+
+    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in whole_groups(frames, "key"):
+            starts = np.flatnonzero(np.diff(frame["key"].to_numpy(), prepend=frame["key"].iloc[0] - 1))
+            sizes, own, ids = frame["size"].to_numpy(), frame["own"].to_numpy(bool), frame["set_id"].to_numpy()
+            outlines, named = frame["outline"].tolist(), np.full(len(frame), -1)
+            for a, b in zip(starts, np.append(starts[1:], len(frame))):
+                group = possible_groups(sizes[a:b], own[a:b], outlines[a:b], percent)
+                for g in np.unique(group[group >= 0]):
+                    named[a:b][group == g] = ids[a:b][group == g].min() & LABEL
+            yield frame.assign(block=named)[columns][named >= 0]
+
+    keyed = members.withColumn("key", F.xxhash64("block", "band")).repartition("key").sortWithinPartitions("key")
+    return keyed.mapInPandas(run, "block bigint, band bigint, set_id bigint, own boolean, place int")
+
+
 def _search_blocks(rows: DataFrame, percent: int) -> DataFrame:
     """Search each part of each block; rows have block, band, part, parts, is_hub, set_id and grams.
 
@@ -224,10 +267,20 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     # At the first n-gram that two sets share, enough must be left of each to reach the overlap.
     met = met.where((F.col("size") - F.col("place")) * (100 + percent) >= percent * (F.col("size") + F.col("to.least")))
     met = met.select("set_id", "place", F.col("hub").bitwiseAND(F.lit(LABEL)).alias("block"), F.col("to.band").alias("band"), F.col("to.own").alias("own"))
-    members = materialize(met.groupBy("block", "band", "set_id", "own").agg(F.min("place").alias("place")), "ngram-blocks")
-    blocks = members.groupBy("block", "band").agg(F.count(F.lit(1)).alias("n"), F.min(ranked).bitwiseAND(F.lit(LABEL)).alias("hub"), F.max("own").alias("any_own")).where("n > 1 AND any_own")
+    first_place = F.min("place").alias("place")
+    members = materialize(met.groupBy("block", "band", "set_id", "own").agg(first_place), "ngram-blocks")
+
+    def blocks(members: DataFrame) -> DataFrame:
+        found = members.groupBy("block", "band").agg(F.count(F.lit(1)).alias("n"), F.min(ranked).bitwiseAND(F.lit(LABEL)).alias("hub"), F.max("own").alias("any_own"))
+        return found.where("n > 1 AND any_own")
+
+    met = members.join(blocks(members), ["block", "band"])
+    outlines = found.join(one_each, ["set_id", "row"], "left_semi").select("set_id", "size", "outline")
+    possible = _with_possible_partners(met.where(F.col("n") <= PART).join(outlines, "set_id"), percent)
+    members = possible.unionByName(met.where(F.col("n") > PART).select(*possible.columns))
+    members = materialize(members.groupBy("block", "band", "set_id").agg(F.max("own").alias("own"), first_place), "ngram-partners")
     parts = F.ceil(F.col("n") / PART).cast("int")
-    rows = members.join(blocks, ["block", "band"]).select("block", "band", "set_id", parts.alias("parts"), (F.col("set_id").bitwiseAND(F.lit(LABEL)) == F.col("hub")).alias("is_hub"))
+    rows = members.join(blocks(members), ["block", "band"]).select("block", "band", "set_id", parts.alias("parts"), (F.col("set_id").bitwiseAND(F.lit(LABEL)) == F.col("hub")).alias("is_hub"))
     rows = materialize(rows, "ngram-members")
 
     # The sets themselves are made again, for the members only.
