@@ -15,8 +15,9 @@ ordinary text.
 from __future__ import annotations
 
 import base64
+import hashlib
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -153,8 +154,10 @@ class Encoder:
 
     def learn(self, stretches: list[str]) -> list[bytes]:
         """Ids of each stretch, as the bytes of 32-bit numbers."""
-        pieces = [[p.encode() for p in self.pieces(s)] for s in stretches]
-        new = list({p for row in pieces for p in row if p not in self.merged})
+        # A plain word needs no splitting.
+        plain = lambda s: s.isascii() and s[1:].isalpha() and s[0] == " "
+        pieces = [[s.encode()] if plain(s) else [p.encode() for p in self.pieces(s)] for s in stretches]
+        new = list(set().union(*pieces).difference(self.merged))
         self.merged.update(zip(new, merge_pieces(new, self.vocabulary)))
         return [b"".join([self.merged[p] for p in row]) for row in pieces]
 
@@ -164,9 +167,21 @@ class Encoder:
             self.known, self.merged = {}, dict(self.whole)
         cut = [self.cut(t) for t in texts]
         first = self.learn([c.pop(0) for c in cut])
-        new = list({s for c in cut for s in c if s not in self.known})
+        new = list(set().union(*cut).difference(self.known))
         self.known.update(zip(new, self.learn([" " + s for s in new])))
-        return [np.frombuffer(f + b"".join([self.known[s] for s in c]), np.int32) for f, c in zip(first, cut)]
+        return [np.frombuffer(f + b"".join(map(self.known.__getitem__, c)), np.int32) for f, c in zip(first, cut)]
+
+    def encode_column(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        """Ids of each text of a column, about a megabyte at a time."""
+        held: list[str] = []
+        size = 0
+        for t in texts:
+            held.append(t.as_py())
+            size += len(held[-1])
+            if size > 1_000_000:
+                yield from self.encode(held)
+                held, size = [], 0
+        yield from self.encode(held)
 
 
 def encoded(vocabulary: Vocabulary, text: str = "text", pattern: str = PATTERN) -> Column:
@@ -176,16 +191,7 @@ def encoded(vocabulary: Vocabulary, text: str = "text", pattern: str = PATTERN)
     def encode(texts: pa.Array) -> pa.Array:
         if not encoders:
             encoders.append(Encoder(vocabulary, pattern))
-        ids: list[np.ndarray] = []
-        held: list[str] = []
-        size = 0
-        for t in texts:
-            held.append(t.as_py())
-            size += len(held[-1])
-            if size > 1_000_000:
-                ids += encoders[0].encode(held)
-                held, size = [], 0
-        ids += encoders[0].encode(held)
+        ids = list(encoders[0].encode_column(texts))
         ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
         return pa.ListArray.from_arrays(ends, np.concatenate([np.zeros(0, np.int32), *ids]))
 
@@ -208,3 +214,27 @@ def decoded(vocabulary: Vocabulary, ids: str) -> Column:
 
     decode.__annotations__ = {"rows": pa.Array, "return": pa.Array}
     return F.arrow_udf(decode, "binary")(F.col(ids))
+
+
+def round_trip(vocabulary: Vocabulary, text: str = "text", pattern: str = PATTERN) -> Column:
+    """Number of tokens, and digests of the ids and of the bytes decoded from them.
+
+    The ids are decoded where they were made, so that only digests leave the task."""
+    encoders: list[Encoder] = []
+    names = [str(i) for i in range(len(vocabulary.tokens))]
+
+    def digests(texts: pa.Array) -> pa.Array:
+        if not encoders:
+            encoders.append(Encoder(vocabulary, pattern))
+        sizes, of_ids, of_bytes = [], [], []
+        for found in encoders[0].encode_column(texts):
+            ids = found.tolist()
+            sizes.append(len(ids))
+            of_ids.append(hashlib.sha256(",".join(map(names.__getitem__, ids)).encode()).hexdigest())
+            of_bytes.append(hashlib.sha256(b"".join(map(vocabulary.tokens.__getitem__, ids))).hexdigest())
+        columns = [pa.array(sizes, pa.int64()), pa.array(of_ids, pa.string()), pa.array(of_bytes, pa.string())]
+        return pa.StructArray.from_arrays(columns, ["n_tokens", "ids_sha256", "decoded_sha256"])
+
+    digests.__annotations__ = {"texts": pa.Array, "return": pa.Array}
+    made = F.arrow_udf(digests, "n_tokens bigint, ids_sha256 string, decoded_sha256 string").asNondeterministic()
+    return made(F.coalesce(F.col(text), F.lit("")))

@@ -78,14 +78,8 @@ def tokenizer_file() -> str:
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document encoded and decoded again: number of tokens and digests of ids and bytes."""
     vocabulary = byte_bpe.read_vocabulary(tokenizer_file())
-    ids = _table(spark, data_dir, "documents").select("doc_id", byte_bpe.encoded(vocabulary).alias("ids"))
-    both = ids.select("doc_id", "ids", byte_bpe.decoded(vocabulary, "ids").alias("bytes"))
-    return both.select(
-        "doc_id",
-        F.size("ids").cast("bigint").alias("n_tokens"),
-        F.sha2(F.array_join("ids", ",").cast("binary"), 256).alias("ids_sha256"),
-        F.sha2("bytes", 256).alias("decoded_sha256"),
-    )
+    docs = _table(spark, data_dir, "documents")
+    return docs.select("doc_id", byte_bpe.round_trip(vocabulary).alias("r")).select("doc_id", "r.*")
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
