@@ -38,7 +38,6 @@ from pyspark.sql import functions as F
 
 from feedloom.llm.partials import sum_tables, whole_groups
 from feedloom.llm.text import utf8
-from feedloom.plans.graph import connected_components
 from feedloom.session import materialize
 
 # How often n-grams occur is counted in 2 ** 18 hashed cells, 64 to a row.
@@ -245,6 +244,28 @@ def _search_blocks(rows: DataFrame, percent: int) -> DataFrame:
     return keyed.select(*columns).mapInPandas(run, "src bigint, dst bigint, block bigint, band bigint")
 
 
+def connected_sets(links: DataFrame) -> DataFrame:
+    """(set_id, group) for each set in links (src, dst): the smallest set id that it reaches.
+
+    Each round takes the smallest group among a set's neighbours, then the group
+    of that. Rounds are stored, so that plans stay short, and joined by merging:
+    broadcasts of many rounds would pile up in the driver."""
+    turned = links.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
+    both = materialize(links.unionByName(turned).distinct(), "ngram-neighbours")
+    first = F.least(F.min("dst"), F.col("src"))
+    groups = materialize(both.groupBy(F.col("src")).agg(first.alias("group")).withColumnRenamed("src", "set_id"), "ngram-round")
+    while True:
+        named = groups.select(F.col("set_id").alias("dst"), "group")
+        nearest = both.join(named.hint("merge"), "dst").groupBy(F.col("src").alias("set_id")).agg(F.min("group").alias("nearest"))
+        reached = groups.select("set_id", "group").join(nearest.hint("merge"), "set_id").withColumn("reached", F.least("group", "nearest"))
+        above = groups.select(F.col("set_id").alias("reached"), F.col("group").alias("above"))
+        lower = F.least("reached", "above")
+        jumped = reached.join(above.hint("merge"), "reached").select("set_id", lower.alias("group"), (lower < F.col("group")).alias("changed"))
+        groups = materialize(jumped, "ngram-round")
+        if groups.where("changed").isEmpty():
+            return groups.select("set_id", "group")
+
+
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """(doc_id, n_shingles, component_id) for each row: its set's size, and the smallest id of its group."""
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), utf8("text").alias("text"))
@@ -306,9 +327,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         links = links.unionByName(_search_blocks(again.join(grams, "set_id"), percent).where("dst IS NOT NULL").select("src", "dst"))
     links = materialize(links.distinct(), "ngram-all-links")
 
-    nodes = links.select(F.explode(F.array("src", "dst")).alias("user_id"))
-    groups = connected_components(nodes, links).select(F.col("user_id").alias("set_id"), F.col("component_id").alias("group"))
-    placed = found.select("doc_id", "size", "set_id").join(groups, "set_id", "left").withColumn("group", F.coalesce("group", "set_id"))
+    placed = found.select("doc_id", "size", "set_id").join(connected_sets(links), "set_id", "left").withColumn("group", F.coalesce("group", "set_id"))
     smallest = placed.where("group IS NOT NULL").groupBy("group").agg(F.min("doc_id").alias("smallest"))
     return placed.join(smallest, "group", "left").select("doc_id", F.col("size").alias("n_shingles"), F.coalesce("smallest", "doc_id").alias("component_id"))
 
