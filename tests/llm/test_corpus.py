@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import gzip
+import hashlib
 import os
 import random
 
@@ -109,6 +110,18 @@ def test_near_duplicates_match_all_pairs(spark, monkeypatch, part):
     assert got == brute_groups(list(enumerate(texts)), 3, 90)
 
 
+def test_outlines_keep_every_linked_pair_together():
+    rng = np.random.default_rng(0)
+    base = [np.unique(rng.integers(0, 1 << 63, n).astype(np.uint64) * np.uint64(2)) for n in (60, 500, 560)]
+    sets = base + [b[: int(len(b) * 0.92)] for b in base]
+    sizes, own = np.array([len(s) for s in sets]), np.ones(len(sets), bool)
+    group = ngram_join.possible_groups(sizes, own, [ngram_join.outline(s).tobytes() for s in sets], 90)
+    assert all(group[i] == group[i + 3] >= 0 for i in range(3))
+    assert len(set(group.tolist())) == 3
+    alone = ngram_join.possible_groups(sizes[:3], own[:3], [ngram_join.outline(s).tobytes() for s in base], 90)
+    assert alone.tolist() == [-1, -1, -1]
+
+
 def test_one_of_each_group_stays(spark):
     text = prose(1)
     docs = documents(spark, [text, text, prose(2), None, text], [3, 1, 2, 5, 1])
@@ -151,6 +164,13 @@ def test_bpe_agrees_with_the_public_encoder(spark):
     for r in rows:
         text = texts[r["doc_id"]] or ""
         assert r["ids"] == known.encode_ordinary(text) and bytes(r["bytes"]) == text.encode()
+    digests = documents(spark, texts).select("doc_id", byte_bpe.round_trip(vocabulary).alias("r")).select("doc_id", "r.*")
+    for r in digests.collect():
+        text = texts[r["doc_id"]] or ""
+        ids = known.encode_ordinary(text)
+        assert r["n_tokens"] == len(ids)
+        assert r["ids_sha256"] == hashlib.sha256(",".join(map(str, ids)).encode()).hexdigest()
+        assert r["decoded_sha256"] == hashlib.sha256(text.encode()).hexdigest()
 
 
 def test_neighbours_match_brute_force(spark):
