@@ -225,3 +225,24 @@ def test_url_rules_and_templates(spark):
     got = {r["page_id"]: r for r in url_filter.judge_urls(rows).collect()}
     assert [got[i]["verdict"] for i in range(6)] == ["block", "allow", "block", "allow", "allow", "allow"]
     assert (got[36]["rule"], got[36]["verdict"], got[5]["host"]) == (None, "block", "")
+
+
+def test_url_branches_without_labels_follow_their_siblings(spark):
+    rules = {"bad.net/x/fr/": "block", "bad.net/x/es/": "block", "mixed.net/fr/": "block", "mixed.net/es/": "allow"}
+    urls = [f"http://bad.net/x/{lang}/{i}/a" for lang in ("fr", "es") for i in range(10)]
+    urls += [f"http://mixed.net/{lang}/{i}" for lang in ("fr", "es") for i in range(20)]
+    asked = ["bad.net/x/en/5/a", "bad.net/x/en/5/b", "bad.net/about", "mixed.net/en/5", "mixed.net/FR/5", "mixed.net/ES/5", "new.net/en/5", "bad.net"]
+    rows = spark.createDataFrame(list(enumerate(urls + ["http://" + u for u in asked])), "page_id bigint, url string")
+    got = {r["page_id"]: r for r in url_filter.judge_urls(rows, rules=rules).collect()}
+    found = [(got[len(urls) + i]["verdict"], got[len(urls) + i]["purity"]) for i in range(len(asked))]
+    assert len(got) == len(rows.collect())
+    assert found == [
+        ("block", 21 / 22),
+        ("allow", None),
+        ("allow", None),
+        ("allow", 0.5),
+        ("block", 21 / 22),
+        ("allow", 1 / 22),
+        ("allow", None),
+        ("allow", None),
+    ]
