@@ -19,8 +19,10 @@ reach the required overlap are kept.
 Equal sets are joined before the search, so exact copies cost one row each.
 A block too large for one task is cut into parts, each with the block's hub
 (the document with the fewest n-grams of its own). What links to the hub in its
-part needs no more comparison with the other parts; whatever does not is
-searched in every part. So no link between different texts is lost, though only
+part needs no more comparison with the other parts. Whatever does not is divided
+into parts of its own, and these are compared with every part in pairs, outlines
+first, so that no search holds more than two parts. Many sets that are almost
+similar enough still take as many comparisons as they have pairs. No link between different texts is lost, though only
 enough links to connect each group are given out.
 
 N-grams and sets are known by 64-bit hashes. Rows that repeat an id are separate
@@ -191,20 +193,24 @@ def possible_groups(sizes: np.ndarray, own: np.ndarray, outlines: list[bytes], p
     return np.where(np.bincount(roots, minlength=n)[roots] > 1, roots, -1)
 
 
-def _with_possible_partners(members: DataFrame, percent: int) -> DataFrame:
-    """Members of blocks that fit into one search, each group of possible partners as a block named by its smallest set."""
+def _with_possible_partners(members: DataFrame, percent: int, regroup: bool = True) -> DataFrame:
+    """Members of blocks that fit into one search, without those that have no possible partner.
+
+    With ``regroup``, each group of possible partners becomes a block named by its smallest set."""
     columns = ["block", "band", "set_id", "own", "place"]
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in whole_groups(frames, "key"):
             starts = np.flatnonzero(np.diff(frame["key"].to_numpy(), prepend=frame["key"].iloc[0] - 1))
             sizes, own, ids = frame["size"].to_numpy(), frame["own"].to_numpy(bool), frame["set_id"].to_numpy()
-            outlines, named = frame["outline"].tolist(), np.full(len(frame), -1)
+            outlines, named = frame["outline"].tolist(), frame["block"].to_numpy(copy=True)
+            kept = np.zeros(len(frame), bool)
             for a, b in zip(starts, np.append(starts[1:], len(frame))):
                 group = possible_groups(sizes[a:b], own[a:b], outlines[a:b], percent)
-                for g in np.unique(group[group >= 0]):
+                kept[a:b] = group >= 0
+                for g in np.unique(group[group >= 0]) if regroup else ():
                     named[a:b][group == g] = ids[a:b][group == g].min() & LABEL
-            yield frame.assign(block=named)[columns][named >= 0]
+            yield frame.assign(block=named)[columns][kept]
 
     keyed = members.withColumn("key", F.xxhash64("block", "band")).repartition("key").sortWithinPartitions("key")
     return keyed.mapInPandas(run, "block bigint, band bigint, set_id bigint, own boolean, place int")
@@ -229,12 +235,15 @@ def _search_blocks(rows: DataFrame, percent: int) -> DataFrame:
             return pd.DataFrame({c: pd.array([r[i] for r in out], "Int64") for i, c in enumerate(("src", "dst", "block", "band"))})
 
         held: list[tuple] = []
+        begun = 0
         for frame in frames:
             for row in frame.itertuples(index=False, name=None):
-                # A part is complete when the next one begins; small ones are searched together.
-                if len(held) >= PART and row[:3] != held[-1][:3]:
-                    yield searched(held)
-                    held = []
+                # A part is complete when the next one begins; small ones are searched together, large ones alone.
+                if held and row[:3] != held[-1][:3]:
+                    begun = len(held)
+                if begun and len(held) >= PART:
+                    yield searched(held[:begun])
+                    held, begun = held[begun:], 0
                 held.append(row)
         if held:
             yield searched(held)
@@ -244,6 +253,22 @@ def _search_blocks(rows: DataFrame, percent: int) -> DataFrame:
     return keyed.select(*columns).mapInPandas(run, "src bigint, dst bigint, block bigint, band bigint")
 
 
+def _pairs_of_parts(members: DataFrame, apart: DataFrame) -> DataFrame:
+    """Divide blocks anew, sets left apart from the others, and make a block of each two parts of which one was left apart."""
+    key = ["block", "band"]
+    marked = members.join(apart.withColumn("own", F.lit(True)), [*key, "set_id"], "left").withColumn("own", F.coalesce("own", F.lit(False)))
+    count = lambda rows: F.ceil(F.count_if(rows) / PART).cast("int")
+    counts = marked.groupBy(*key).agg(count(F.col("own")).alias("n_apart"), count(~F.col("own")).alias("n_rest")).where("n_apart > 0")
+    place = lambda n: F.pmod(F.xxhash64("set_id"), F.greatest(n, F.lit(1))).cast("int")
+    part = F.when(F.col("own"), place(F.col("n_apart"))).otherwise(F.col("n_apart") + place(F.col("n_rest")))
+    n_others = F.when(F.col("own"), F.col("n_apart") + F.col("n_rest")).otherwise(F.col("n_apart"))
+    placed = marked.join(counts, key).withColumn("part", part).withColumn("other", F.explode(F.sequence(F.lit(0), n_others - 1)))
+    # A part meets itself in each of its pairs.
+    placed = placed.where("part != other OR n_apart + n_rest = 1")
+    pair = F.xxhash64("block", "band", F.least("part", "other"), F.greatest("part", "other"))
+    return placed.select(pair.alias("block"), "band", "set_id", "own", F.lit(0).alias("place"))
+
+
 def connected_sets(links: DataFrame) -> DataFrame:
     """(set_id, group) for each set in links (src, dst): the smallest set id that it reaches.
 
@@ -322,8 +347,9 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     links = result.where("dst IS NOT NULL").select("src", "dst")
     apart = result.where("dst IS NULL").select("block", "band", F.col("src").alias("set_id")).distinct()
     if not apart.isEmpty():
-        again = rows.where("parts > 1").join(apart.withColumn("apart", F.lit(True)), ["block", "band", "set_id"], "left")
-        again = again.withColumn("part", F.explode(F.when(F.col("is_hub") | F.col("apart"), everywhere).otherwise(own_part)))
+        pairs = _pairs_of_parts(rows.where("parts > 1").select("block", "band", "set_id"), apart)
+        again = materialize(_with_possible_partners(pairs.join(outlines, "set_id"), percent, regroup=False), "ngram-pairs")
+        again = again.select("block", "band", F.lit(0).alias("part"), F.lit(1).alias("parts"), F.lit(False).alias("is_hub"), "set_id")
         links = links.unionByName(_search_blocks(again.join(grams, "set_id"), percent).where("dst IS NOT NULL").select("src", "dst"))
     links = materialize(links.distinct(), "ngram-all-links")
 

@@ -110,6 +110,27 @@ def test_near_duplicates_match_all_pairs(spark, monkeypatch, part):
     assert got == brute_groups(list(enumerate(texts)), 3, 90)
 
 
+def test_no_search_holds_more_than_two_parts(spark, monkeypatch):
+    search = ngram_join.search
+
+    def bounded(sets, percent):
+        assert len(sets) <= 120, f"more than two parts of about 40: {len(sets)}"
+        return search(sets, percent)
+
+    monkeypatch.setattr(ngram_join, "PART", 40)
+    monkeypatch.setattr(ngram_join, "search", bounded)
+    # Pages of one template with 7 % of their own are not similar enough; every page has one near copy.
+    texts = []
+    for copy in range(2):
+        for page in range(120):
+            words = [f"w{i}" for i in range(300)]
+            words[100:119] = [f"p{page}x{i}" for i in range(19)]
+            words[110] += f"c{copy}"
+            texts.append(" ".join(words))
+    got = ngram_join.near_duplicates(documents(spark, texts), 3, 90).collect()
+    assert {r["doc_id"]: r["component_id"] for r in got} == {i: i % 120 for i in range(240)}
+
+
 def test_outlines_keep_every_linked_pair_together():
     rng = np.random.default_rng(0)
     base = [np.unique(rng.integers(0, 1 << 63, n).astype(np.uint64) * np.uint64(2)) for n in (60, 500, 560)]
