@@ -6,9 +6,10 @@ side of random planes they lie on. NN-descent then improves it by joins: the
 neighbours of a node, in both directions, meet there and are compared with each
 other, and each keeps the nearest it has met.
 
-A query starts at the nearest of a bounded number of fixed nodes and goes
-through the graph greedily: in each round the best nodes found so far give their
-neighbours, until none of the best is new.
+A query starts at its own node and at the nearest of a bounded number of fixed
+nodes, and goes through the graph greedily: in each round the best nodes found so
+far give their neighbours, until none of the best is new. Links are followed in
+both directions, as a node may be among the nearest of none of its neighbours.
 
 Nearness is Euclidean distance in double precision. Vectors that are null, zero,
 or hold null or non-finite components take no part, neither do rows without an
@@ -150,19 +151,23 @@ def _distance(a: pd.Series, b: pd.Series) -> pd.Series:
 
 
 def walk(queries: DataFrame, graph: DataFrame, vectors: DataFrame, beam: int = BEAM) -> DataFrame:
-    """(query_id, node, score): the best nodes that greedy search finds for (query_id, target)."""
+    """(query_id, node, score): the best nodes that greedy search finds for (query_id, node, target)."""
     distance = F.pandas_udf(_distance, "double")
     best = Window.partitionBy("query_id").orderBy("score", "node")
+    links = graph.select("node", F.explode("near").alias("near"))
+    links = materialize(links.unionByName(links.select(F.col("near").alias("node"), F.col("node").alias("near"))).distinct(), "both-directions")
     # Both the number of starts and the vectors' length are bounded.
     starts = vectors.orderBy("node").limit(STARTS).agg(F.collect_list(F.struct("node", "vector")).alias("s"))
     begun = queries.join(F.broadcast(starts)).select("query_id", "target", F.explode("s").alias("s"))
     found = begun.select("query_id", F.col("s.node").alias("node"), distance("target", "s.vector").alias("score"))
-    found = found.withColumn("n", F.row_number().over(best)).where("n <= 10").drop("n").withColumn("seen", F.lit(False))
+    found = found.withColumn("n", F.row_number().over(best)).where("n <= 10").drop("n")
+    found = found.unionByName(queries.select("query_id", "node", F.lit(0.0).alias("score"))).distinct().withColumn("seen", F.lit(False))
+    targets = queries.select("query_id", "target")
     found = materialize(found, "search")
     while not found.where("NOT seen").isEmpty():
-        fresh = found.where("NOT seen").join(graph, "node").select("query_id", F.explode("near").alias("node")).distinct()
+        fresh = found.where("NOT seen").join(links, "node").select("query_id", F.col("near").alias("node")).distinct()
         fresh = fresh.join(found.select("query_id", "node"), ["query_id", "node"], "left_anti")
-        fresh = fresh.join(vectors, "node").join(queries, "query_id").select("query_id", "node", distance("target", "vector").alias("score"), F.lit(False).alias("seen"))
+        fresh = fresh.join(vectors, "node").join(targets, "query_id").select("query_id", "node", distance("target", "vector").alias("score"), F.lit(False).alias("seen"))
         both = found.withColumn("seen", F.lit(True)).unionByName(fresh)
         found = materialize(both.withColumn("n", F.row_number().over(best)).where(F.col("n") <= beam).drop("n"), "search")
     return found.drop("seen")
@@ -174,7 +179,7 @@ def nearest(rows: DataFrame, is_query, k: int = 10) -> DataFrame:
     graph = build_graph(vectors)
     vector = F.col("embedding").cast("array<double>")
     asked = rows.where(is_query).select(F.col("vec_id").cast("bigint").alias("query_id"), vector.alias("target"), F.xxhash64(vector).alias("node"))
-    queries = materialize(asked.join(vectors.select("node"), "node", "left_semi").drop("node").dropDuplicates(["query_id"]), "queries")
+    queries = materialize(asked.join(vectors.select("node"), "node", "left_semi").dropDuplicates(["query_id"]), "queries")
     found = walk(queries, graph, vectors).join(ids, "node").where("vec_id != query_id")
     # An id with several vectors counts by its nearest.
     found = found.groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))

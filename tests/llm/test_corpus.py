@@ -208,6 +208,16 @@ def test_neighbours_match_brute_force(spark):
     assert len(found) == 40 and hits >= 36
 
 
+def test_neighbours_in_groups_that_link_only_within(spark, monkeypatch):
+    monkeypatch.setattr(neighbour_graph, "STARTS", 3)
+    rng = np.random.default_rng(1)
+    x = np.repeat(rng.normal(size=(12, 8)) * 100, 40, axis=0) + rng.normal(size=(480, 8))
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id bigint, embedding array<double>")
+    found = {(r["query_id"], r["vec_id"]) for r in neighbour_graph.nearest(rows, F.col("vec_id") % 40 == 0, 10).collect()}
+    want = {(q, int(i)) for q in range(0, 480, 40) for i in np.argsort(((x - x[q]) ** 2).sum(axis=1))[1:11]}
+    assert len(found & want) >= 0.95 * len(want)
+
+
 def test_archives_hold_every_page_and_the_index_is_in_order(spark):
     page = "<p>" + "shared " * 30
     rows = [(i, f"http://www.site{i % 3}.org/{i % 5}", page if i % 2 else f"é{i}\r\n\r\n") for i in range(40)] + [(99, None, None)]
