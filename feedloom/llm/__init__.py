@@ -12,6 +12,9 @@ Each module holds one operator; ``queries`` applies them to whole tables:
 - ``warc_archive``: WARC archives and their merged capture index
 - ``license_scan``: license statements in texts
 - ``url_filter``: URL verdicts from rules and path templates
+- ``prefix_trie``: what conversations share at their beginning
+- ``sequence_packing``: documents packed into sequences of equal length
+- ``phrase_mining``: phrases that occur more often than chance
 """
 
 import sys

@@ -204,7 +204,7 @@ def collocations(docs: DataFrame, least: int = 100, top: int = 2000) -> DataFram
     texts = docs.select(lang.alias("lang"), utf8("text").alias("text"), F.pmod(F.monotonically_increasing_id(), F.lit(SHARDS)).alias("shard"))
     path = scratch_path(docs.sparkSession, "phrase-texts")
     texts.write.partitionBy("shard").parquet(path)
-    stored = docs.sparkSession.read.parquet(path)
+    stored = docs.sparkSession.read.schema(texts.schema).parquet(path)
     counts, frequent = count_phrases([stored.where(F.col("shard") == i).select("lang", "text") for i in range(SHARDS)], least)
     named = phrase_texts(stored.select("lang", "text"), frequent)
     found = materialize(counts.join(named, "phrase").select("lang", F.split("words", " ").alias("words"), "n"), "phrases")

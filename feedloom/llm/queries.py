@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedloom.llm import byte_bpe, license_scan, line_dedup, neighbour_graph, ngram_join, quality_classifier, quality_rules, source_mixing, url_filter, warc_archive
+from feedloom.llm import byte_bpe, license_scan, line_dedup, neighbour_graph, ngram_join, phrase_mining, quality_classifier, quality_rules, sequence_packing, source_mixing, url_filter, warc_archive
 from feedloom.llm.text import use_small_batches
 from feedloom.session import scratch_path
 
@@ -102,3 +102,14 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten nearest vectors found for every hundredth id."""
     return neighbour_graph.nearest(_table(spark, data_dir, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's pieces and their places in sequences of 4096 tokens."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        return sequence_packing.packed(_table(spark, data_dir, "documents"), file.read())
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words most exceed what chance would bring together."""
+    return phrase_mining.collocations(_table(spark, data_dir, "documents"))
