@@ -51,31 +51,29 @@ def worker_memory(name: str, make: Callable[[], object]) -> object:
     return getattr(kept, name)
 
 
-class Encoder:
+class Encoder(dict):
     """Texts to token ids by a tokenizer that drops white space, remembering the stretches between."""
 
     def __init__(self, definition: str):
         from tokenizers import Tokenizer
 
+        super().__init__()
         self.tokenizer = Tokenizer.from_str(definition)
         # Strings of special tokens in a text are ordinary text.
         self.tokenizer.encode_special_tokens = True
         self.stretches = re.compile(STRETCH).findall
-        self.known: dict[str, bytes] = {}
+
+    def __missing__(self, stretch: str) -> bytes:
+        ids = np.array(self.tokenizer.encode(stretch, add_special_tokens=False).ids, "<u4").tobytes()
+        if len(stretch) <= LONGEST_REMEMBERED:
+            self[stretch] = ids
+        return ids
 
     def encode(self, text: str) -> bytes:
         """The text's ids as little-endian 32-bit numbers."""
-        if len(self.known) > REMEMBERED:
-            self.known = {}
-        found = self.stretches(text)
-        new = [s for s in set(found) if s not in self.known]
-        if new:
-            ids = [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch(new, add_special_tokens=False)]
-            self.known.update((s, i) for s, i in zip(new, ids) if len(s) <= LONGEST_REMEMBERED)
-            if max(map(len, new)) > LONGEST_REMEMBERED:
-                made = dict(zip(new, ids))
-                return b"".join([made[s] if s in made else self.known[s] for s in found])
-        return b"".join(map(self.known.__getitem__, found))
+        if len(self) > REMEMBERED:
+            self.clear()
+        return b"".join(map(self.__getitem__, self.stretches(text)))
 
 
 def tokenized(definition: str, text: str = "text", capacity: int = CAPACITY) -> Column:
