@@ -80,51 +80,48 @@ def held_texts(frames: Iterator[pd.DataFrame]) -> Iterator[tuple[list[bytes], np
         yield words, np.repeat(np.array(langs, np.uint64), lengths)
 
 
-def phrases_by_length(words: list[bytes], langs: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For 0 to ``LONGEST`` words: where phrases of that length start, and a hash for every place.
+def phrases_by_length(words: list[bytes], langs: np.ndarray, frequent: np.ndarray | None, earlier: np.ndarray | None = None) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For 0 to ``LONGEST`` words, the places whose phrase of that length has frequent parts: (starts, hashes, before).
 
-    The phrase without words starts wherever a word does, so it counts the words."""
+    ``before`` tells where the parts had their bits in the bitmap ``earlier`` as well. The phrase
+    without words starts wherever a word does, so it counts the words; it and the words have no parts.
+    """
     from xxhash import xxh3_64_intdigest
 
     hashes = np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
-    word = hashes != np.uint64(xxh3_64_intdigest(END))
-    phrases, whole = langs.copy(), word.copy()
-    yield np.flatnonzero(word), phrases
-    for n in range(1, LONGEST + 1):
-        # A shorter array than before: the last places have no phrase of this length.
-        last = len(words) - n + 1
-        phrases = longer(phrases[:last], hashes[n - 1 :])
-        whole = whole[:last] & word[n - 1 :]
-        yield np.flatnonzero(whole), phrases
+    starts = np.flatnonzero(hashes != np.uint64(xxh3_64_intdigest(END)))
+    phrases = langs[starts]
+    before = np.full(len(starts), earlier is not None)
+    yield starts, phrases, before
+    phrases = longer(phrases, hashes[starts])
+    yield starts, phrases, before
+    for n in range(2, LONGEST + 1):
+        if frequent is None:
+            return
+        set_now = is_set(frequent, phrases)
+        starts, phrases, before = starts[set_now], phrases[set_now], before[set_now]
+        if earlier is not None:
+            before &= is_set(earlier, phrases)
+        # Both parts are there where the next place is taken too; ends of pieces have places of their own.
+        both = np.flatnonzero(np.diff(starts) == 1)
+        before = before[both] & before[both + 1]
+        starts = starts[both]
+        phrases = longer(phrases[both], hashes[starts + n - 1])
+        yield starts, phrases, before
 
 
 def scan(shard: DataFrame, frequent: np.ndarray | None, earlier: np.ndarray | None) -> DataFrame:
-    """(phrase, n): how often each phrase that is to be counted now occurs in the shard.
+    """(phrase, n): how often each phrase that is to be counted now occurs in parts of the shard.
 
-    ``frequent`` is the bitmap of now, ``earlier`` that of one cycle ago; None stands for no bits."""
+    ``frequent`` is the bitmap of now, ``earlier`` that of one cycle ago; None stands for the time before the first scan."""
 
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for words, langs in held_texts(frames):
-            found, before = [], None
-            for n, (starts, phrases) in enumerate(phrases_by_length(words, langs)):
-                if n < 2:
-                    if earlier is None:
-                        found.append(phrases[starts])
-                elif frequent is None:
-                    break
-                else:
-                    both = is_set(frequent, before[starts])
-                    starts = starts[both]
-                    starts = starts[is_set(frequent, before[starts + 1])]
-                    if earlier is not None:
-                        starts = starts[~(is_set(earlier, before[starts]) & is_set(earlier, before[starts + 1]))]
-                    found.append(phrases[starts])
-                before = phrases
-            if found:
-                unique, counts = np.unique(np.concatenate(found), return_counts=True)
-                yield pd.DataFrame({"phrase": unique.view(np.int64), "n": counts})
-
-    return shard.mapInPandas(count, "phrase bigint, n bigint").groupBy("phrase").agg(F.sum("n").alias("n"))
+            found = [phrases[~before] for _, phrases, before in phrases_by_length(words, langs, frequent, earlier)]
+            unique, counts = np.unique(np.concatenate(found), return_counts=True)
+            yield pd.DataFrame({"phrase": unique.view(np.int64), "n": counts})
+
+    return shard.mapInPandas(count, "phrase bigint, n bigint")
 
 
 def bitmap_of(phrases: DataFrame, bits: int) -> np.ndarray:
@@ -148,8 +145,8 @@ def count_phrases(shards: list[DataFrame], least: int) -> tuple[DataFrame, np.nd
         if now > cycle and earlier is None:
             earlier = np.zeros(bits // 8, np.uint8)
         found = scan(shards[(now - 1) % cycle], bitmaps[-1], earlier).withColumn("since", F.lit(now))
-        if counts is not None:
-            found = counts.unionByName(found).groupBy("phrase").agg(F.sum("n").alias("n"), F.min("since").alias("since"))
+        found = found if counts is None else counts.unionByName(found)
+        found = found.groupBy("phrase").agg(F.sum("n").alias("n"), F.min("since").alias("since"))
         # What has been through all shards and is still rare stays so.
         counts = materialize(found.where((F.col("n") >= least) | (F.col("since") > now - cycle + 1)), "phrase-counts")
         if now == 1:
@@ -163,35 +160,46 @@ def count_phrases(shards: list[DataFrame], least: int) -> tuple[DataFrame, np.nd
                 return counts.where(F.col("n") >= least).select("phrase", "n"), bitmaps[-1]
 
 
-def phrase_texts(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
-    """(phrase, lang, words) for each phrase whose bit is set."""
+def phrase_texts(docs: DataFrame, wanted: np.ndarray, frequent: np.ndarray) -> DataFrame:
+    """(phrase, lang, words) for each phrase in the texts whose bit is set in ``wanted``."""
 
     def name(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         from xxhash import xxh3_64_intdigest
 
-        languages: dict[int, bytes] = {}
+        languages: dict[int, str] = {}
 
         def noted(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for frame in frames:
-                languages.update((xxh3_64_intdigest(lang), lang) for lang in frame["lang"].unique())
+                languages.update((xxh3_64_intdigest(lang), lang.decode()) for lang in frame["lang"].unique())
                 yield frame
 
         known = np.zeros(0, np.uint64)
         for words, langs in held_texts(noted(frames)):
-            for n, (starts, phrases) in enumerate(phrases_by_length(words, langs)):
-                starts = starts[is_set(frequent, phrases[starts])]
-                new, first = np.unique(phrases[starts], return_index=True)
+            for n, (starts, phrases, _) in enumerate(phrases_by_length(words, langs, frequent)):
+                asked = is_set(wanted, phrases)
+                new, first = np.unique(phrases[asked], return_index=True)
                 fresh = ~np.isin(new, known, assume_unique=True)
                 known = np.concatenate((known, new[fresh]))
-                at = starts[first[fresh]].tolist()
+                at = starts[asked][first[fresh]].tolist()
                 texts = [b" ".join(words[i : i + n]).decode("utf-8", "replace") for i in at]
-                names = [languages[lang].decode() for lang in langs[at].tolist()]
+                names = [languages[lang] for lang in langs[at].tolist()]
                 yield pd.DataFrame({"phrase": new[fresh].view(np.int64), "lang": pd.Series(names, dtype=object), "words": pd.Series(texts, dtype=object)})
 
     named = docs.mapInPandas(name, "phrase bigint, lang string, words string")
     return named.groupBy("phrase").agg(F.min("lang").alias("lang"), F.min("words").alias("words"))
 
 
+def with_texts(counts: DataFrame, shards: list[DataFrame], frequent: np.ndarray) -> DataFrame:
+    """The phrases with their language and words, from the first shard where each occurs."""
+    found, wanted = None, frequent
+    for shard in shards:
+        named = materialize(counts.join(phrase_texts(shard, wanted, frequent), "phrase"), "phrase-names")
+        found = named if found is None else found.unionByName(named)
+        # What shares its bit with a phrase still without a text is named again.
+        wanted = bitmap_of(counts.join(found, "phrase", "left_anti"), 8 * len(frequent))
+    return found.dropDuplicates(["phrase"])
+
+
 def collocations(docs: DataFrame, least: int = 100, top: int = 2000) -> DataFrame:
     """The ``top`` phrases of two to five words of each language, by how much more often than chance they occur.
 
@@ -205,9 +213,10 @@ def collocations(docs: DataFrame, least: int = 100, top: int = 2000) -> DataFram
     path = scratch_path(docs.sparkSession, "phrase-texts")
     texts.write.partitionBy("shard").parquet(path)
     stored = docs.sparkSession.read.schema(texts.schema).parquet(path)
-    counts, frequent = count_phrases([stored.where(F.col("shard") == i).select("lang", "text") for i in range(SHARDS)], least)
-    named = phrase_texts(stored.select("lang", "text"), frequent)
-    found = materialize(counts.join(named, "phrase").select("lang", F.split("words", " ").alias("words"), "n"), "phrases")
+    shards = [stored.where(F.col("shard") == i).select("lang", "text") for i in range(SHARDS)]
+    counts, frequent = count_phrases(shards, least)
+    found = with_texts(counts, shards, frequent)
+    found = materialize(found.select("lang", F.split("words", " ").alias("words"), "n"), "phrases")
 
     total = found.where(F.col("words")[0] == "").select("lang", F.col("n").alias("total"))
     phrases = found.where(F.col("words")[0] != "").select("lang", F.array_join("words", " ").alias("phrase"), "words", "n")
