@@ -13,8 +13,11 @@ def conform_value(c: Column, found: T.DataType, dtype: T.DataType) -> Column:
     Spark casts structs by field position; data read with an inferred schema
     orders fields alphabetically, so nested values are rebuilt field by field.
     Missing fields become typed nulls, extra fields are dropped, and leaves
-    that cannot be cast become null.
+    that cannot be cast become null. A value that already has the type is left
+    as it is, so that Spark reads only the fields that are used.
     """
+    if found == dtype:
+        return c
     if isinstance(dtype, T.StructType):
         if not isinstance(found, T.StructType):
             return F.lit(None).cast(dtype)
@@ -30,14 +33,10 @@ def conform_value(c: Column, found: T.DataType, dtype: T.DataType) -> Column:
         if not isinstance(found, T.ArrayType):
             return F.lit(None).cast(dtype)
         inner_found, inner = found.elementType, dtype.elementType
-        if inner_found == inner:
-            return c
         if isinstance(inner, T.StructType) and not isinstance(inner_found, T.StructType):
             # An array inferred from empty arrays only: it holds no objects.
             return F.when(c.isNotNull(), F.array().cast(dtype))
         return F.transform(c, lambda x: conform_value(x, inner_found, inner))
-    if found == dtype:
-        return c
     if isinstance(found, (T.StructType, T.ArrayType, T.MapType)):
         return F.lit(None).cast(dtype)
     return c.try_cast(dtype)

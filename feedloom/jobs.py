@@ -33,6 +33,7 @@ from feedloom.plans import similarity as SIM
 from feedloom.session import materialize, scratch_path, use_utc
 from feedloom.sources import raw as RAW
 from feedloom.sources.feed import read_feed
+from feedloom.sources.store import TableStore
 from feedloom.streaming import feed_stream as ST
 from feedloom.sources.targets import Target, as_signed_ids, read_table
 
@@ -144,7 +145,7 @@ def refresh_event_tables_job(spark: SparkSession, data_dir: str, target: Target
 
 
 def load_with_quarantine_job(
-    spark: SparkSession, data_dir: str, target: Target | None = None, run_id: str = "feed"
+    spark: SparkSession, data_dir: str, target: Target | None = None, run_id: str | None = None
 ) -> DataFrame:
     """Load the rows passing every rule; quarantine the rest with reasons."""
     return L.load_with_quarantine(built_tables(spark, data_dir), target or _scratch_target(spark, "quarantine"), run_id)
@@ -265,11 +266,21 @@ def label_name_collisions_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.label_name_collisions(E.labels(feed_of(spark, data_dir)))
 
 
-def label_ids_with_registry_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stable label ids: registry names keep theirs, new feed names follow the largest."""
-    registry = read_input(spark, data_dir, "label_registry").select("label_id", "name")
-    names = E.label_rows(feed_of(spark, data_dir)).select("name")
-    return assign_keys(names, "name", "label_id", existing=registry).select("label_id", "name", "is_new")
+def label_ids_with_registry_job(spark: SparkSession, data_dir: str, target: Target | None = None) -> DataFrame:
+    """Stable label ids: registry names keep theirs, new feed names follow the largest.
+
+    The new labels are appended to the target's labels table, which by default
+    starts as the registry.
+    """
+    store = known_target(spark, data_dir, target)
+    version = store.version()
+    existing = store.read(M.TARGET_SCHEMAS, version)["labels"]
+    rows = E.label_rows(feed_of(spark, data_dir))
+    ids = materialize(assign_keys(rows.select("name"), "name", "label_id", existing=existing.select("name", "label_id")), "label-ids")
+    new = rows.join(ids.where("is_new").select("name", "label_id"), "name")
+    folder = store.write(M.in_target_types(new, "labels"), "labels")
+    store.publish(version, {"labels": [*version["tables"].get("labels", []), folder]})
+    return ids.select("label_id", "name", "is_new")
 
 
 def read_label_registry_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -293,15 +304,47 @@ def body_length_quantiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- merges and exports ----------------------------------------------------------------
 
 
-def upsert_users_job(spark: SparkSession, data_dir: str, loaded_at=None) -> DataFrame:
-    """The users table after merging the feed's users into the known ones."""
-    stamp = loaded_at or datetime.now(timezone.utc).replace(microsecond=0)
-    return M.upsert_users(read_input(spark, data_dir, "known_users"), E.users(feed_of(spark, data_dir)), stamp)
+def known_target(spark: SparkSession, data_dir: str, target: Target | None = None) -> TableStore:
+    """The target to merge into; one without tables starts with the known users, issues and labels."""
+    store = TableStore(spark, target or _scratch_target(spark, "merge"))
+    version = store.version()
+    if not version["tables"]:
+        known = {"users": "known_users", "issues": "known_issues", "labels": "label_registry"}
+        store.publish(version, {t: [store.write(M.in_target_types(read_input(spark, data_dir, n), t), t)] for t, n in known.items()})
+    return store
+
+
+def run_time(loaded_at: datetime | None) -> datetime:
+    return loaded_at or datetime.now(timezone.utc).replace(microsecond=0)
+
+
+def upsert_users_job(spark: SparkSession, data_dir: str, loaded_at=None, target: Target | None = None) -> DataFrame:
+    """Merge the feed's users into the target's users table; returns that table."""
+    store = known_target(spark, data_dir, target)
+    return M.merge_tables(store, {"users": E.users(feed_of(spark, data_dir))}, run_time(loaded_at))["users"]
 
 
-def upsert_issues_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The issues table after merging the feed's latest snapshots into the known ones."""
-    return M.upsert_issues(read_input(spark, data_dir, "known_issues"), E.issues(feed_of(spark, data_dir)))
+def upsert_issues_job(spark: SparkSession, data_dir: str, target: Target | None = None) -> DataFrame:
+    """Merge the feed's latest snapshots into the target's issues table; returns the merged table.
+
+    The result has 64-bit numbers, which the target's own columns may not hold.
+    """
+    store = known_target(spark, data_dir, target)
+    issues = E.issues(feed_of(spark, data_dir))
+    merged = materialize(M.upsert_issues(store.read(M.TARGET_SCHEMAS)["issues"], issues), "merged-issues")
+    M.merge_tables(store, {"issues": merged}, None)
+    return merged
+
+
+def merge_into_target_job(spark: SparkSession, data_dir: str, loaded_at=None, target: Target | None = None) -> DataFrame:
+    """Whole job: merge the feed into a target that holds users, issues and labels already.
+
+    Rows that break a rule are quarantined. Label names that differ only in case
+    or accents are one label. Returns the target's labels per issue, by id and name.
+    """
+    store = known_target(spark, data_dir, target)
+    after = M.merge_into_target(built_tables(spark, data_dir), store, run_time(loaded_at))
+    return after["issue_labels"].join(after["labels"].select("label_id", "name"), "label_id").select("issue_id", "label_id", "name")
 
 
 SPLIT_AT = "2026-03-16T00:00:00Z"

@@ -2,25 +2,27 @@
 quarantining loads and loads that resume after a stop.
 
 All validation runs before the first write, as Spark jobs over the whole
-tables, so a bad batch never leaves a half-loaded target. Reports are small
-frames of per-table numbers.
+tables, so a bad batch never leaves a half-loaded target. In file targets all
+tables change at once (:mod:`feedloom.sources.store`); databases are written
+table by table, parents first. Every column is stored in its declared type.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedloom.model import SPECS, TABLE_NAMES, TableSpec
+from feedloom.model import SPECS, TABLE_NAMES, TableSpec, target_schema
 from feedloom.operators.relational import row_counts, union_all
-from feedloom.plans.checks import bound_checks, check_all, row_key, violation_counts
-from feedloom.session import ScratchTables, materialize
-from feedloom.sources.targets import Target, read_table, write_table
+from feedloom.plans.checks import bound_checks, check_all, conform, row_key, violation_counts
+from feedloom.session import ScratchTables
+from feedloom.sources.store import TableStore
+from feedloom.sources.targets import Target, write_table
 
 REPORT_SCHEMA = T.StructType(
     [
@@ -40,22 +42,29 @@ QUARANTINE_SCHEMA = T.StructType(
     ]
 )
 
-RUN_COLUMN = "load_run"
 QUARANTINE_TABLE = "quarantine"
+STORED_SCHEMAS = {name: target_schema(spec) for name, spec in SPECS.items()} | {QUARANTINE_TABLE: QUARANTINE_SCHEMA}
 
+# Tasks that share the rows of one key value when its failures are looked up.
+KEY_SPREAD = 16
 
-def materialize_tables(tables: Mapping[str, DataFrame], scratch: ScratchTables | None = None) -> dict[str, DataFrame]:
+
+def each(names, work) -> dict:
+    """``work(name)`` for every name, submitted together so that small tables share the cluster."""
+    names = list(names)
+    with ThreadPoolExecutor(max_workers=len(names) or 1) as pool:
+        futures = {n: pool.submit(work, n) for n in names}
+        return {n: f.result() for n, f in futures.items()}
+
+
+def materialize_tables(tables: Mapping[str, DataFrame], scratch: ScratchTables) -> dict[str, DataFrame]:
     """Each table computed once and stored in the checkpoint folder.
 
     Checks and writes then read the stored tables, so the feed is scanned
     once per table however many rules run, and an executor lost during the
-    load never sends Spark back to the feed. The eight writes are independent
-    and are submitted together, so small tables share the cluster.
+    load never sends Spark back to the feed.
     """
-    store = scratch.materialize if scratch is not None else materialize
-    with ThreadPoolExecutor(max_workers=len(tables) or 1) as pool:
-        futures = {n: pool.submit(store, t, f"table-{n}") for n, t in tables.items()}
-        return {n: f.result() for n, f in futures.items()}
+    return each(tables, lambda n: scratch.materialize(tables[n], f"table-{n}"))
 
 
 def table_counts(tables: Mapping[str, DataFrame]) -> dict[str, int]:
@@ -70,16 +79,56 @@ def _report(spark: SparkSession, counts: dict, bad: dict, written: dict) -> Data
     return spark.createDataFrame(rows, REPORT_SCHEMA)
 
 
-def write_parents_first(names, write) -> None:
+def dependency_levels(names, specs: Mapping[str, TableSpec] = SPECS) -> list[list[str]]:
+    """Tables grouped so every table comes after all tables it references."""
+    level: dict[str, int] = {}
+    for name in TABLE_NAMES:
+        if name in names:
+            parents = [fk.parent for fk in specs[name].foreign_keys if fk.parent in names]
+            level[name] = 1 + max((level[p] for p in parents), default=-1)
+    return [[n for n in TABLE_NAMES if level.get(n) == i] for i in range(max(level.values(), default=-1) + 1)]
+
+
+def write_parents_first(names, write) -> dict:
     """Call ``write(name)`` for each table, a level of the foreign-key DAG at a time.
 
     A table starts only after every table it references has finished; the
     tables of one level are written concurrently.
     """
+    out = {}
     for group in dependency_levels(set(names)):
-        with ThreadPoolExecutor(max_workers=len(group)) as pool:
-            for f in [pool.submit(write, n) for n in group]:
-                f.result()
+        out |= each(group, write)
+    return out
+
+
+def _write(tables: Mapping[str, DataFrame], target: Target, replace: bool) -> None:
+    """Append the tables to the target, or replace its contents."""
+    spark = next(iter(tables.values())).sparkSession
+    rows = {n: conform(t, SPECS[n]) for n, t in tables.items()}
+    if target.is_files:
+        store = TableStore(spark, target)
+        before = store.version()
+        folders = write_parents_first(rows, lambda n: store.write(rows[n], n))
+        kept = {} if replace else before["tables"]
+        store.publish(before, {n: [*kept.get(n, []), f] for n, f in folders.items()})
+    elif replace:
+        emptied = Target(target.format, target.location, {**target.options, "truncate": "true"})
+        for name, df in rows.items():
+            write_table(df, emptied, name, "overwrite")
+    else:
+        write_parents_first(rows, lambda n: write_table(rows[n], target, n, "append"))
+
+
+def _validated(tables: Mapping[str, DataFrame], target: Target, replace: bool) -> DataFrame:
+    spark = next(iter(tables.values())).sparkSession
+    with ScratchTables(spark) as scratch:
+        kept = materialize_tables(tables, scratch)
+        counts = table_counts(kept)
+        bad = violation_counts(check_all(kept))
+        todo = [n for n in TABLE_NAMES if n in kept and (replace or counts[n])] if not sum(bad.values()) else []
+        if todo:
+            _write({n: kept[n] for n in todo}, target, replace)
+    return _report(spark, counts, bad, dict.fromkeys(todo, True))
 
 
 def load(tables: Mapping[str, DataFrame], target: Target) -> DataFrame:
@@ -88,226 +137,158 @@ def load(tables: Mapping[str, DataFrame], target: Target) -> DataFrame:
     Nothing is written if any rule fails. Returns one row per table: ``step``,
     ``table_name``, ``n_rows``, ``n_violations``, ``written``.
     """
-    spark = next(iter(tables.values())).sparkSession
-    with ScratchTables(spark) as scratch:
-        kept = materialize_tables(tables, scratch)
-        counts = table_counts(kept)
-        bad = violation_counts(check_all(kept))
-        clean = sum(bad.values()) == 0
-        written = {}
-        if clean:
-            todo = [n for n in TABLE_NAMES if counts[n] > 0]
-            write_parents_first(todo, lambda n: write_table(kept[n], target, n, "append"))
-            written = {n: True for n in todo}
-    return _report(spark, counts, bad, written)
+    return _validated(tables, target, replace=False)
 
 
 def refresh(tables: Mapping[str, DataFrame], target: Target) -> DataFrame:
     """Replace the target's eight tables with these, so a rerun changes nothing.
 
     Validates first and leaves the target untouched on any violation.
-    Otherwise every table is overwritten, empty ones included, which end with
-    no rows. File targets replace each table folder through the file
-    committer; JDBC targets are truncated (``truncate=true`` keeps the
-    declared schema), which requires the store to allow it under its
-    foreign keys.
+    Otherwise every table is replaced, empty ones included, which end with no
+    rows. Readers of a file target see all old tables until all new ones are
+    there. JDBC targets are truncated (``truncate=true`` keeps the declared
+    schema), which requires the store to allow it under its foreign keys.
     """
-    spark = next(iter(tables.values())).sparkSession
-    with ScratchTables(spark) as scratch:
-        kept = materialize_tables(tables, scratch)
-        counts = table_counts(kept)
-        bad = violation_counts(check_all(kept))
-        clean = sum(bad.values()) == 0
-        written = {}
-        if clean:
-            for name in TABLE_NAMES:
-                t = target if target.is_files else Target(target.format, target.location, {**target.options, "truncate": "true"})
-                write_table(kept[name], t, name, "overwrite")
-                written[name] = True
-    return _report(spark, counts, bad, written)
+    return _validated(tables, target, replace=True)
 
 
 # --- quarantine -----------------------------------------------------------------
 
 
-def _flag_table(
-    name: str, table: DataFrame, spec: TableSpec, flagged: Mapping[str, DataFrame], store=materialize
-) -> DataFrame:
-    """One table with ``_row_key`` and ``_rules``, given its parents' flagged tables."""
-    df = table.persist(StorageLevel.MEMORY_AND_DISK)
-    rules = [F.when(F.col(c.name).isNull(), F.lit(f"not_null:{c.name}")) for c in spec.columns if c.required]
-    rules += [F.when(cond, F.lit(f"{rule}:{col}")) for cond, rule, col in bound_checks(spec)]
-    for i, key in enumerate(spec.unique_keys):
-        flag = f"_dup{i}"
-        cond = F.lit(True)
-        for k in key:
-            cond = cond & F.col(k).isNotNull()
-        dups = df.where(cond).groupBy(*key).count().where(F.col("count") > 1).select(*key, F.lit(True).alias(flag))
-        df = df.join(dups, list(key), "left")
-        rules.append(F.when(F.col(flag), F.lit(f"unique:{','.join(key)}")))
-    for j, fk in enumerate(spec.foreign_keys):
-        if fk.parent not in flagged:
-            continue
-        flag = f"_orphan{j}"
-        parent_keys = flagged[fk.parent].where(F.size("_rules") == 0).select(F.col(fk.parent_column).alias(fk.column))
-        refs = df.select(fk.column).where(F.col(fk.column).isNotNull()).distinct()
-        missing = refs.join(parent_keys, fk.column, "left_anti").select(fk.column, F.lit(True).alias(flag))
-        df = df.join(missing, fk.column, "left")
-        rules.append(F.when(F.col(flag), F.lit(f"foreign_key:{fk.column}")))
-    out = df.select(
-        *spec.column_names,
-        row_key(spec.primary_key).alias("_row_key"),
-        F.filter(F.array(*rules), lambda x: x.isNotNull()).alias("_rules"),
-    )
-    stored = store(out, f"flagged-{name}")
-    table.unpersist()
-    return stored
+def _holding(rows: DataFrame, values: DataFrame, columns: list[str]) -> DataFrame:
+    """The rows that hold one of the values; rows of a frequent value are spread over several tasks."""
+    spread = rows.withColumn("_part", F.pmod("_row", F.lit(KEY_SPREAD)))
+    copies = values.withColumn("_part", F.explode(F.expr(f"sequence(0L, {KEY_SPREAD - 1}L)")))
+    return spread.join(copies, [*columns, "_part"], "left_semi")
 
 
-def dependency_levels(names, specs: Mapping[str, TableSpec] = SPECS) -> list[list[str]]:
-    """Tables grouped so every table comes after all tables it references."""
-    level: dict[str, int] = {}
-    for name in TABLE_NAMES:
-        if name in names:
-            parents = [fk.parent for fk in specs[name].foreign_keys if fk.parent in names]
-            level[name] = 1 + max((level[p] for p in parents), default=-1)
-    return [[n for n in TABLE_NAMES if level.get(n) == i] for i in range(max(level.values(), default=-1) + 1)]
+def _not_null(columns) -> Column:
+    cond = F.lit(True)
+    for c in columns:
+        cond = cond & F.col(c).isNotNull()
+    return cond
 
 
-def flag_rows(
-    tables: Mapping[str, DataFrame], specs: Mapping[str, TableSpec] = SPECS, scratch: ScratchTables | None = None
-) -> dict[str, DataFrame]:
-    """Each table with ``_row_key`` and ``_rules``: every rule the row breaks.
+def failing_rows(table: DataFrame, spec: TableSpec, parent_keys: Mapping[str, DataFrame]) -> DataFrame:
+    """(_row, row_key, rules) of each row of a numbered table that breaks a rule.
 
-    Rules are ``not_null:<col>``, ``unique:<cols>``, ``<limit>:<col>`` and
-    ``foreign_key:<col>``. A row with a repeated key breaks ``unique`` (every
-    row holding it). A foreign key breaks when its non-null value names no
-    clean parent row. Tables are flagged level by level along the foreign
-    keys, parents before children, so quarantine cascades in one pass over
-    the DAG of tables; tables of one level are flagged concurrently. Each
-    flagged table is written to the checkpoint folder, so children read a
-    stored table rather than their parents' whole plans.
+    ``parent_keys`` holds, for each parent table, the keys of its rows that
+    break none. Only keys are compared; long columns are read where they are
+    stored and never shuffled.
     """
-    flagged: dict[str, DataFrame] = {}
-    for group in dependency_levels(set(tables), specs):
-        with ThreadPoolExecutor(max_workers=len(group)) as pool:
-            store = scratch.materialize if scratch is not None else materialize
-            futures = {n: pool.submit(_flag_table, n, tables[n], specs[n], dict(flagged), store) for n in group}
-            for n, f in futures.items():
-                flagged[n] = f.result()
-    return {n: flagged[n] for n in TABLE_NAMES if n in flagged}
-
-
-def split_quarantine(flagged: Mapping[str, DataFrame]) -> tuple[dict[str, DataFrame], DataFrame]:
-    """Clean rows per table, and one quarantine frame of (table_name, row_key, rules)."""
-    clean = {n: t.where(F.size("_rules") == 0).drop("_row_key", "_rules") for n, t in flagged.items()}
-    bad = union_all(
-        [
-            t.where(F.size("_rules") > 0).select(
-                F.lit(n).alias("table_name"), F.col("_row_key").alias("row_key"), F.col("_rules").alias("rules")
-            )
-            for n, t in flagged.items()
-        ]
-    )
-    return clean, bad
-
-
-def quarantine_counts(flagged: Mapping[str, DataFrame]) -> DataFrame:
-    """Per table: ``n_loaded`` clean rows and ``n_quarantined`` rows, in one job."""
-    parts = [
-        t.agg(
-            F.count(F.when(F.size("_rules") == 0, 1)).alias("n_loaded"),
-            F.count(F.when(F.size("_rules") > 0, 1)).alias("n_quarantined"),
-        ).select(F.lit(n).alias("table_name"), "n_loaded", "n_quarantined")
-        for n, t in flagged.items()
-    ]
-    return union_all(parts)
-
-
-def _progress_path(target: Target, run_id: str) -> str:
-    return f"{target.location.rstrip('/')}/_progress/{run_id}"
-
-
-def finished_tables(spark: SparkSession, target: Target, run_id: str) -> set[str]:
-    """Tables a run has fully written, from its progress records in the target."""
-    try:
-        done = spark.read.parquet(_progress_path(target, run_id))
-    except Exception:
-        return set()
-    return {r["table_name"] for r in done.select("table_name").distinct().collect()}
-
-
-def _mark_finished(spark: SparkSession, target: Target, run_id: str, table: str) -> None:
-    """Record that ``table`` is written; each table's record has its own folder."""
-    record = spark.createDataFrame([(table,)], "table_name string")
-    record.write.mode("overwrite").parquet(f"{_progress_path(target, run_id)}/table={table}")
-
-
-def write_run_table(df: DataFrame, target: Target, table: str, run_id: str) -> None:
-    """Write one table's rows of a run, replacing anything an earlier attempt left.
-
-    File targets keep each run in its own ``load_run`` partition and replace
-    only that partition (dynamic partition overwrite), so a rerun after a stop
-    inside this write discards the partial rows instead of doubling them.
+    key = row_key(spec.primary_key).alias("row_key")
+    own = [(F.col(c.name).isNull(), f"not_null:{c.name}") for c in spec.columns if c.required]
+    own += [(cond, f"{rule}:{column}") for cond, rule, column in bound_checks(spec)]
+    broken = F.filter(F.array(*[F.when(cond, F.struct(F.lit(i).alias("place"), F.lit(rule).alias("rule"))) for i, (cond, rule) in enumerate(own)]), lambda x: x.isNotNull())
+    failures = [table.select("_row", key, F.explode(broken).alias("failure"))]
+
+    def fail(rows: DataFrame, rule: str) -> None:
+        failure = F.struct(F.lit(len(own) + len(failures)).alias("place"), F.lit(rule).alias("rule"))
+        failures.append(rows.select("_row", key, failure.alias("failure")))
+
+    for columns in map(list, spec.unique_keys):
+        repeated = table.where(_not_null(columns)).groupBy(*columns).count().where("count > 1").select(*columns)
+        fail(_holding(table.select("_row", *{*spec.primary_key, *columns}), repeated, columns), f"unique:{','.join(columns)}")
+    for fk in spec.foreign_keys:
+        if fk.parent in parent_keys:
+            named = table.select(fk.column).where(F.col(fk.column).isNotNull()).distinct()
+            parents = parent_keys[fk.parent].select(F.col(fk.parent_column).alias(fk.column))
+            missing = named.join(parents, fk.column, "left_anti")
+            fail(_holding(table.select("_row", *{*spec.primary_key, fk.column}), missing, [fk.column]), f"foreign_key:{fk.column}")
+    rules = F.transform(F.array_sort(F.collect_list("failure")), lambda f: f["rule"])
+    return union_all(failures).groupBy("_row").agg(F.first("row_key").alias("row_key"), rules.alias("rules"))
+
+
+class Quarantine:
+    """Tables divided into rows that pass every rule and rows that don't.
+
+    Rules are ``not_null:<col>``, ``<limit>:<col>``, ``unique:<cols>`` (for every
+    row that holds a repeated key) and ``foreign_key:<col>`` (for a reference to a
+    row that is absent or fails itself). Failures spread along the foreign keys
+    over small tables of keys, parents before children; the rows themselves are
+    compared with the failures once, when they are written.
+
+    ``clean`` holds the tables without failing rows, ``failed`` the quarantine
+    rows (table_name, row_key, rules), ``counts`` (loaded, quarantined) per table.
     """
-    if not target.is_files:
-        raise ValueError("resumable loads need a file target")
-    (
-        df.withColumn(RUN_COLUMN, F.lit(run_id))
-        .write.mode("overwrite")
-        .partitionBy(RUN_COLUMN)
-        .format(target.format)
-        .options(**target.options)
-        .option("partitionOverwriteMode", "dynamic")
-        .save(target.table_path(table))
-    )
+
+    def __init__(self, tables: Mapping[str, DataFrame], scratch: ScratchTables, specs: Mapping[str, TableSpec] = SPECS):
+        numbered = {n: t.withColumn("_row", F.monotonically_increasing_id()) for n, t in tables.items()}
+        self.stored = materialize_tables(numbered, scratch)
+        failed: dict[str, DataFrame] = {}
+        keys: dict[str, DataFrame] = {}
+
+        def divide(name: str) -> None:
+            found = failing_rows(self.stored[name], specs[name], dict(keys))
+            failed[name] = scratch.materialize(found, f"failed-{name}")
+
+        for group in dependency_levels(set(tables), specs):
+            each(group, divide)
+            for name in group:
+                columns = self.stored[name].select("_row", *specs[name].primary_key)
+                keys[name] = columns.join(failed[name].select("_row"), "_row", "left_anti").drop("_row")
+        self.clean = {n: t.join(failed[n].select("_row"), "_row", "left_anti").drop("_row") for n, t in self.stored.items()}
+        self.failed = union_all([failed[n].select(F.lit(n).alias("table_name"), "row_key", "rules") for n in tables])
+        total, bad = table_counts(self.stored), table_counts(failed)
+        self.counts = {n: (total[n] - bad[n], bad[n]) for n in TABLE_NAMES if n in tables}
+
+    def digest(self) -> str:
+        """A digest of all rows of all tables that depends neither on their order nor on how they are stored."""
+        sums = union_all(
+            [
+                t.drop("_row").select(F.xxhash64(*[c for c in t.columns if c != "_row"]).cast("decimal(38,0)").alias("h"))
+                .agg(F.count("h").alias("n"), F.sum("h").alias("h")).withColumn("name", F.lit(n))
+                for n, t in self.stored.items()
+            ]
+        ).collect()
+        return hashlib.sha256(repr(sorted((r["name"], r["n"], str(r["h"])) for r in sums)).encode()).hexdigest()
 
 
 def load_with_quarantine(
-    tables: Mapping[str, DataFrame], target: Target, run_id: str, specs: Mapping[str, TableSpec] = SPECS
+    tables: Mapping[str, DataFrame],
+    target: Target,
+    run_id: str | None = None,
+    specs: Mapping[str, TableSpec] = SPECS,
+    store: TableStore | None = None,
 ) -> DataFrame:
     """Load the rows that pass every rule; set every failing row aside with its reasons.
 
-    Clean rows go to the eight tables, parents first, and quarantined rows to
-    the ``quarantine`` table. Each table is recorded as finished once written,
-    so calling this again with the same ``run_id`` after a stop skips finished
-    tables and rewrites the rest, ending exactly as one uninterrupted run.
-    Returns ``table_name``, ``n_loaded``, ``n_quarantined``.
+    Clean rows are appended to the eight tables, parents first, and failing ones
+    to the ``quarantine`` table; all become visible together. After a stop,
+    calling this again with the same input writes only the tables that are still
+    missing and ends like one uninterrupted run. A finished run is not loaded
+    again; using its ``run_id`` for other input is an error. Without a
+    ``run_id``, the input's digest names the run. Returns ``table_name``,
+    ``n_loaded``, ``n_quarantined``.
     """
     spark = next(iter(tables.values())).sparkSession
+    store = store or TableStore(spark, target)
     with ScratchTables(spark) as scratch:
-        flagged = flag_rows(tables, specs, scratch)
-        clean, bad = split_quarantine(flagged)
-        counts = quarantine_counts(flagged).collect()
-        done = finished_tables(spark, target, run_id)
-
-        def write(name: str) -> None:
-            write_run_table(clean[name], target, name, run_id)
-            _mark_finished(spark, target, run_id, name)
-
-        write_parents_first([n for n in TABLE_NAMES if n in clean and n not in done], write)
-        if QUARANTINE_TABLE not in done:
-            write_run_table(bad, target, QUARANTINE_TABLE, run_id)
-            _mark_finished(spark, target, run_id, QUARANTINE_TABLE)
+        divided = Quarantine(tables, scratch, specs)
+        digest = divided.digest()
+        run, before = run_id or digest, store.version()
+        if run in before["runs"]:
+            if before["runs"][run]["input"] != digest:
+                raise ValueError(f"run {run!r} has already loaded other input")
+        else:
+            progress = hashlib.sha256(f"{run}:{digest}".encode()).hexdigest()
+            written = store.written(progress)
+            rows = {n: conform(t, specs[n]) for n, t in divided.clean.items()} | {QUARANTINE_TABLE: divided.failed}
+
+            def write(name: str) -> str:
+                if name in written:
+                    return written[name]
+                folder = store.write(rows[name], name)
+                store.mark_written(progress, name, folder)
+                return folder
+
+            folders = write_parents_first(divided.clean, write) | {QUARANTINE_TABLE: write(QUARANTINE_TABLE)}
+            added = {n: [*before["tables"].get(n, []), f] for n, f in folders.items()}
+            store.publish(before, added, {run: {"input": digest}})
+    counts = [(n, *c) for n, c in divided.counts.items()]
     return spark.createDataFrame(counts, "table_name string, n_loaded bigint, n_quarantined bigint")
 
 
-def target_row_counts(spark: SparkSession, target: Target, run_id: str | None = None) -> DataFrame:
-    """Rows now in each target table (and the quarantine table), optionally for one run."""
-    parts = []
-    for name in list(TABLE_NAMES) + [QUARANTINE_TABLE]:
-        t = read_table(spark, target, name, schema=None) if _exists(spark, target, name) else None
-        if t is None:
-            parts.append(spark.createDataFrame([(name, 0)], "table_name string, n_rows bigint"))
-            continue
-        if run_id is not None and RUN_COLUMN in t.columns:
-            t = t.where(F.col(RUN_COLUMN) == run_id)
-        parts.append(t.agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(name).alias("table_name"), "n_rows"))
-    return union_all(parts)
-
-
-def _exists(spark: SparkSession, target: Target, table: str) -> bool:
-    jvm = spark._jvm
-    path = jvm.org.apache.hadoop.fs.Path(target.table_path(table))
-    fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
-    return fs.exists(path)
+def target_row_counts(spark: SparkSession, target: Target) -> DataFrame:
+    """Rows now in each table of a file target and in its quarantine table."""
+    return row_counts(TableStore(spark, target).read(STORED_SCHEMAS))

@@ -1,9 +1,12 @@
 """Merging new data into tables that already exist.
 
-Two kinds of merge live here:
+Three kinds of merge live here:
 
 - upserts of the built ``users`` and ``issues`` into the target's current
   tables (newer row wins, rows never blended);
+- merges of whole batches into a file target that already holds tables, all
+  of which change at once; its labels keep their ids, and names that differ
+  only in case or accents are one label;
 - incremental loads: the eight tables are stored together with the columns
   that rank their survivors, so a later batch merges by key and ends exactly
   where one build over all batches would.
@@ -16,11 +19,17 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from feedloom.functions.folding import folded
 from feedloom.model import SPECS, built_schema
 from feedloom.operators.dedup import keep_first, latest_first
 from feedloom.operators.keys import assign_keys
+from feedloom.operators.relational import lookup_keys
 from feedloom.plans import entities as E
+from feedloom.plans.load import QUARANTINE_TABLE, STORED_SCHEMAS, Quarantine, write_parents_first
+from feedloom.session import ScratchTables, materialize
+from feedloom.sources.store import TableStore
 
 # --- upserts into the target ------------------------------------------------------
 
@@ -53,6 +62,80 @@ def upsert_issues(known: DataFrame, built: DataFrame) -> DataFrame:
     return keep_first(both, ["issue_id"], latest_first("updated_at", "_from_feed")).select(*ISSUE_COLUMNS)
 
 
+# --- merging into a target -----------------------------------------------------------
+
+# When a row was last loaded: users carry it beside their declared columns.
+LOADED_AT = "loaded_at"
+TARGET_SCHEMAS = STORED_SCHEMAS | {"users": T.StructType([*STORED_SCHEMAS["users"].fields, T.StructField(LOADED_AT, T.TimestampType())])}
+
+
+def in_target_types(df: DataFrame, table: str) -> DataFrame:
+    """The table's columns in the target's order and types; absent ones are null."""
+    fields = TARGET_SCHEMAS[table].fields
+    return df.select(*[(F.col(f.name).try_cast(f.dataType) if f.name in df.columns else F.lit(None).cast(f.dataType)).alias(f.name) for f in fields])
+
+
+def match_labels(labels: DataFrame, existing: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The target's ids of a batch's labels, and the labels that the target lacks.
+
+    Names are compared without case and accents. A name that the target has
+    takes its id, the smallest if several match. Of the others, each group of
+    equal names gives one new label, spelled like the first of them in
+    code-point order; new ids follow the largest existing one in that order.
+    Returns (batch_id, label_id) and rows of the labels table.
+    """
+    named = materialize(labels.select(F.col("label_id").alias("batch_id"), "name", "color", "url", folded("name").alias("folded")), "batch-labels")
+    known = existing.select("label_id", folded("name").alias("folded")).groupBy("folded").agg(F.min("label_id").alias("label_id"))
+    lacking = named.join(known, "folded", "left_anti")
+    first = lacking.groupBy("folded").agg(F.min(F.struct("name", "color", "url")).alias("label")).select("folded", "label.*")
+    ids = assign_keys(first, "name", "label_id", existing=existing.select("name", "label_id")).where("is_new")
+    new = materialize(first.join(ids.select("name", "label_id"), "name"), "new-labels")
+    found = known.unionByName(new.select("folded", "label_id"))
+    return named.join(found, "folded").select("batch_id", "label_id"), new.select("label_id", "name", "color", "url")
+
+
+def replaced_by_key(existing: DataFrame, fresh: DataFrame, table: str) -> DataFrame:
+    """All rows of both; where both have a key, the fresh row stays."""
+    return existing.join(fresh, list(SPECS[table].primary_key), "left_anti").unionByName(fresh)
+
+
+def merge_tables(store: TableStore, tables: Mapping[str, DataFrame], loaded_at) -> dict[str, DataFrame]:
+    """Merge built tables into those of a store, which change all at once; returns the store's tables after that.
+
+    Users and issues are merged as :func:`upsert_users` and :func:`upsert_issues`
+    do, other rows by key. Labels are matched by :func:`match_labels`; existing
+    ones stay where they are, and only new ones are written. Merging the same
+    tables again changes only when users were loaded.
+    """
+    version = store.version()
+    have = store.read(TARGET_SCHEMAS, version)
+    merged = {n: replaced_by_key(have[n], in_target_types(t, n), n) for n, t in tables.items() if n not in ("users", "issues", "labels", "issue_labels")}
+    if "users" in tables:
+        merged["users"] = upsert_users(have["users"], tables["users"], loaded_at)
+    if "issues" in tables:
+        merged["issues"] = upsert_issues(have["issues"], tables["issues"])
+    if "labels" in tables:
+        ids, merged["labels"] = match_labels(tables["labels"], have["labels"])
+        if "issue_labels" in tables:
+            pairs = tables["issue_labels"].withColumnRenamed("label_id", "batch_id")
+            pairs = lookup_keys(pairs, ids, "batch_id", "label_id", salt=E.LABEL_LOOKUP_SALT).select("issue_id", "label_id")
+            merged["issue_labels"] = have["issue_labels"].unionByName(pairs).distinct()
+    folders = write_parents_first(merged, lambda n: store.write(in_target_types(merged[n], n), n))
+    appended = {"labels": [*version["tables"].get("labels", []), folders["labels"]]} if "labels" in folders else {}
+    return store.read(TARGET_SCHEMAS, store.publish(version, {n: [f] for n, f in folders.items()} | appended))
+
+
+def merge_into_target(tables: Mapping[str, DataFrame], store: TableStore, loaded_at) -> dict[str, DataFrame]:
+    """Merge the rows that pass every rule into the store, and add the others to its quarantine table."""
+    with ScratchTables(store.spark) as scratch:
+        divided = Quarantine(tables, scratch)
+        after = merge_tables(store, divided.clean, loaded_at)
+        # The quarantine table holds the failing rows of the last merge, so repeating one adds none.
+        version = store.version()
+        store.publish(version, {QUARANTINE_TABLE: [store.write(divided.failed, QUARANTINE_TABLE)]})
+    return after
+
+
 # --- incremental loads ---------------------------------------------------------------
 
 # Per table: key columns and survivor order. The stored tables keep the

@@ -8,11 +8,10 @@ Spark; per-key work is bounded (partial aggregation before every shuffle).
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from feedloom.functions.folding import folded
 from feedloom.functions.parse import clean_state, hours_between, parse_instant, utc_date
 from feedloom.operators.dedup import keep_first, latest_first
 from feedloom.operators.sequence import with_previous
@@ -351,38 +350,9 @@ def label_color_conflicts(feed: DataFrame) -> DataFrame:
     )
 
 
-def _folder():
-    """Build the folding function inside a closure, so Spark ships it to the
-    Python workers by value and they need not import this package."""
-    import unicodedata as ud
-
-    def fold_text(text: str | None) -> str | None:
-        """Canonical decomposition, combining marks removed, then full case folding."""
-        if text is None:
-            return None
-        decomposed = ud.normalize("NFD", text)
-        return "".join(ch for ch in decomposed if not ud.combining(ch)).casefold()
-
-    return fold_text
-
-
-fold_text = _folder()
-
-
 def label_name_collisions(labels: DataFrame) -> DataFrame:
-    """Exact label names that a case- and accent-insensitive target would merge.
-
-    Folding needs Unicode decomposition, which Spark's built-in functions do
-    not offer, so it runs as a vectorized pandas UDF over the labels table;
-    the grouping stays in Spark.
-    """
-    fold = _folder()
-
-    def fold_names(names: pd.Series) -> pd.Series:
-        return names.map(fold)
-
-    folded_name = F.pandas_udf(fold_names, T.StringType())
-    f = labels.select("name", "label_id", folded_name("name").alias("folded"))
+    """Exact label names that a case- and accent-insensitive target would merge."""
+    f = labels.select("name", "label_id", folded("name").alias("folded"))
     n = F.count(F.lit(1)).over(Window.partitionBy("folded"))
     return f.withColumn("_n", n).where(F.col("_n") >= 2).select("folded", "name", "label_id")
 

@@ -25,8 +25,8 @@ BAD_RECORD = "_corrupt_record"
 
 
 def read_feed(spark: SparkSession, path: str) -> DataFrame:
-    """The delivered feed stored as a nested Parquet table."""
-    return spark.read.parquet(path)
+    """The delivered feed stored as a nested Parquet table, read with the feed's schema."""
+    return spark.read.schema(FEED_SCHEMA).parquet(path)
 
 
 def read_events(

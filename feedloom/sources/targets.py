@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -93,8 +94,8 @@ def read_table(
             reader = reader.schema(schema)
         try:
             return reader.load(target.table_path(table))
-        except Exception:
-            if schema is None:
+        except AnalysisException as e:
+            if schema is None or e.getCondition() != "PATH_NOT_FOUND":
                 raise
             return spark.createDataFrame([], schema)
     if target.format == "jdbc":

@@ -10,7 +10,7 @@ import pandas as pd
 from tables import data_dir
 from feedloom import jobs
 from feedloom.plans import entities as E
-from feedloom.plans.reports import fold_text
+from feedloom.functions.folding import fold_text
 
 
 def test_distinct_actor_estimates_within_five_percent(spark):

@@ -16,6 +16,7 @@ from feedloom.plans import export as X
 from feedloom.plans import load as L
 from feedloom.plans import merge as M
 from feedloom.sources.feed import read_events
+from feedloom.sources.store import TableStore
 from feedloom.sources.targets import Target
 
 
@@ -80,6 +81,10 @@ def _feed(spark, docs=DOCS):
     return spark.read.schema(FEED_SCHEMA).json(spark.sparkContext.parallelize(rows, 1))
 
 
+def _stored(spark, target):
+    return {n: rows_of_spark(t) for n, t in TableStore(spark, target).read(L.STORED_SCHEMAS).items()}
+
+
 def test_golden_event_tables(spark):
     t = E.build_tables(_feed(spark))
     counts = {n: t[n].count() for n in TABLE_NAMES}
@@ -125,15 +130,15 @@ def test_refresh_twice_equals_once_and_empty_tables_are_emptied(spark, tmp_path)
     tables = E.build_tables(_feed(spark))
     first = {r["table_name"]: r for r in L.refresh(tables, target).collect()}
     assert all(r["written"] for r in first.values())
-    before = {n: rows_of_spark(spark.read.parquet(target.table_path(n))) for n in TABLE_NAMES}
+    before = _stored(spark, target)
     L.refresh(tables, target)
-    after = {n: rows_of_spark(spark.read.parquet(target.table_path(n))) for n in TABLE_NAMES}
+    after = _stored(spark, target)
     assert before == after
     # A batch of one push event empties the issue tables.
     push = _feed(spark, [{**DOCS[0], "type": "PushEvent", "payload": {"action": None}}])
     L.refresh(E.build_tables(push), target)
-    assert spark.read.parquet(target.table_path("issues")).count() == 0
-    assert spark.read.parquet(target.table_path("events")).count() == 1
+    assert _stored(spark, target)["issues"] == []
+    assert len(_stored(spark, target)["events"]) == 1
 
 
 def test_load_writes_nothing_on_a_violation(spark, tmp_path):
@@ -145,7 +150,7 @@ def test_load_writes_nothing_on_a_violation(spark, tmp_path):
     assert not os.path.exists(target.table_path("users"))
     clean = {r["table_name"]: r for r in L.load(E.build_tables(_feed(spark)), target).collect()}
     assert all(r["written"] for r in clean.values())
-    assert spark.read.parquet(target.table_path("issue_labels")).count() == 4
+    assert len(_stored(spark, target)["issue_labels"]) == 4
 
 
 def test_quarantine_cascades_along_foreign_keys(spark, tmp_path):
