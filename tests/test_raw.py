@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import random
 import re
 from datetime import datetime, timezone
 
@@ -11,6 +12,7 @@ import pytest
 
 from tables import data_dir
 from feedloom import jobs
+from feedloom.sources import raw as RAW
 
 ISO = re.compile(r"\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})")
 INT = re.compile(r"\s*([+-]?[0-9]+)\s*")
@@ -152,3 +154,29 @@ def test_only_one_whole_value_counts_as_an_object(spark):
     texts = ['{"id":"1"} trailing', '{"id":"2"}{"id":"3"}', '{"id":"7"}}', '{"id":"4"},{"id":"5"}', '{"id":"6"', "{'id':1}", '{"a":1,"a":2}', '{"id":"8"}', "{}"]
     rows = spark.createDataFrame([(t,) for t in texts], "t string")
     assert {r["t"] for r in rows.where(is_json_object(F.col("t"))).collect()} == set(texts[-3:])
+
+
+def test_long_arrays_are_divided_where_their_elements_end(spark, monkeypatch):
+    monkeypatch.setattr(RAW, "BLOCK_LINES", 3)
+    rng = random.Random(2)
+    # Made-up values whose strings hold brackets, commas, quotes and text that looks like an object.
+    values = ['{"id": "a]},{["}', '{"a":[1,{"b":"\\\\\\"]"}]}', '"{\\"id\\":1}"', "{}", "[]", "17", "null", '{\n"x":\n[1,\n2]\n}', '{"id":1,"id":2}', '{"é": "\\\\"}']
+    junk = ["", "{", "]", '"', "1 2", '{"a" 1}', "\\", '"a\nb"']
+    files = ["[]", "[\n]", "[{}]\n \n", "[{}", "[{}] []", "[{}],", "[{}}", "[[]", "[,]", "[{},]", "[{}]]", ' \n[ {"a":1} ]', "[{}] x", '["]', "[{}\n{}]"]
+    for _ in range(150):
+        chosen = [rng.choice(junk) if rng.random() < 0.05 else rng.choice(values) for _ in range(rng.randint(1, 9))]
+        files.append("[" + rng.choice(["\n", "", " "]) + rng.choice([",", ",\n", "\n,\n"]).join(chosen) + rng.choice(["]", "\n]", "\n ]\n"]))
+    rows = [(f"f{i}", n + 1, line) for i, text in enumerate(files) for n, line in enumerate(text.split("\n"))]
+    lines = spark.createDataFrame(rows, "file_name string, line_no bigint, line string").repartition(5)
+    events, bad = [], []
+    for i, text in enumerate(files):
+        try:
+            parsed = json.loads(text)
+        except ValueError:
+            bad.append((f"f{i}", 1, text.split("\n")[0]))
+            continue
+        events += [(f"f{i}", n + 1, json.dumps(e, sort_keys=True)) for n, e in enumerate(parsed) if isinstance(e, dict)]
+    assert len(events) > 200 and len(bad) > 30
+    got = [(r[0], r[1], json.dumps(json.loads(r[2]), sort_keys=True)) for r in RAW.event_documents(lines).collect()]
+    assert sorted(got) == sorted(events)
+    assert sorted(map(tuple, RAW.bad_lines(lines).collect())) == sorted(bad)
