@@ -28,9 +28,10 @@ from feedloom.plans import feed_views as V
 from feedloom.plans import graph as G
 from feedloom.plans import load as L
 from feedloom.plans import merge as M
+from feedloom.plans import reconcile as Q
 from feedloom.plans import reports as R
 from feedloom.plans import similarity as SIM
-from feedloom.session import materialize, scratch_path, use_utc
+from feedloom.session import materialize, scratch_path, use_last_fields, use_utc
 from feedloom.sources import raw as RAW
 from feedloom.sources.feed import read_feed
 from feedloom.sources.store import TableStore
@@ -123,6 +124,7 @@ def conform_issues_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_schema_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exported documents lacking required fields or holding mistyped values."""
+    use_last_fields(spark)
     return C.check_documents(read_input(spark, data_dir, "collection_docs"))
 
 
@@ -336,6 +338,24 @@ def upsert_issues_job(spark: SparkSession, data_dir: str, target: Target | None
     return merged
 
 
+def purge_deleted_comments_job(spark: SparkSession, data_dir: str, target: Target | None = None) -> DataFrame:
+    """Remove deleted comments from the target's tables; returns its comments.
+
+    A target without comments first gets those of the feed.
+    """
+    store = TableStore(spark, target or _scratch_target(spark, "purge"))
+    feed = E.keyed(feed_of(spark, data_dir))
+    if "comments" not in store.version()["tables"]:
+        M.merge_tables(store, {"comments": E.comments(feed), "payloads": E.payloads(feed)}, None)
+    return M.purge_comments(store, M.deleted_comments(feed))["comments"]
+
+
+def reconcile_stores_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents of the document store that are missing, surplus, unreadable or differ from the tables."""
+    use_last_fields(spark)
+    return Q.reconcile(built_tables(spark, data_dir), read_input(spark, data_dir, "collection_docs"))
+
+
 def merge_into_target_job(spark: SparkSession, data_dir: str, loaded_at=None, target: Target | None = None) -> DataFrame:
     """Whole job: merge the feed into a target that holds users, issues and labels already.
 
@@ -383,14 +403,25 @@ def export_events_by_day_job(spark: SparkSession, data_dir: str, folder: str | N
 # --- received files ---------------------------------------------------------------
 
 
-def raw_events_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every event document of the received files, parsed with the event schema."""
-    return RAW.event_summary(RAW.parsed_events(read_input(spark, data_dir, "raw_feed")))
+def stored_documents(spark: SparkSession, data_dir: str, folder: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """The received files' nested events and bad lines, stored as two tables under ``folder``."""
+    return RAW.store_documents(read_input(spark, data_dir, "raw_feed"), folder or scratch_path(spark, "received"))
+
+
+def raw_events_job(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Every event document of the received files, parsed with the event schema and stored."""
+    return RAW.event_summary(stored_documents(spark, data_dir, folder)[0])
+
+
+def bad_lines_job(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Received lines that are not valid event documents, stored with where they came from."""
+    return stored_documents(spark, data_dir, folder)[1]
 
 
-def bad_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Received lines that are not valid event documents, with where they came from."""
-    return RAW.bad_lines(read_input(spark, data_dir, "raw_feed"))
+def load_received_files_job(spark: SparkSession, data_dir: str, target: Target | None = None, folder: str | None = None) -> DataFrame:
+    """Whole job: received files to loaded tables, with bad documents and bad rows set aside."""
+    events, _ = stored_documents(spark, data_dir, folder)
+    return L.load_with_quarantine(E.build_tables(events), target or _scratch_target(spark, "received-load"))
 
 
 def inferred_events_job(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:

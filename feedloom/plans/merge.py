@@ -66,7 +66,9 @@ def upsert_issues(known: DataFrame, built: DataFrame) -> DataFrame:
 
 # When a row was last loaded: users carry it beside their declared columns.
 LOADED_AT = "loaded_at"
-TARGET_SCHEMAS = STORED_SCHEMAS | {"users": T.StructType([*STORED_SCHEMAS["users"].fields, T.StructField(LOADED_AT, T.TimestampType())])}
+# Ids of comments that were deleted; they stay deleted whatever is merged later.
+DELETED = "deleted_comments"
+TARGET_SCHEMAS = STORED_SCHEMAS | {DELETED: T.StructType([T.StructField("comment_id", T.LongType())])} | {"users": T.StructType([*STORED_SCHEMAS["users"].fields, T.StructField(LOADED_AT, T.TimestampType())])}
 
 
 def in_target_types(df: DataFrame, table: str) -> DataFrame:
@@ -99,6 +101,38 @@ def replaced_by_key(existing: DataFrame, fresh: DataFrame, table: str) -> DataFr
     return existing.join(fresh, list(SPECS[table].primary_key), "left_anti").unionByName(fresh)
 
 
+def deleted_comments(feed: DataFrame) -> DataFrame:
+    """Ids of the comments that any delivery reports as deleted."""
+    rows = E.keyed(feed).where(F.col("payload.action") == "deleted")
+    return rows.select(F.col("payload.comment.id").alias("comment_id")).where("comment_id IS NOT NULL").distinct()
+
+
+def without_deleted(tables: Mapping[str, DataFrame], deleted: DataFrame) -> dict[str, DataFrame]:
+    """The tables without deleted comments; payloads keep their rows and lose the ids."""
+    out = dict(tables)
+    if "comments" in out:
+        out["comments"] = out["comments"].join(deleted, "comment_id", "left_anti").select(*out["comments"].columns)
+    if "payloads" in out:
+        rows = out["payloads"]
+        # Most events have no comment; only the others need comparing.
+        named = rows.where("comment_id IS NOT NULL").join(deleted.withColumn("_deleted", F.lit(True)), "comment_id", "left")
+        cleared = named.withColumn("comment_id", F.when(F.col("_deleted").isNull(), F.col("comment_id")))
+        out["payloads"] = rows.where("comment_id IS NULL").unionByName(cleared.select(*rows.columns))
+    return out
+
+
+def purge_comments(store: TableStore, deleted: DataFrame) -> dict[str, DataFrame]:
+    """Remove deleted comments from the store and remember them; returns the store's tables after that.
+
+    Later merges leave these comments out, so a late or repeated delivery does not bring them back.
+    """
+    version = store.version()
+    have = store.read(TARGET_SCHEMAS, version)
+    marks = materialize(have[DELETED].unionByName(deleted).distinct(), "deleted-comments")
+    after = without_deleted({n: have[n] for n in ("comments", "payloads")}, marks) | {DELETED: marks}
+    return store.read(TARGET_SCHEMAS, store.publish(version, {n: [store.write(t, n)] for n, t in after.items()}))
+
+
 def merge_tables(store: TableStore, tables: Mapping[str, DataFrame], loaded_at) -> dict[str, DataFrame]:
     """Merge built tables into those of a store, which change all at once; returns the store's tables after that.
 
@@ -120,6 +154,7 @@ def merge_tables(store: TableStore, tables: Mapping[str, DataFrame], loaded_at)
             pairs = tables["issue_labels"].withColumnRenamed("label_id", "batch_id")
             pairs = lookup_keys(pairs, ids, "batch_id", "label_id", salt=E.LABEL_LOOKUP_SALT).select("issue_id", "label_id")
             merged["issue_labels"] = have["issue_labels"].unionByName(pairs).distinct()
+    merged = without_deleted(merged, have[DELETED])
     folders = write_parents_first(merged, lambda n: store.write(in_target_types(merged[n], n), n))
     appended = {"labels": [*version["tables"].get("labels", []), folders["labels"]]} if "labels" in folders else {}
     return store.read(TARGET_SCHEMAS, store.publish(version, {n: [f] for n, f in folders.items()} | appended))

@@ -17,6 +17,11 @@ def use_utc(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
+def use_last_fields(spark: SparkSession) -> None:
+    """Of a field that a JSON object repeats, the last value counts; without this, such documents can't be read as variants."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder, taken from the session.
 
