@@ -35,7 +35,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedloom.llm.partials import sum_tables, whole_groups
@@ -46,6 +46,8 @@ from feedloom.session import materialize
 CELL_BITS, WIDTH = 18, 64
 # Documents that one search holds.
 PART = 1000
+# An inverted list that can't be longer than this is handled by one task.
+SHORT_LIST = 100_000
 # Weighs merging against probing when the lists are divided into short and long.
 MERGE_COST = 0.0085
 # A block's label is so many bits of its hub's set id.
@@ -101,22 +103,27 @@ def count_cells(docs: DataFrame, words: int) -> np.ndarray:
 
 
 def profiles(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """(doc_id, size, set_id, outline, rarest) for each row; ``rarest`` are the n-grams whose lists it looks into."""
+    """(doc_id, size, set_id, outline, rarest, n_short) for each row.
+
+    ``rarest`` are the n-grams whose lists it looks into, and the lists of the first ``n_short`` of them are short."""
     cells = count_cells(docs.select("text"), words)
 
     def profile(texts: pd.Series) -> pd.DataFrame:
-        sizes, ids, outlines, rarest = [], [], [], []
+        sizes, ids, outlines, rarest, n_short = [], [], [], [], []
         for text in texts:
             grams = ngram_set(text, words)
-            order = np.lexsort((grams, cells[(grams >> np.uint64(64 - CELL_BITS)).astype(np.int64)]))
+            counts = cells[(grams >> np.uint64(64 - CELL_BITS)).astype(np.int64)]
+            order = np.lexsort((grams, counts))
+            # No n-gram occurs more often than all that share its cell.
+            n_short.append(int((counts <= SHORT_LIST).sum()))
             sizes.append(len(grams))
             ids.append(set_id(grams) if len(grams) else None)
             outlines.append(outline(grams).tobytes())
             rarest.append(grams[order[: len(grams) - least_overlap(len(grams), percent) + 1]].view(np.int64))
-        return pd.DataFrame({"size": sizes, "set_id": pd.array(ids, "Int64"), "outline": outlines, "rarest": rarest})
+        return pd.DataFrame({"size": sizes, "set_id": pd.array(ids, "Int64"), "outline": outlines, "rarest": rarest, "n_short": n_short})
 
     profile.__annotations__ = {"texts": pd.Series, "return": pd.DataFrame}
-    profiled = F.pandas_udf(profile, "size bigint, set_id bigint, outline binary, rarest array<bigint>")("text")
+    profiled = F.pandas_udf(profile, "size bigint, set_id bigint, outline binary, rarest array<bigint>, n_short bigint")("text")
     return docs.select("doc_id", profiled.alias("p")).select("doc_id", "p.*")
 
 
@@ -299,9 +306,16 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     distinct = found.join(one_each.select("row"), "row", "left_semi")
 
     # A list's hub is the document that looks into it first; packed with its place, it is found by a plain minimum.
-    seen = distinct.select("set_id", "size", F.posexplode("rarest").alias("place", "gram"))
+    seen = distinct.select("set_id", "size", "n_short", F.posexplode("rarest").alias("place", "gram"))
     ranked = F.shiftleft(F.least("place", F.lit(65535)).cast("bigint"), 47).bitwiseOR(F.col("set_id").bitwiseAND(F.lit(LABEL)))
-    lists = seen.groupBy("gram").agg(F.min(ranked).alias("hub"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    # Short lists are brought together once. Long ones are counted first, so that their documents can be joined in several tasks.
+    columns = ["set_id", "size", "place", "gram", "hub"]
+    whole = Window.partitionBy("gram")
+    short = seen.where("place < n_short").select("set_id", "size", "place", "gram")
+    short = short.withColumns({"hub": F.min(ranked).over(whole), "n": F.count(F.lit(1)).over(whole)}).where("n > 1").select(*columns)
+    long = seen.where("place >= n_short").drop("n_short")
+    lists = long.groupBy("gram").agg(F.min(ranked).alias("hub"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    listed = short.unionByName(long.join(lists.select("gram", "hub"), "gram").select(*columns))
     # Sets that can link lie in one band of sizes or in neighbouring ones: each looks for partners
     # from its own band down in one block, and for those of the band above in another.
     step = 100 / percent
@@ -309,7 +323,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     above = F.greatest(F.col("size"), F.floor(F.pow(F.lit(step), band + 1) - 1e-6))
     own = F.struct(band.alias("band"), F.lit(True).alias("own"), F.ceil(F.col("size") * percent / 100 - 1e-9).alias("least"))
     higher = F.struct((band + 1).alias("band"), F.lit(False).alias("own"), above.alias("least"))
-    met = seen.join(lists.select("gram", "hub"), "gram").select("set_id", "size", "place", "hub", F.explode(F.array(own, higher)).alias("to"))
+    met = listed.select("set_id", "size", "place", "hub", F.explode(F.array(own, higher)).alias("to"))
     # At the first n-gram that two sets share, enough must be left of each to reach the overlap.
     met = met.where((F.col("size") - F.col("place")) * (100 + percent) >= percent * (F.col("size") + F.col("to.least")))
     met = met.select("set_id", "place", F.col("hub").bitwiseAND(F.lit(LABEL)).alias("block"), F.col("to.band").alias("band"), F.col("to.own").alias("own"))
