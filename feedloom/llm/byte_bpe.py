@@ -36,6 +36,8 @@ CUT = r" (?=\S)"
 # stretches of text that a task remembers.
 POSITIONS = 1 << 15
 REMEMBERED = 500_000
+# And so many bytes of text, as texts without spaces are remembered whole.
+REMEMBERED_BYTES = 64_000_000
 
 
 @dataclass
@@ -151,6 +153,7 @@ class Encoder:
         self.whole = {token: np.int32(i).tobytes() for i, token in enumerate(vocabulary.tokens) if token}
         self.merged = dict(self.whole)
         self.known: dict[str, bytes] = {}
+        self.held = 0
 
     def learn(self, stretches: list[str]) -> list[bytes]:
         """Ids of each stretch, as the bytes of 32-bit numbers."""
@@ -159,16 +162,18 @@ class Encoder:
         pieces = [[s.encode()] if plain(s) else [p.encode() for p in self.pieces(s)] for s in stretches]
         new = list(set().union(*pieces).difference(self.merged))
         self.merged.update(zip(new, merge_pieces(new, self.vocabulary)))
+        self.held += sum(map(len, new))
         return [b"".join([self.merged[p] for p in row]) for row in pieces]
 
     def encode(self, texts: Iterable[str]) -> list[np.ndarray]:
         """Ids of each text."""
-        if len(self.known) > REMEMBERED:
-            self.known, self.merged = {}, dict(self.whole)
+        if len(self.known) > REMEMBERED or self.held > REMEMBERED_BYTES:
+            self.known, self.merged, self.held = {}, dict(self.whole), 0
         cut = [self.cut(t) for t in texts]
         first = self.learn([c.pop(0) for c in cut])
         new = list(set().union(*cut).difference(self.known))
         self.known.update(zip(new, self.learn([" " + s for s in new])))
+        self.held += sum(map(len, new))
         return [np.frombuffer(f + b"".join(map(self.known.__getitem__, c)), np.int32) for f, c in zip(first, cut)]
 
     def encode_column(self, texts: pa.Array) -> Iterator[np.ndarray]:

@@ -12,7 +12,7 @@ from zlib import crc32
 import numpy as np
 import pytest
 
-from feedloom.llm import phrase_mining, prefix_trie, sequence_packing
+from feedloom.llm import byte_bpe, phrase_mining, prefix_trie, sequence_packing
 
 
 def by_key(rows):
@@ -181,3 +181,18 @@ def test_no_frequent_phrases_give_no_rows(spark):
     docs = spark.createDataFrame([(1, "just one text", "en", "", "", "")], DOCUMENT)
     assert phrase_mining.collocations(docs).count() == 0
     assert phrase_mining.collocations(docs.limit(0)).count() == 0
+
+
+# --- byte-level BPE -------------------------------------------------------------------
+
+
+def test_texts_without_spaces_are_forgotten_in_time(monkeypatch):
+    monkeypatch.setattr(byte_bpe, "REMEMBERED_BYTES", 5_000)
+    vocabulary = byte_bpe.read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+    encoder = byte_bpe.Encoder(vocabulary)
+    rng = random.Random(6)
+    for _ in range(40):
+        # Made-up text: characters in any order.
+        text = "".join(chr(rng.randint(0x4E00, 0x4F00)) for _ in range(200))
+        assert b"".join(vocabulary.tokens[i] for i in encoder.encode([text])[0]) == text.encode()
+        assert sum(map(len, set(encoder.merged).difference(encoder.whole))) < 10_000
