@@ -33,7 +33,7 @@ from feedloom.llm.text import utf8
 from feedloom.session import materialize, scratch_path
 
 LONGEST = 5
-SHARDS = 4
+SHARDS = 2
 # Words that a task holds before it adds up their phrases.
 HELD_WORDS = 500_000
 LEAST_BITS, MOST_BITS = 1 << 16, 1 << 28
