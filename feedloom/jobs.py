@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from feedloom.functions.parse import parse_instant
 from feedloom.model import SPECS
 from feedloom.operators.keys import assign_keys
-from feedloom.operators.relational import row_counts
 from feedloom.plans import checks as C
 from feedloom.plans import classifier as CLF
 from feedloom.plans import entities as E
@@ -31,7 +30,7 @@ from feedloom.plans import merge as M
 from feedloom.plans import reconcile as Q
 from feedloom.plans import reports as R
 from feedloom.plans import similarity as SIM
-from feedloom.session import materialize, scratch_path, use_last_fields, use_utc
+from feedloom.session import materialize, materialize_all, scratch_path, use_last_fields, use_utc
 from feedloom.sources import raw as RAW
 from feedloom.sources.feed import read_feed
 from feedloom.sources.store import TableStore
@@ -109,7 +108,12 @@ def built_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 
 def table_row_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows of each of the eight built tables, zero for an empty one."""
-    return row_counts(built_tables(spark, data_dir))
+    return E.table_sizes(feed_of(spark, data_dir))
+
+
+def stored_keys(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """Required, key and reference columns of the eight tables, each built once and stored."""
+    return materialize_all(C.rule_columns(built_tables(spark, data_dir)))
 
 
 def value_bounds_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -183,6 +187,16 @@ def repo_daily_activity_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.repo_daily_activity(E.events(feed_of(spark, data_dir)))
 
 
+def contributor_retention_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of those who joined a repository in one week are active in later weeks."""
+    return R.contributor_retention(E.events(feed_of(spark, data_dir)))
+
+
+def activity_anomalies_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days on which a repository had far more events than is usual for it."""
+    return R.activity_anomalies(E.events(feed_of(spark, data_dir)))
+
+
 def top_repositories_job(spark: SparkSession, data_dir: str) -> DataFrame:
     f = E.keyed(feed_of(spark, data_dir))
     return R.top_repositories(E.events(f), E.repositories(f))
@@ -393,6 +407,13 @@ def export_collections_job(spark: SparkSession, data_dir: str, target: Target |
     return X.export_collections(built_tables(spark, data_dir), t)
 
 
+def export_issue_threads_job(spark: SparkSession, data_dir: str, target: Target | None = None) -> DataFrame:
+    """Write one nested document per issue with its labels and comment thread; returns the rows."""
+    f = E.keyed(feed_of(spark, data_dir))
+    threads = X.issue_threads(E.issues(f), E.repositories(f), E.users(f), E.comments(f), E.issue_label_names(f))
+    return X.export_issue_threads(threads, target or Target("json", scratch_path(spark, "issue-threads")))
+
+
 def export_events_by_day_job(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Write events split by UTC day; report rows per day folder, read back."""
     out = folder or scratch_path(spark, "events-by-day")

@@ -80,6 +80,19 @@ def _empty(df: DataFrame) -> DataFrame:
     return df.sparkSession.createDataFrame([], VIOLATION_SCHEMA)
 
 
+def rule_columns(tables: Mapping[str, DataFrame], specs: Mapping[str, TableSpec] = SPECS) -> dict[str, DataFrame]:
+    """The required, key and reference columns of each table: all that the checks of nulls, keys and references read.
+
+    Store these (:func:`feedloom.session.materialize_all`) before checking tables
+    that are not stored yet; otherwise each rule builds its tables again.
+    """
+    def needed(spec: TableSpec) -> list[str]:
+        keys = {c for key in [spec.primary_key, *spec.unique_keys] for c in key} | {fk.column for fk in spec.foreign_keys}
+        return [c.name for c in spec.columns if c.required or c.name in keys]
+
+    return {name: df.select(*needed(specs[name])) for name, df in tables.items()}
+
+
 def check_not_null(tables: Mapping[str, DataFrame], specs: Mapping[str, TableSpec] = SPECS) -> DataFrame:
     """Nulls in required columns (primary keys and the declared NOT NULL ones)."""
     parts = []

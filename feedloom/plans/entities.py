@@ -10,7 +10,7 @@ order or partitioning and never blends columns of different rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -304,6 +304,44 @@ def issue_labels(feed: DataFrame, keyed_labels: DataFrame | None = None) -> Data
     return as_table(pairs, "issue_labels")
 
 
+def row_keys(feed: DataFrame) -> DataFrame:
+    """(table_name, id, name): the key of every row of the tables, once for each time the feed names it.
+
+    Labels are keyed by name and the bridge by issue id and name. Payloads have
+    the keys of events and are left out.
+    """
+    f = keyed(feed)
+
+    def key(table: str, id: Column, name: Column) -> Column:
+        return F.struct(F.lit(table).alias("table_name"), id.cast("bigint").alias("id"), name.cast("string").alias("name"))
+
+    ids = {
+        "users": ["actor.id", "payload.issue.user.id", "payload.comment.user.id"],
+        "repositories": ["repo.id"],
+        "issues": ["payload.issue.id"],
+        "comments": ["payload.comment.id"],
+        "events": [EVENT_ID],
+    }
+    issue = F.col("payload.issue.id")
+    names = F.coalesce(F.when(issue.isNotNull(), F.filter("payload.issue.labels.name", lambda n: n.isNotNull())), F.array().cast("array<string>"))
+    keys = F.concat(
+        F.array(*[key(table, F.col(path), F.lit(None)) for table, paths in ids.items() for path in paths]),
+        F.transform(names, lambda n: key("labels", F.lit(None), n)),
+        F.transform(names, lambda n: key("issue_labels", issue, n)),
+    )
+    return f.select(F.inline(keys)).where(F.col("id").isNotNull() | F.col("name").isNotNull())
+
+
+def table_sizes(feed: DataFrame) -> DataFrame:
+    """(table_name, n_rows) of the eight tables, counted by their keys in one scan that reads no texts."""
+    distinct = row_keys(feed).distinct()
+    counts = [
+        F.struct(F.lit(t).alias("table_name"), F.count_if(F.col("table_name") == ("events" if t == "payloads" else t)).alias("n_rows"))
+        for t in TABLE_NAMES
+    ]
+    return distinct.agg(F.array(*counts).alias("counts")).select(F.inline("counts"))
+
+
 def build_tables(feed: DataFrame, include_urls: bool = False) -> dict[str, DataFrame]:
     """All eight tables, in load order, sharing one parsed feed and one label numbering."""
     f = keyed(feed)

@@ -12,6 +12,7 @@ from feedloom.functions.parse import iso_utc_text, utc_date
 from feedloom.model import SPECS
 from feedloom.operators.relational import union_all
 from feedloom.plans.checks import row_key
+from feedloom.session import each, materialize, materialize_all
 from feedloom.sources.targets import Target, document_options
 
 # Tasks (and files) per day folder, so one busy day is written in parallel.
@@ -60,17 +61,75 @@ def export_collections(tables: Mapping[str, DataFrame], target: Target, mode: st
     ``json`` targets (offline) get JSON Lines text under
     ``<location>/<collection>``, documents built by :func:`documents`. Any
     other format is a document-store connector that receives the rows with
-    ``ignoreNullValues`` set, so null fields are omitted there too. Returns the
-    documents.
+    ``ignoreNullValues`` set, so null fields are omitted there too. Every table
+    is built once and stored; collections are written from the stored tables,
+    and so are the documents returned.
     """
-    docs = all_documents(tables)
-    for name, df in tables.items():
+    stored = materialize_all(tables)
+
+    def write(name: str) -> None:
         if target.format == "json":
-            docs.where(F.col("collection") == name).select("doc").write.mode(mode).text(target.table_path(name))
+            documents(stored[name], name).select("doc").write.mode(mode).text(target.table_path(name))
         else:
             opts = {"ignoreNullValues": "true", **document_options(target, name)}
-            connector_rows(df, name).write.format(target.format).mode(mode).options(**opts).save()
-    return docs
+            connector_rows(stored[name], name).write.format(target.format).mode(mode).options(**opts).save()
+
+    each(stored, write)
+    return all_documents(stored)
+
+
+def issue_threads(issues: DataFrame, repositories: DataFrame, users: DataFrame, comments: DataFrame, label_names: DataFrame) -> DataFrame:
+    """One nested row per issue: repository, author, labels and the whole comment thread.
+
+    ``label_names`` holds distinct (issue_id, name) pairs. Labels are in code-point
+    order, comments by time (nulls last), then id. Names and logins are null
+    where nothing is known by the id; issues without labels or comments have
+    empty arrays. A thread is one value of one row, however long it is.
+    """
+    logins = users.select("user_id", "login")
+    thread = (
+        comments.where(F.col("issue_id").isNotNull())
+        .join(logins, "user_id", "left")
+        .groupBy("issue_id")
+        .agg(
+            F.array_sort(
+                F.collect_list(
+                    F.struct(F.col("created_at").isNull().alias("undated"), "created_at", "comment_id", F.col("login").alias("user_login"), "body")
+                )
+            ).alias("comments")
+        )
+        .withColumn(
+            "comments",
+            F.transform("comments", lambda c: F.struct(*[c[f].alias(f) for f in ("comment_id", "user_login", "created_at", "body")])),
+        )
+    )
+    labels = label_names.groupBy("issue_id").agg(F.array_sort(F.collect_list("name")).alias("labels"))
+    return (
+        issues.join(repositories.select("repo_id", F.col("name").alias("repo_name")), "repo_id", "left")
+        .join(logins.withColumnRenamed("login", "author_login"), "user_id", "left")
+        .join(labels, "issue_id", "left")
+        .join(thread, "issue_id", "left")
+        .select(
+            "issue_id", "repo_name", "author_login", "title", "body", "state", "created_at",
+            F.coalesce("labels", F.array().cast("array<string>")).alias("labels"),
+            F.coalesce("comments", F.array().cast(thread.schema["comments"].dataType)).alias("comments"),
+        )
+    )
+
+
+def export_issue_threads(threads: DataFrame, target: Target, collection: str = "issue_threads", mode: str = "append") -> DataFrame:
+    """Write nested issue documents to a collection of their own; returns the rows written.
+
+    ``json`` targets get JSON Lines without null fields and with ISO-8601 UTC
+    times; any other format is a document-store connector that receives the rows.
+    """
+    stored = materialize(threads, collection)
+    if target.format == "json":
+        times = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSX", "timeZone": "UTC"}
+        stored.write.mode(mode).options(ignoreNullFields="true", **times).json(target.table_path(collection))
+    else:
+        stored.write.format(target.format).mode(mode).options(ignoreNullValues="true", **document_options(target, collection)).save()
+    return stored
 
 
 def read_collections(spark: SparkSession, target: Target, names) -> DataFrame:

@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Mapping
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +19,7 @@ from pyspark.sql import types as T
 from feedloom.model import SPECS, TABLE_NAMES, TableSpec, target_schema
 from feedloom.operators.relational import row_counts, union_all
 from feedloom.plans.checks import bound_checks, check_all, conform, row_key, violation_counts
-from feedloom.session import ScratchTables
+from feedloom.session import ScratchTables, each
 from feedloom.sources.store import TableStore
 from feedloom.sources.targets import Target, write_table
 
@@ -49,14 +48,6 @@ STORED_SCHEMAS = {name: target_schema(spec) for name, spec in SPECS.items()} | {
 KEY_SPREAD = 16
 
 
-def each(names, work) -> dict:
-    """``work(name)`` for every name, submitted together so that small tables share the cluster."""
-    names = list(names)
-    with ThreadPoolExecutor(max_workers=len(names) or 1) as pool:
-        futures = {n: pool.submit(work, n) for n in names}
-        return {n: f.result() for n, f in futures.items()}
-
-
 def materialize_tables(tables: Mapping[str, DataFrame], scratch: ScratchTables) -> dict[str, DataFrame]:
     """Each table computed once and stored in the checkpoint folder.
 

@@ -96,6 +96,33 @@ FROM ev WHERE repo_id IS NOT NULL AND created_at IS NOT NULL
 GROUP BY ALL
 """
 
+CONTRIBUTOR_RETENTION = f"""
+WITH e AS (
+  SELECT DISTINCT repo_id, actor_id, CAST(date_trunc('week', created_at) AS DATE) AS week
+  FROM ({EVENTS_TABLE}) WHERE repo_id IS NOT NULL AND actor_id IS NOT NULL AND created_at IS NOT NULL),
+joined AS (SELECT repo_id, actor_id, min(week) AS cohort_week FROM e GROUP BY ALL),
+sizes AS (SELECT repo_id, cohort_week, count(*) AS n_members FROM joined GROUP BY ALL)
+SELECT repo_id, cohort_week, CAST((week - cohort_week) // 7 AS INTEGER) AS weeks_later, n_members,
+  count(*) AS n_active, count(*) / n_members AS share
+FROM e JOIN joined USING (repo_id, actor_id) JOIN sizes USING (repo_id, cohort_week)
+GROUP BY repo_id, cohort_week, week, n_members
+"""
+
+ACTIVITY_ANOMALIES = f"""
+WITH e AS (
+  SELECT repo_id, CAST(created_at AS DATE) AS event_date
+  FROM ({EVENTS_TABLE}) WHERE repo_id IS NOT NULL AND created_at IS NOT NULL),
+spans AS (SELECT repo_id, min(event_date) AS first_date, max(event_date) AS last_date FROM e GROUP BY repo_id),
+counts AS (
+  SELECT s.repo_id, d.event_date, count(e.repo_id) AS n_events
+  FROM spans s JOIN (SELECT DISTINCT event_date FROM e) d ON d.event_date BETWEEN s.first_date AND s.last_date
+  LEFT JOIN e ON e.repo_id = s.repo_id AND e.event_date = d.event_date
+  GROUP BY s.repo_id, d.event_date),
+levels AS (SELECT repo_id, CAST(median(n_events) AS DOUBLE) AS usual_level FROM counts GROUP BY repo_id)
+SELECT repo_id, event_date, n_events, usual_level, (n_events - usual_level) / sqrt(greatest(usual_level, 1)) AS score
+FROM counts JOIN levels USING (repo_id) WHERE (n_events - usual_level) / sqrt(greatest(usual_level, 1)) >= 5
+"""
+
 TOP_REPOSITORIES = f"""
 WITH ev AS ({EVENTS_TABLE}), repos AS ({REPOSITORIES_TABLE}),
 c AS (

@@ -8,7 +8,7 @@ Spark; per-key work is bounded (partial aggregation before every shuffle).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedloom.functions.folding import folded
@@ -31,6 +31,65 @@ def repo_daily_activity(events: DataFrame) -> DataFrame:
     )
 
 
+def contributor_retention(events: DataFrame) -> DataFrame:
+    """Per repository and joining week, how many of those who joined are active in later weeks.
+
+    Weeks begin on Monday, 00:00 UTC. An actor joins with their earliest event
+    in the repository; its type doesn't matter. Actors are reduced to their
+    distinct weeks before they are grouped, so busy ones cost no more than others.
+    """
+    week = F.trunc(utc_date("created_at"), "week")
+    active = (
+        events.where(F.col("repo_id").isNotNull() & F.col("actor_id").isNotNull() & F.col("created_at").isNotNull())
+        .groupBy("repo_id", "actor_id")
+        .agg(F.collect_set(week).alias("weeks"))
+        .select("repo_id", F.array_min("weeks").alias("cohort_week"), F.explode("weeks").alias("week"))
+    )
+    later = F.floor(F.date_diff("week", "cohort_week") / 7).cast("int")
+    counts = active.groupBy("repo_id", "cohort_week", later.alias("weeks_later")).agg(F.count(F.lit(1)).alias("n_active"))
+    joined = F.max(F.when(F.col("weeks_later") == 0, F.col("n_active"))).over(Window.partitionBy("repo_id", "cohort_week"))
+    return counts.withColumn("n_members", joined).select(
+        "repo_id", "cohort_week", "weeks_later", "n_members", "n_active", (F.col("n_active") / F.col("n_members")).alias("share")
+    )
+
+
+def activity_anomalies(events: DataFrame, least_score: float = 5.0) -> DataFrame:
+    """Days on which a repository had far more events than is usual for it.
+
+    The usual level is the median of a repository's daily counts from its first
+    day to its last. Days on which only others had events count as 0; days
+    without any event at all are left out, as they tell of a gap in the feed.
+    The score is the excess over the usual level in units of its square root
+    (at least 1). Days without events are not made into rows: they stand first
+    among the sorted counts, so their number is enough to find the median.
+    """
+    days = (
+        events.where(F.col("repo_id").isNotNull() & F.col("created_at").isNotNull())
+        .groupBy("repo_id", utc_date("created_at").alias("event_date"))
+        .agg(F.count(F.lit(1)).alias("n_events"))
+    )
+    # One row per calendar day, so the ordered window stays small.
+    numbers = days.select("event_date").distinct().withColumn("day", F.row_number().over(Window.orderBy("event_date")))
+    counts = F.array_sort(F.collect_list(F.struct("n_events", "event_date")))
+    per_repo = (
+        days.join(numbers, "event_date")
+        .groupBy("repo_id")
+        .agg(counts.alias("counts"), (F.max("day") - F.min("day") + 1).alias("n_days"))
+        .withColumn("n_empty", F.col("n_days") - F.size("counts"))
+    )
+
+    def nth(place: Column) -> Column:
+        return F.coalesce(F.get(F.col("counts.n_events"), (place - F.col("n_empty") - 1).cast("int")), F.lit(0))
+
+    usual = (nth(F.floor((F.col("n_days") + 1) / 2)) + nth(F.floor((F.col("n_days") + 2) / 2))) / 2
+    score = (F.col("n_events") - F.col("usual_level")) / F.sqrt(F.greatest("usual_level", F.lit(1.0)))
+    return (
+        per_repo.select("repo_id", usual.alias("usual_level"), F.inline("counts"))
+        .select("repo_id", "event_date", "n_events", "usual_level", score.alias("score"))
+        .where(F.col("score") >= least_score)
+    )
+
+
 def top_repositories(events: DataFrame, repositories: DataFrame, k: int = 10) -> DataFrame:
     """Per event type, the k repositories with the most events, with current names.
 

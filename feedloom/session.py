@@ -8,6 +8,8 @@ every executor can reach. The jobs never invent a machine-local folder.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -57,6 +59,19 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def each(names, work) -> dict:
+    """``work(name)`` for every name, submitted together so that small tables share the cluster."""
+    names = list(names)
+    with ThreadPoolExecutor(max_workers=len(names) or 1) as pool:
+        futures = {n: pool.submit(work, n) for n in names}
+        return {n: f.result() for n, f in futures.items()}
+
+
+def materialize_all(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """Each table computed once, stored by :func:`materialize` and read back."""
+    return each(tables, lambda n: materialize(tables[n], f"table-{n}"))
+
+
 class ScratchTables:
     """Intermediate tables written during one job, removed when it ends.
 

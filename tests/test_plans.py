@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 
 from tables import data_dir
 from feedloom import jobs
-from feedloom.plans.checks import check_documents
+from feedloom.plans.checks import check_documents, check_foreign_keys, check_not_null, check_unique
 from feedloom.session import use_last_fields
 
 
@@ -42,6 +42,7 @@ KEYS = {"id", "created_at"}
     [
         (jobs.events_job, KEYS | {"type", "public", "actor.id", "repo.id", "payload.action", "payload.issue.id", "payload.comment.id"}),
         (jobs.users_job, KEYS | {f"{role}.{f}" for role in ("actor", "payload.issue.user", "payload.comment.user") for f in USER}),
+        (jobs.table_row_counts_job, KEYS | {"actor.id", "repo.id", *(f"payload.{f}" for f in ("issue.id", "issue.user.id", "issue.labels.name", "comment.id", "comment.user.id"))}),
         (jobs.comments_job, KEYS | {"payload.issue.id", *(f"payload.comment.{f}" for f in ("id", "user.id", "created_at", "updated_at", "body"))}),
     ],
 )
@@ -49,6 +50,12 @@ def test_builders_read_only_the_fields_they_use(spark, job, fields):
     assert fields_read(job(spark, data_dir("sf0.001"))) <= fields
 
 
+def test_checks_read_stored_keys_only(spark):
+    tables = jobs.stored_keys(spark, data_dir("sf0.001"))
+    read = set().union(*(fields_read(check(tables)) for check in (check_not_null, check_unique, check_foreign_keys)))
+    assert "issue_id" in read and not read & {"body", "title", "payload.issue.id"}
+
+
 def test_the_last_of_a_repeated_field_is_checked(spark):
     use_last_fields(spark)
     docs = spark.createDataFrame(

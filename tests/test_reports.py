@@ -10,6 +10,8 @@ from feedloom.plans import reference_sql as R
 
 CASES = {
     "repo_daily_activity": (jobs.repo_daily_activity_job, R.REPO_DAILY_ACTIVITY),
+    "contributor_retention": (jobs.contributor_retention_job, R.CONTRIBUTOR_RETENTION),
+    "repo_activity_anomalies": (jobs.activity_anomalies_job, R.ACTIVITY_ANOMALIES),
     "top_repositories": (jobs.top_repositories_job, R.TOP_REPOSITORIES),
     "user_activity_summary": (jobs.user_activity_summary_job, R.USER_ACTIVITY_SUMMARY),
     "late_arrival_report": (jobs.late_arrival_job, R.LATE_ARRIVAL_REPORT),
