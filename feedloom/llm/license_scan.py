@@ -2,11 +2,12 @@
 
 Words are runs of letters and digits (any character beyond ASCII counts as a
 letter), with A-Z in lower case. Three fixed phrases are counted wherever their
-words stand consecutively. Beside them, several hundred signatures are built:
-each known license in each of several statement forms, from an SPDX tag down to
-a bare mention. A license's signatures are tried only on texts that hold its
-keyword. Where detections overlap, the form of higher priority wins, and one
-that lies inside a detection already accepted is dropped.
+words stand consecutively. Beside them there are two kinds of signatures: sentences
+that are typical of a license's own text, and each known license's names in each of
+several statement forms, from an SPDX tag down to a bare mention. After an SPDX tag
+or "licensed under", a license's short identifier is enough. A signature is tried
+only on texts that hold its keyword. A detection that lies inside one of higher
+priority, or inside a longer one of the same priority, is dropped.
 
 Null and empty texts have no words, no labels and score 0.
 """
@@ -83,6 +84,29 @@ LICENSES = [
     ("cc-by-sa", "cc by sa", r"cc by sa(?: [1-4] 0)?"),
 ]
 
+# Label, keyword, and a sentence of the license's own text or of the notice that it asks for.
+WORDINGS = [
+    ("bsl-1.0", "hereby granted", r"permission is hereby granted free of charge to any person or organization obtaining a copy"),
+    ("ofl-1.1", "font software", r"permission is hereby granted free of charge to any person obtaining a copy of the font software"),
+    ("mit", "hereby granted", r"permission is hereby granted free of charge"),
+    ("isc", "hereby granted", r"permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee is hereby granted"),
+    ("bsd", "binary forms", r"redistribution and use in source and binary forms"),
+    ("bsd-3-clause", "endorse or promote", r"names? of (?:its|the|any) (?:contributors|authors?|copyright holders?) may be used to endorse or promote products"),
+    ("bsd-4-clause", "advertising materials", r"all advertising materials mentioning features or use of this software must display"),
+    ("apache-2.0", "in compliance with the license", r"you may not use this (?:file|work|software) except in compliance with the license"),
+    ("gpl", "is free software", r"is free software you can redistribute it and or modify it under the terms of the gnu general public license"),
+    ("lgpl", "is free software", r"is free software you can redistribute it and or modify it under the terms of the gnu (?:lesser|library) general public license"),
+    ("agpl-3.0", "is free software", r"is free software you can redistribute it and or modify it under the terms of the gnu affero general public license"),
+    ("mpl-2.0", "source code form", r"this source code form is subject to the terms of the mozilla public license"),
+    ("zlib", "origin of this software", r"the origin of this software must not be misrepresented"),
+    ("unlicense", "unencumbered", r"this is free and unencumbered software released into the public domain"),
+    ("cc0-1.0", "neighboring rights", r"waived all copyright and related or neighboring rights"),
+    ("openssl", "openssl", r"this product includes software developed by the openssl project"),
+    ("python-2.0", "psf", r"psf is making python available to licensee on an as is basis"),
+    ("artistic-2.0", "standard version", r"you are permitted to use the standard version and create and use modified versions"),
+]
+WORDING_CONFIDENCE = 0.95
+
 # Statement forms by falling priority, with the confidence that each gives.
 FORMS = [
     (r"spdx license identifier (?:{})", 1.0),
@@ -92,6 +116,7 @@ FORMS = [
     (r"(?:copy|text|terms|conditions) of (?:the )?(?:{})", 0.7),
     (r"(?:{})", 0.5),
 ]
+SHORT_FORMS = 2  # the first forms, after which a license's short identifier is enough
 PHRASE_CONFIDENCE = 0.8
 
 WORD_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b > 127 else 32 for b in range(256))
@@ -100,10 +125,19 @@ WORD_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <=
 def signatures() -> dict[bytes, list[tuple[int, str, float, re.Pattern]]]:
     """By keyword: (priority, label, confidence, pattern), 0 being the first priority."""
     rules: dict[bytes, list] = {}
-    for priority, (form, confidence) in enumerate(FORMS):
+
+    def add(keyword: str, priority: int, label: str, confidence: float, words: str) -> None:
+        rules.setdefault(keyword.encode(), []).append((priority, label, confidence, re.compile(b" " + words.encode() + b"(?= )")))
+
+    for label, keyword, sentence in WORDINGS:
+        add(keyword, 0, label, WORDING_CONFIDENCE, sentence)
+    for priority, (form, confidence) in enumerate(FORMS, start=1):
         for label, keyword, names in LICENSES:
-            pattern = re.compile(b" " + form.format(names).encode() + b"(?= )")
-            rules.setdefault(keyword.encode(), []).append((priority, label, confidence, pattern))
+            add(keyword, priority, label, confidence, form.format(names))
+    for priority, (form, confidence) in enumerate(FORMS[:SHORT_FORMS], start=1):
+        for label in dict.fromkeys(label for label, _, _ in LICENSES):
+            identifier = label.replace("-", " ").replace(".", " ")
+            add(f" {identifier} ", priority, label, confidence, form.format(identifier))
     return rules
 
 
@@ -116,18 +150,33 @@ def places(words: bytes, phrase: bytes) -> list[int]:
     return found
 
 
-def detections(words: bytes, rules: dict) -> list[tuple[int, int, str, float]]:
-    """(start, end, label, confidence) of the accepted signatures, as offsets into ``words``."""
-    found = []
-    for keyword, patterns in rules.items():
-        if keyword in words:
-            for priority, label, confidence, pattern in patterns:
-                found += [(priority, m.start() - m.end(), m.start(), m.end(), label, confidence) for m in pattern.finditer(words)]
-    accepted: list[tuple[int, int, str, float]] = []
-    for _, _, start, end, label, confidence in sorted(found):
-        if not any(a <= start and end <= b for a, b, _, _ in accepted):
-            accepted.append((start, end, label, confidence))
-    return accepted
+def outermost(found: list[tuple[int, int, int, str, float]]) -> list[tuple[int, int, int, str, float]]:
+    """The detections (start, end, priority, label, confidence) that lie inside none of higher or equal priority.
+
+    Of equal places and priorities the first label stays. One pass by start
+    remembers how far the detections of each priority have reached.
+    """
+    reached = [0] * (len(FORMS) + 1)
+    kept = []
+    for detection in sorted(found, key=lambda d: (d[0], -d[1], *d[2:])):
+        _, end, priority, *_ = detection
+        if max(reached[: priority + 1]) < end:
+            kept.append(detection)
+        reached[priority] = max(reached[priority], end)
+    return kept
+
+
+def detections(words: bytes, rules: dict) -> list[tuple[int, int, int, str, float]]:
+    """(start, end, priority, label, confidence) of the accepted signatures, as offsets into ``words``."""
+    return outermost(
+        [
+            (m.start(), m.end(), priority, label, confidence)
+            for keyword, patterns in rules.items()
+            if keyword in words
+            for priority, label, confidence, pattern in patterns
+            for m in pattern.finditer(words)
+        ]
+    )
 
 
 def scanned(text: str = "text") -> Column:
@@ -147,7 +196,7 @@ def scanned(text: str = "text") -> Column:
             more = detections(words, built[0])
             starts = [n for found in base.values() for n in found]
             score = max([PHRASE_CONFIDENCE * bool(base), *(confidence for *_, confidence in more)])
-            labels = {*base, *(label for _, _, label, _ in more)}
+            labels = {*base, *(label for *_, label, _ in more)}
             rows.append((len(split), len(starts), min(starts, default=None), max(starts, default=None), ",".join(sorted(base)), ",".join(sorted(labels)), score))
         out = pd.DataFrame(rows, columns=names)
         return out.astype({"first_word": "Int64", "last_word": "Int64"})

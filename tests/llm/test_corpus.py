@@ -249,6 +249,46 @@ def test_license_statements(spark):
     assert (got[2]["n_base"], got[2]["first_word"], got[2]["last_word"], got[4]["first_word"]) == (2, 0, 2, None)
 
 
+def test_license_wording_and_short_identifiers(spark):
+    texts = {
+        "SPDX-License-Identifier: MIT": "mit",
+        "SPDX-License-Identifier: ISC": "isc",
+        "SPDX-License-Identifier: Zlib": "zlib",
+        "SPDX-License-Identifier: MPL-2.0": "mpl-2.0",
+        "SPDX-License-Identifier: GPL-2.0-or-later": "gpl-2.0",
+        "Licensed under MIT": "mit",
+        "Licensed under CC BY-NC 4.0": "cc-by,cc-by-nc",
+        "Permission is hereby granted, free of charge": "mit",
+        "Permission is hereby granted, free of charge, to any person or organization obtaining a copy": "bsl-1.0",
+        "Redistribution and use in source and binary forms": "bsd",
+        "wir kommen mit dem Zug": "",
+    }
+    rows = documents(spark, list(texts)).orderBy("doc_id").select("text", license_scan.scanned().alias("r")).collect()
+    assert {r["text"]: r["r"]["labels"] for r in rows} == texts
+
+
+def test_nested_license_detections_match_direct_comparison():
+    rng = random.Random(5)
+    for n in [0, 1, 5, 40] * 50:
+        found = [(a := rng.randrange(30), a + rng.randrange(1, 12), rng.randrange(4), rng.choice("ab"), 0.5) for _ in range(n)]
+        accepted = []
+        for d in sorted(found, key=lambda d: (d[2], d[0] - d[1], d)):
+            if not any(a[0] <= d[0] and d[1] <= a[1] for a in accepted):
+                accepted.append(d)
+        assert sorted(license_scan.outermost(found)) == sorted(accepted)
+
+
+def test_license_places_match_direct_search(spark):
+    rng = random.Random(6)
+    words = ["cc", "by", "General", "public", "license", "all", "rights", "reserved"]
+    texts = [" ".join(rng.choice(words) for _ in range(rng.randrange(200))) for _ in range(40)]
+    rows = documents(spark, texts).orderBy("doc_id").select(license_scan.scanned().alias("r")).collect()
+    for text, row in zip(texts, rows):
+        split, phrases = text.lower().split(), [p.split() for p in license_scan.PHRASES]
+        starts = [i for p in phrases for i in range(len(split)) if split[i : i + len(p)] == p]
+        assert row["r"][:4] == (len(split), len(starts), min(starts, default=None), max(starts, default=None))
+
+
 def test_url_rules_and_templates(spark):
     urls = ["http://Example.com/en/1?x", "http://www.example.com/en/1", "http://a.net/fr/2", "http://a.org/x", "no scheme", None]
     urls += [f"http://b.net/fr/{i}" for i in range(30)] + ["http://b.net/FR/7"]
