@@ -24,10 +24,12 @@ from feedloom.plans import entities as E
 from feedloom.plans import estimates as S
 from feedloom.plans import export as X
 from feedloom.plans import feed_views as V
+from feedloom.plans import field_profile as P
 from feedloom.plans import graph as G
 from feedloom.plans import load as L
 from feedloom.plans import merge as M
 from feedloom.plans import reconcile as Q
+from feedloom.plans import repair as D
 from feedloom.plans import reports as R
 from feedloom.plans import similarity as SIM
 from feedloom.session import materialize, materialize_all, scratch_path, use_last_fields, use_utc
@@ -132,6 +134,12 @@ def document_schema_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.check_documents(read_input(spark, data_dir, "collection_docs"))
 
 
+def repair_documents_job(spark: SparkSession, data_dir: str, target: Target | None = None) -> DataFrame:
+    """Whole job: mend exported documents where nothing is lost by it, and quarantine those that stay faulty."""
+    use_last_fields(spark)
+    return D.repair_documents(read_input(spark, data_dir, "collection_docs"), target or _scratch_target(spark, "repaired"))
+
+
 def _scratch_target(spark: SparkSession, name: str) -> Target:
     return Target("parquet", scratch_path(spark, name))
 
@@ -445,6 +453,11 @@ def load_received_files_job(spark: SparkSession, data_dir: str, target: Target |
     return L.load_with_quarantine(E.build_tables(events), target or _scratch_target(spark, "received-load"))
 
 
+def received_fields_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every field of the received documents, with its JSON types and the files that have it."""
+    return P.profile_fields(RAW.event_documents(read_input(spark, data_dir, "raw_feed")))
+
+
 def inferred_events_job(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Event documents read with a schema inferred from the data, flattened.
 

@@ -255,6 +255,24 @@ def _doc_field_failure(v: Column, field: str, required: bool) -> Column:
     return F.when(fail.isNotNull(), F.struct(fail.alias("rule"), F.lit(field).alias("column_name")))
 
 
+def parsed_document(text: Column) -> Column:
+    """The document as a variant; null where it is not exactly one JSON value."""
+    return F.when(is_json_value(text), F.try_parse_json(text))
+
+
+def document_faults(document: Column, collection: Column) -> Column:
+    """(rule, column_name) of each way in which a parsed document breaks its collection's schema."""
+    per_collection = None
+    for coll, fields in COLLECTIONS.items():
+        checks = F.array(*[_doc_field_failure(document, f, req) for f, req in fields])
+        per_collection = (F.when if per_collection is None else per_collection.when)(collection == coll, checks)
+    is_object = F.startswith(F.schema_of_variant(document), F.lit("OBJECT"))
+    unparsable = F.array(F.struct(F.lit("unparsable").alias("rule"), F.lit(None).cast("string").alias("column_name")))
+    nothing = F.array().cast("array<struct<rule:string,column_name:string>>")
+    found = F.when(document.isNull() | ~is_object, unparsable).otherwise(F.coalesce(per_collection, nothing))
+    return F.filter(found, lambda x: x.isNotNull())
+
+
 def check_documents(docs: DataFrame, json_col: str = "doc", collection_col: str = "collection", key_col: str = "doc_id") -> DataFrame:
     """Documents that are not JSON objects, lack required fields or hold wrong types.
 
@@ -264,19 +282,11 @@ def check_documents(docs: DataFrame, json_col: str = "doc", collection_col: str
     instant. Extra fields pass. JSON is parsed once per document into a
     variant, in the task that reads it.
     """
-    v = F.when(is_json_value(F.col(json_col)), F.try_parse_json(F.col(json_col)))
     parsed = docs.select(
-        F.col(collection_col).alias("table_name"), F.col(key_col).cast("string").alias("row_key"), v.alias("_v")
+        F.col(collection_col).alias("table_name"), F.col(key_col).cast("string").alias("row_key"), parsed_document(F.col(json_col)).alias("_v")
     )
-    is_object = F.startswith(F.schema_of_variant("_v"), F.lit("OBJECT"))
-    per_collection = None
-    for coll, fields in COLLECTIONS.items():
-        checks = F.array(*[_doc_field_failure(F.col("_v"), f, req) for f, req in fields])
-        per_collection = (F.when if per_collection is None else per_collection.when)(F.col("table_name") == coll, checks)
-    unparsable = F.array(F.struct(F.lit("unparsable").alias("rule"), F.lit(None).cast("string").alias("column_name")))
-    found = F.when(F.col("_v").isNull() | ~is_object, unparsable).otherwise(per_collection)
     return (
-        parsed.select("table_name", "row_key", F.filter(found, lambda x: x.isNotNull()).alias("_found"))
+        parsed.select("table_name", "row_key", document_faults(F.col("_v"), F.col("table_name")).alias("_found"))
         .where(F.size("_found") > 0)
         .select("table_name", F.inline("_found"), "row_key")
         .select("table_name", "rule", "column_name", "row_key")
