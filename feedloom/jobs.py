@@ -504,6 +504,14 @@ def stream_hourly_counts_job(spark: SparkSession, data_dir: str, state_dir: str
     return ST.stored_hourly_counts(spark, state)
 
 
+def stream_unanswered_job(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Stream the feed into the deadlines of opened issues; return those that nobody else answered within 48 hours."""
+    use_utc(spark)
+    state, ckpt = _stream_dirs(spark, "stream-answers", state_dir)
+    ST.watch_answers(ST.read_feed_stream(spark, data_dir, "activity_feed.parquet"), state, ckpt)
+    return ST.unanswered_issues(spark, state)
+
+
 def stream_bad_lines_job(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Stream received files into parsed events and quarantined lines; return the quarantine."""
     use_utc(spark)

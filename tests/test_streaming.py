@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import os
+from datetime import datetime, timedelta
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tables import data_dir, rows_of_spark
 from feedloom import jobs
+from feedloom.model import FEED_SCHEMA
 from feedloom.plans import entities as E
 from feedloom.streaming import feed_stream as ST
 
@@ -141,3 +143,56 @@ def test_hourly_counts_take_files_in_any_order_and_new_checkpoints(spark, tmp_pa
     feed = spark.read.parquet(os.path.join(folder, "activity_feed.parquet"))
     want = ST.on_time_events(feed).distinct().groupBy("repo_id", "window_start").count()
     assert rows_of_spark(ST.stored_hourly_counts(spark, state)) == rows_of_spark(want)
+
+
+def _unanswered(feed):
+    """Opened issues without an answer in 48 hours, found issue by issue."""
+    rows = E.keyed(feed).selectExpr(
+        "payload.issue.id AS issue", "payload.action AS action", "_event_time AS at", "payload.issue.user.id AS author", "payload.comment.user.id AS writer"
+    )
+    opened, answers = {}, {}
+    for r in rows.where("issue IS NOT NULL AND at IS NOT NULL").collect():
+        if r["action"] == "opened":
+            opened[r["issue"]] = min(r["at"], opened.get(r["issue"], r["at"]))
+        if r["action"] == "created" and None not in (r["author"], r["writer"]) and r["author"] != r["writer"]:
+            answers.setdefault(r["issue"], []).append(r["at"])
+    latest = feed.agg(F.max("received_at")).first()[0]
+    out = []
+    for issue, at in opened.items():
+        due, given = at + timedelta(hours=48), answers.get(issue, [])
+        if due <= latest and not any(at <= a <= due for a in given):
+            out.append((issue, at, due, min((a for a in given if a > due), default=None)))
+    return sorted(out)
+
+
+def test_unanswered_issues_are_the_same_in_any_order_and_after_a_restart(spark, tmp_path):
+    folder = data_dir("sf0.001")
+    want = _unanswered(spark.read.parquet(os.path.join(folder, "activity_feed.parquet")))
+    assert want
+    paths = _split_feed(spark, folder, str(tmp_path / "slices"), 4)
+    landing, state, ckpt = str(tmp_path / "landing"), str(tmp_path / "state"), str(tmp_path / "ck")
+    for upto in (2, 4):
+        _stage(paths[::-1], landing, upto)
+        ST.watch_answers(ST.read_feed_stream(spark, landing, max_files=1), state, ckpt, n_buckets=4)
+    assert sorted(map(tuple, ST.unanswered_issues(spark, state).collect())) == want
+
+
+def test_late_rows_correct_and_withdraw_alerts(spark, tmp_path):
+    def row(event_id, action, at, received, writer=None):
+        comment = {"id": event_id, "user": {"id": writer}} if writer else None
+        return {"id": str(event_id), "created_at": at, "received_at": datetime.fromisoformat(received), "payload": {"action": action, "issue": {"id": 5, "user": {"id": 1}}, "comment": comment}}
+
+    landing, state, ckpt = str(tmp_path / "in"), str(tmp_path / "state"), str(tmp_path / "ck")
+
+    def after(*rows):
+        spark.createDataFrame(list(rows), FEED_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+        ST.watch_answers(ST.read_feed_stream(spark, landing), state, ckpt, n_buckets=2)
+        return [(r["opened_at"].day, r["first_answer_at"] and r["first_answer_at"].day) for r in ST.unanswered_issues(spark, state).collect()]
+
+    assert after(row(1, "opened", "2026-03-03T00:00:00Z", "2026-03-04T00:00:00")) == []
+    # The author's own comment is no answer.
+    assert after(row(2, "created", "2026-03-03T01:00:00Z", "2026-03-05T00:00:00", writer=1)) == [(3, None)]
+    assert after(row(3, "created", "2026-03-06T00:00:00Z", "2026-03-06T00:00:00", writer=2)) == [(3, 6)]
+    # An answer at the very deadline counts; an earlier opening moves the deadline before it.
+    assert after(row(4, "created", "2026-03-05T00:00:00Z", "2026-03-07T00:00:00", writer=2)) == []
+    assert after(row(5, "opened", "2026-03-02T00:00:00Z", "2026-03-08T00:00:00")) == [(2, 5)]
