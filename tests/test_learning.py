@@ -44,6 +44,19 @@ def test_near_duplicates_match_all_pairs(spark):
     assert len(set(got) & set(want)) >= 0.9 * len(want)
 
 
+def test_texts_of_one_vocabulary_are_no_candidates_by_chance(spark):
+    rng = random.Random(8)
+    common = [f"common{i}" for i in range(60)]
+    # About half of the words of any two texts agree, so many pairs share a bucket.
+    texts = [common + [f"own{n}x{i}" for i in range(rng.randint(25, 35))] for n in range(150)]
+    texts += [[*t[:-2], "edited"] for t in texts[:5]]
+    sets = spark.createDataFrame([(f"{n:03}", words) for n, words in enumerate(texts)], "set_key string, words array<string>")
+    similar = {(f"{n:03}", f"{150 + n:03}") for n in range(5)}
+    assert set(map(tuple, SIM.candidate_pairs(sets).collect())) == similar
+    # A lower threshold lets the same buckets give many pairs.
+    assert len(SIM.candidate_pairs(sets, threshold=0.3).collect()) > 1000
+
+
 def test_classifier_beats_the_bar_on_held_out_issues(spark):
     d = data_dir("sf0.1")
     f = E.keyed(jobs.feed_of(spark, d))
