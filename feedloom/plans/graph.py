@@ -1,21 +1,19 @@
 """The reply graph between users: communities and influence.
 
 Nodes are users; an edge links a commenter to the author of the issue the
-comment is on. Both algorithms iterate DataFrame joins and aggregations, with
-lineage cut by checkpoints in the shared checkpoint folder; a hot node (a bot
-commenting everywhere) is handled by partial aggregation before each shuffle.
+comment is on. Both algorithms iterate DataFrame joins and aggregations. Each
+round is stored in the shared checkpoint folder, which keeps plans short, and
+joined by merging: broadcasts of many rounds would pile up in the driver. A hot
+node (a bot commenting everywhere) is handled by partial aggregation before each
+shuffle.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedloom.session import checkpoint_dir
-
-# Checkpoint every few iterations so the plan and lineage stay short.
-CHECKPOINT_EVERY = 5
+from feedloom.session import materialize
 
 
 def reply_edges(users: DataFrame, issues: DataFrame, comments: DataFrame) -> DataFrame:
@@ -33,12 +31,6 @@ def reply_edges(users: DataFrame, issues: DataFrame, comments: DataFrame) -> Dat
     return e.join(nodes.select(F.col("user_id").alias("dst")), "dst", "left_semi").select("src", "dst")
 
 
-def _cut(df: DataFrame, i: int) -> DataFrame:
-    if i % CHECKPOINT_EVERY == 0:
-        return df.checkpoint(eager=True)
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
-
-
 def connected_components(nodes: DataFrame, edges: DataFrame, max_iterations: int = 1000) -> DataFrame:
     """(user_id, component_id): the smallest user id in each node's component.
 
@@ -46,32 +38,22 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_iterations: int
     the smallest label among itself and its neighbours, then the label of that
     label, which halves long chains. Stops when no label changes.
     """
-    checkpoint_dir(nodes.sparkSession)
-    # Materialize the inputs once; every round reads them again.
-    nodes = nodes.select("user_id").distinct().checkpoint(eager=True)
-    edges = edges.select("src", "dst").checkpoint(eager=True)
-    und = edges.select(F.col("src").alias("a"), F.col("dst").alias("b")).unionByName(
-        edges.select(F.col("dst").alias("a"), F.col("src").alias("b"))
-    ).distinct()
-    und = und.persist(StorageLevel.MEMORY_AND_DISK)
-    labels = nodes.select(F.col("user_id").alias("node"), F.col("user_id").alias("comp")).distinct()
-    labels = labels.checkpoint(eager=True)
-    for i in range(1, max_iterations + 1):
-        from_neighbours = und.join(labels.withColumnRenamed("node", "a"), "a").select(F.col("b").alias("node"), "comp")
-        best = labels.unionByName(from_neighbours).groupBy("node").agg(F.min("comp").alias("comp"))
-        jumped = (
-            best.join(best.select(F.col("node").alias("comp"), F.col("comp").alias("comp2")), "comp", "left")
-            .select("node", F.least("comp", F.coalesce("comp2", "comp")).alias("comp"))
-        )
-        jumped = _cut(jumped, i)
-        changed = jumped.join(labels.withColumnRenamed("comp", "old"), "node").where(F.col("comp") != F.col("old")).count()
-        labels.unpersist()
-        labels = jumped
-        if changed == 0:
+    edges = edges.select(F.col("src").alias("a"), F.col("dst").alias("b"))
+    und = materialize(edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct(), "graph-neighbours")
+    labels = materialize(nodes.select(F.col("user_id").alias("node"), F.col("user_id").alias("comp")).distinct(), "graph-round")
+    for _ in range(max_iterations):
+        known = labels.select("node", "comp", F.col("comp").alias("old"))
+        from_neighbours = und.join(labels.select(F.col("node").alias("a"), "comp").hint("merge"), "a").select(F.col("b").alias("node"), "comp")
+        best = known.unionByName(from_neighbours, allowMissingColumns=True).groupBy("node").agg(F.min("comp").alias("comp"), F.min("old").alias("old"))
+        # Labels are nodes, so the label of a label is found among the last round's.
+        above = labels.select(F.col("node").alias("comp"), F.col("comp").alias("comp2"))
+        lower = F.least("comp", "comp2")
+        jumped = best.join(above.hint("merge"), "comp", "left").select("node", lower.alias("comp"), (lower < F.col("old")).alias("changed"))
+        labels = materialize(jumped, "graph-round")
+        if labels.where("changed").isEmpty():
             break
     else:
         raise RuntimeError(f"components still change after {max_iterations} rounds")
-    und.unpersist()
     return labels.select(F.col("node").alias("user_id"), F.col("comp").alias("component_id"))
 
 
@@ -85,51 +67,32 @@ def pagerank(
     mass and the change come back to the driver as two numbers.
     """
     spark = nodes.sparkSession
-    checkpoint_dir(spark)
-    # Materialize the inputs once; every round reads them again.
-    nodes = nodes.select("user_id").distinct().checkpoint(eager=True)
-    edges = edges.select("src", "dst").checkpoint(eager=True)
-    n_nodes = nodes.count()
+    # Every round reads the edges again.
+    edges = materialize(edges.select("src", "dst"), "graph-edges")
+    degrees = edges.groupBy(F.col("src").alias("node")).agg(F.count(F.lit(1)).alias("deg"))
+    nodes = nodes.select(F.col("user_id").alias("node")).distinct()
+    nodes = materialize(nodes.join(degrees, "node", "left").select("node", F.coalesce("deg", F.lit(0)).alias("deg")), "graph-nodes")
+    n_nodes, n_dangling = nodes.agg(F.count(F.lit(1)), F.count_if(F.col("deg") == 0)).first()
     if n_nodes == 0:
         return spark.createDataFrame([], "user_id bigint, rank double")
-    out_degree = edges.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
-    weighted = (
-        edges.join(out_degree, "src").select("src", "dst", (1.0 / F.col("deg")).alias("w")).persist(StorageLevel.MEMORY_AND_DISK)
-    )
-    base = (1.0 - damping) / n_nodes
-    ranks = (
-        nodes.select(F.col("user_id").alias("node"))
-        .distinct()
-        .join(out_degree.withColumnRenamed("src", "node"), "node", "left")
-        .select("node", F.coalesce("deg", F.lit(0)).alias("deg"), F.lit(1.0 / n_nodes).alias("rank"))
-    ).checkpoint(eager=True)
-    dangling = ranks.where(F.col("deg") == 0).agg(F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0]
-    held = ranks
-    for i in range(1, max_iterations + 1):
-        contrib = (
-            weighted.join(ranks.select(F.col("node").alias("src"), "rank"), "src")
-            .groupBy(F.col("dst").alias("node"))
-            .agg(F.sum(F.col("rank") * F.col("w")).alias("c"))
-        )
-        spread = damping * dangling / n_nodes
-        new = ranks.join(contrib, "node", "left").select(
-            "node",
-            "deg",
-            (F.lit(base + spread) + damping * F.coalesce("c", F.lit(0.0))).alias("rank"),
-            F.col("rank").alias("old"),
+    ranks = nodes.withColumn("rank", F.lit(1.0 / n_nodes))
+    dangling = n_dangling / n_nodes
+    for _ in range(max_iterations):
+        shares = ranks.where("deg > 0").select(F.col("node").alias("src"), (F.col("rank") / F.col("deg")).alias("share"))
+        received = edges.join(shares.hint("merge"), "src").select(F.col("dst").alias("node"), "share")
+        # A node's own row brings its last rank and its degree along.
+        own = ranks.select("node", "deg", F.col("rank").alias("old"))
+        base = (1.0 - damping + damping * dangling) / n_nodes
+        summed = own.unionByName(received, allowMissingColumns=True).groupBy("node").agg(
+            F.max("deg").alias("deg"), F.max("old").alias("old"), F.coalesce(F.sum("share"), F.lit(0.0)).alias("share")
         )
-        new = _cut(new, i)
-        stats = new.agg(
-            F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank")).alias("change"),
-            F.coalesce(F.sum(F.when(F.col("deg") == 0, F.col("rank"))), F.lit(0.0)).alias("dangling"),
+        new = summed.where("old IS NOT NULL").select("node", "deg", "old", (F.lit(base) + damping * F.col("share")).alias("rank"))
+        ranks = materialize(new, "graph-round")
+        change, dangling = ranks.agg(
+            F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank")), F.coalesce(F.sum(F.when(F.col("deg") == 0, F.col("rank"))), F.lit(0.0))
         ).first()
-        held.unpersist()
-        held = new
-        ranks = new.drop("old")
-        dangling = stats["dangling"]
-        if stats["change"] is not None and stats["change"] < tolerance:
+        if change < tolerance:
             break
     else:
         raise RuntimeError(f"ranks still change after {max_iterations} rounds")
-    weighted.unpersist()
     return ranks.select(F.col("node").cast("bigint").alias("user_id"), F.col("rank").cast("double").alias("rank"))

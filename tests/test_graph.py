@@ -55,6 +55,24 @@ def test_pagerank_matches_the_linear_solution(spark):
         assert abs(got[v] - want[v]) / want[v] < 1e-6
 
 
+def test_rounds_send_no_table_through_the_driver(spark, monkeypatch):
+    from pyspark.sql import DataFrame
+
+    plans = []
+    for name in ("checkpoint", "persist"):
+        keep = getattr(DataFrame, name)
+        monkeypatch.setattr(DataFrame, name, lambda df, *args, keep=keep, **kw: plans.append(df) or keep(df, *args, **kw))
+    store = getattr(G, "materialize", None)
+    monkeypatch.setattr(G, "materialize", lambda df, name: plans.append(df) or store(df, name), raising=False)
+    n, e = _frames(spark, range(1, 9), [(1, 2), (2, 3), (4, 1), (5, 6)])
+    for algorithm in (G.connected_components, G.pagerank):
+        plans.clear()
+        algorithm(n, e)
+        assert len(plans) > 3
+        last = plans[-1]._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in last and "BroadcastHashJoin" not in last
+
+
 def test_graph_jobs_on_the_feed_match_direct_solutions(spark):
     from tables import data_dir
     from feedloom import jobs
