@@ -40,6 +40,7 @@ from pyspark.sql import functions as F
 
 from feedloom.llm.partials import sum_tables, whole_groups
 from feedloom.llm.text import utf8
+from feedloom.operators.relational import drop_by_keys, split_by_keys
 from feedloom.session import materialize
 
 # How often n-grams occur is counted in 2 ** 18 hashed cells, 64 to a row.
@@ -295,8 +296,10 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     """(doc_id, n_shingles, component_id) for each row: its set's size, and the smallest id of its group."""
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), utf8("text").alias("text"))
     found = materialize(profiles(docs, words, percent).withColumn("row", F.monotonically_increasing_id()), "ngram-profiles")
-    one_each = found.where("size > 0").groupBy("set_id").agg(F.min("row").alias("row"))
-    distinct = found.join(one_each.select("row"), "row", "left_semi")
+    filled = found.where("size > 0")
+    firsts = filled.groupBy("set_id").agg(F.min("row").alias("row")).select("row")
+    copies = materialize(filled.select("row").join(firsts, "row", "left_anti"), "ngram-copies")
+    distinct = drop_by_keys(filled, "row", copies)
 
     # A list's hub is the document that looks into it first; packed with its place, it is found by a plain minimum.
     seen = distinct.select("set_id", "size", F.posexplode("rarest").alias("place", "gram"))
@@ -321,7 +324,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         return found.where("n > 1 AND any_own")
 
     met = members.join(blocks(members), ["block", "band"])
-    outlines = found.join(one_each, ["set_id", "row"], "left_semi").select("set_id", "size", "outline")
+    outlines = distinct.select("set_id", "size", "outline")
     possible = _with_possible_partners(met.where(F.col("n") <= PART).join(outlines, "set_id"), percent)
     members = possible.unionByName(met.where(F.col("n") > PART).select(*possible.columns))
     members = materialize(members.groupBy("block", "band", "set_id").agg(F.max("own").alias("own"), first_place), "ngram-partners")
@@ -330,7 +333,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     rows = materialize(rows, "ngram-members")
 
     # The sets themselves are made again, for the members only.
-    needed = materialize(found.join(one_each, ["set_id", "row"], "left_semi").join(rows.select("set_id").distinct(), "set_id", "left_semi").select(F.col("doc_id").alias("id"), "set_id"), "ngram-needed")
+    needed = materialize(distinct.join(rows.select("set_id").distinct(), "set_id", "left_semi").select(F.col("doc_id").alias("id"), "set_id"), "ngram-needed")
 
     def sets(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
@@ -338,7 +341,9 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
             same = [bool(len(g)) and set_id(g) == s for g, s in zip(grams, frame["set_id"])]
             yield pd.DataFrame({"set_id": frame["set_id"], "grams": [g.tobytes() for g in grams]})[same]
 
-    texts = docs.join(needed.hint("merge"), docs["doc_id"].eqNullSafe(needed["id"])).select("text", "set_id")
+    # Most texts have no partner and stay where they are.
+    possible, _ = split_by_keys(docs, "doc_id", needed.select("id"))
+    texts = possible.join(needed.hint("merge"), F.col("doc_id").eqNullSafe(F.col("id"))).select("text", "set_id")
     grams = texts.mapInPandas(sets, "set_id bigint, grams binary")
     everywhere = F.sequence(F.lit(0), F.col("parts") - 1)
     own_part = F.array(F.pmod(F.xxhash64("set_id"), F.col("parts")).cast("int"))
@@ -364,8 +369,10 @@ def one_of_each(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
     Rows that repeat both id and text count as one; documents without an id stay."""
     found = materialize(near_duplicates(docs, words, percent), "ngram-groups")
     removed = found.where("doc_id != component_id").select("doc_id").distinct()
-    left = docs.join(removed, "doc_id", "left_anti").select(*docs.columns)
     repeated = materialize(found.where("doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated-ids")
+    left = drop_by_keys(docs, "doc_id", removed.union(repeated))
     if repeated.isEmpty():
         return left
-    return left.join(repeated, "doc_id", "left_anti").select(*docs.columns).unionByName(left.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]).select(*docs.columns))
+    possible, _ = split_by_keys(docs, "doc_id", repeated)
+    again = possible.join(repeated, "doc_id", "left_semi").join(removed, "doc_id", "left_anti")
+    return left.unionByName(again.dropDuplicates(["doc_id", "text"]).select(*docs.columns))

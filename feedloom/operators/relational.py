@@ -1,12 +1,15 @@
-"""Small relational building blocks: explode, key lookup, union and counts."""
+"""Small relational building blocks: explode, key lookup, joins of wide rows with few keys, union and counts."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Hashed keys are marked in so many bits at most, 64 to a row.
+MARK_BITS = 1 << 24
+
 
 def explode_children(df: DataFrame, parent_cols: Sequence[str], array_col: str, alias: str = "element") -> DataFrame:
     """One row per array element beside the parent columns, with its 1-based position.
@@ -38,6 +41,34 @@ def lookup_keys(df: DataFrame, dim: DataFrame, on: str, id_col: str, salt: int =
     return salted.join(copies, [on, "_salt"], "inner").drop("_salt")
 
 
+def split_by_keys(df: DataFrame, on: str, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(rows whose ``on`` may be in ``keys``, rows whose ``on`` certainly isn't), without a shuffle of ``df``.
+
+    ``keys`` has one column; null counts as a value. Its hashes are marked in a
+    bitmap that is broadcast and never exceeds 2 ** 18 rows of 64 bits, however many
+    keys there are. The first part holds every match and a few chance ones, so an
+    exact join of that part alone moves few of the wide rows.
+    """
+
+    def cell(key: Column) -> Column:
+        return F.pmod(F.xxhash64(key), F.lit(MARK_BITS))
+
+    kind = keys.schema[0]
+    marks = keys.select(cell(F.col(kind.name)).alias("_cell")).groupBy(F.shiftright("_cell", 6).alias("_word"))
+    marks = marks.agg(F.expr("bit_or(shiftleft(1L, cast(_cell % 64 AS int)))").alias("_bits"))
+    own = cell(F.col(on).cast(kind.dataType))
+    marked = df.join(F.broadcast(marks), F.shiftright(own, 6) == F.col("_word"), "left")
+    possible = F.coalesce(F.getbit("_bits", (own % 64).cast("int")) == 1, F.lit(False))
+    return marked.where(possible).select(*df.columns), marked.where(~possible).select(*df.columns)
+
+
+def drop_by_keys(df: DataFrame, on: str, keys: DataFrame) -> DataFrame:
+    """The rows whose ``on`` isn't in ``keys``, an anti-join that shuffles only rows that may match."""
+    possible, others = split_by_keys(df, on, keys)
+    left = possible.join(keys.toDF(on), on, "left_anti").select(*df.columns)
+    return others.unionByName(left)
+
+
 def union_all(frames: Sequence[DataFrame]) -> DataFrame:
     """Bag union matched on column names; missing columns become null."""
     out = frames[0]

@@ -23,6 +23,7 @@ from feedloom.llm import (
     url_filter,
     warc_archive,
 )
+from feedloom.operators import relational
 from feedloom.session import scratch_path
 
 # Columns that clash with names the operators give to their own results.
@@ -151,6 +152,32 @@ def test_one_of_each_group_stays(spark):
     assert sorted(r["doc_id"] for r in kept.collect()) == [1, 2, 5]
 
 
+def test_documents_without_a_copy_are_not_moved(spark):
+    # Random words made up for the test; the last ten documents repeat the first ten.
+    text = F.expr("array_join(transform(sequence(0, 19), i -> hex(xxhash64(id % 70, i))), ' ')")
+    docs = spark.range(0, 80, 1, 8).select(F.col("id").alias("doc_id"), text.alias("text"))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        kept = ngram_join.one_of_each(docs).select("doc_id", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert sorted(map(tuple, kept)) == [(i, i // 10) for i in range(70)]
+
+
+@pytest.mark.parametrize("bits", [relational.MARK_BITS, 64])
+def test_dropping_by_keys_is_exact_however_many_share_a_mark(spark, monkeypatch, bits):
+    monkeypatch.setattr(relational, "MARK_BITS", bits)
+    rows = documents(spark, ["x"] * 201, [None, *range(200)])
+    keys = spark.createDataFrame([(i,) for i in range(0, 400, 3)], "key bigint")
+    left = relational.drop_by_keys(rows, "doc_id", keys)
+    assert left.columns == rows.columns
+    assert {r["doc_id"] for r in left.collect()} == {None} | {i for i in range(200) if i % 3}
+    possible, others = relational.split_by_keys(rows, "doc_id", keys.union(spark.createDataFrame([(None,)], "key bigint")))
+    assert {None} | set(range(0, 200, 3)) <= {r["doc_id"] for r in possible.collect()}
+    assert possible.count() + others.count() == 201
+
+
 def test_mixing_moves_shortages_to_siblings_first(spark):
     leaves = spark.createDataFrame([(["a", "x"], 100), (["a", "y"], 900), (["b", "z"], 1000)], "path array<string>, tokens bigint")
     weights = {("a",): 0.5, ("b",): 0.5, ("a", "x"): 0.5, ("a", "y"): 0.5}
